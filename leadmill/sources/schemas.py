@@ -8,7 +8,7 @@ size is checked by the integrity rules are plain strings here.
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    BooleanType, DecimalType, IntegerType, LongType, StringType, StructField,
+    ArrayType, BooleanType, DecimalType, IntegerType, LongType, StringType, StructField,
     StructType, TimestampNTZType,
 )
 
@@ -118,3 +118,21 @@ TEXT_SIZES = {
     "campaigns": {"name": 255, "segment": 100, "status": 50},
     "campaign_leads": {"status": 50},
 }
+
+# Tables the qualification job writes.
+OUTCOMES = _schema(
+    ("submission_id", L), ("status", S), ("reason", S), ("lead_id", S), ("score", I),
+    ("tier", S), ("scoring_failed", B), ("stored", B))
+
+QUALIFIED = _schema(
+    ("submission_id", L), ("lead_id", S), ("full_name", S), ("email", S), ("company", S),
+    ("role", S), ("sector", S), ("source", S), ("raw_data", S), ("hunter_score", I),
+    ("email_status", S), ("is_catch_all", B), ("deliverable", B), ("company_desc", S),
+    ("raw_response", S), ("score", I), ("tier", S), ("fit_score", I), ("intent_score", I),
+    ("timing_score", I), ("rationale", S), ("personalization_hook", S), ("scoring_failed", B))
+
+DEAD_LETTERS = StructType([
+    StructField("submission_id", L, True), StructField("received_at", TS, True),
+    StructField("payload", S, True), StructField("errors", ArrayType(S, True), True)])
+
+TABLES.update({"outcomes": OUTCOMES, "qualified": QUALIFIED, "dead_letters": DEAD_LETTERS})
