@@ -48,9 +48,10 @@ def broadcast_if_small(lookup: DataFrame, max_bytes: int | None = None,
     spark = lookup.sparkSession
     if max_bytes is None:
         max_bytes = int(spark.conf.get(_CONF_KEY, str(DEFAULT_MAX_BROADCAST_BYTES)))
-    lookup = lookup.persist(StorageLevel.MEMORY_AND_DISK)
-    if keep is not None:
-        keep.append(lookup)
+    if not lookup.storageLevel.useMemory and not lookup.storageLevel.useDisk:
+        lookup = lookup.persist(StorageLevel.MEMORY_AND_DISK)
+        if keep is not None:
+            keep.append(lookup)
     rows, size = measured_size(lookup)
     if rows <= max_rows and size <= max_bytes:
         return F.broadcast(lookup)

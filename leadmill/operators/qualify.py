@@ -71,6 +71,25 @@ def _size_ok(columns: dict[str, int]) -> Column:
     return ok
 
 
+class DecodedResponses:
+    """The three recorded-response tables decoded once and persisted, for
+    runs that qualify many batches (a stream) against the same answers."""
+
+    def __init__(self, verifier_responses: DataFrame, enrichment_responses: DataFrame,
+                 scoring_responses: DataFrame, threshold: int = DEFAULT_THRESHOLD,
+                 catch_all_statuses: Sequence[str] = DEFAULT_CATCH_ALL_STATUSES,
+                 reject_catch_all: bool = False):
+        level = StorageLevel.MEMORY_AND_DISK
+        self.verifications = decode_verification(
+            verifier_responses, threshold, catch_all_statuses, reject_catch_all).persist(level)
+        self.research = decode_enrichment(enrichment_responses).persist(level)
+        self.scores = decode_scores(scoring_responses).persist(level)
+
+    def release(self) -> None:
+        for df in (self.verifications, self.research, self.scores):
+            df.unpersist()
+
+
 class Qualification:
     """Lazily built stages of one qualification run over a batch of submissions.
 
@@ -83,7 +102,8 @@ class Qualification:
                  enrichment_responses: DataFrame, scoring_responses: DataFrame,
                  threshold: int = DEFAULT_THRESHOLD,
                  catch_all_statuses: Sequence[str] = DEFAULT_CATCH_ALL_STATUSES,
-                 reject_catch_all: bool = False, model_label: str = DEFAULT_MODEL_LABEL):
+                 reject_catch_all: bool = False, model_label: str = DEFAULT_MODEL_LABEL,
+                 decoded: "DecodedResponses | None" = None):
         self.raw_submissions = submissions
         self.verifier_responses = verifier_responses
         self.enrichment_responses = enrichment_responses
@@ -93,6 +113,7 @@ class Qualification:
         self.reject_catch_all = reject_catch_all
         self.model_label = model_label
         self._persisted: list[DataFrame] = []
+        self._decoded = decoded
 
     # --- intake ----------------------------------------------------------
     @cached_property
@@ -132,6 +153,8 @@ class Qualification:
     # --- verification ----------------------------------------------------
     @cached_property
     def verifications(self) -> DataFrame:
+        if self._decoded is not None:
+            return self._decoded.verifications
         return decode_verification(self.verifier_responses, self.threshold,
                                    self.catch_all_statuses, self.reject_catch_all)
 
@@ -176,6 +199,8 @@ class Qualification:
     # --- research --------------------------------------------------------
     @cached_property
     def research(self) -> DataFrame:
+        if self._decoded is not None:
+            return self._decoded.research
         return decode_enrichment(self.enrichment_responses)
 
     def enrichment_requests(self) -> DataFrame:
@@ -211,6 +236,8 @@ class Qualification:
     # --- scoring ---------------------------------------------------------
     @cached_property
     def scores(self) -> DataFrame:
+        if self._decoded is not None:
+            return self._decoded.scores
         return decode_scores(self.scoring_responses)
 
     @cached_property

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from leadmill.functions.keys import max_id, with_row_ids
 from leadmill.sources.schemas import COLUMN_DEFAULTS, TABLES
 
-NULL_TEXT = F.lit(None).cast("string")
+
+def _null_text():
+    return F.lit(None).cast("string")
 
 
 def _stamp(as_of: dt.datetime):
@@ -33,7 +35,7 @@ def lead_rows(wide: DataFrame, as_of: dt.datetime) -> DataFrame:
     """leads rows: seven content columns filled, the others NULL."""
     return wide.select(
         "lead_id", "full_name", "email", "company", "role", "sector", "source", "raw_data",
-        *[NULL_TEXT.alias(c) for c in ("first_name", "last_name", "phone", "linkedin_url",
+        *[_null_text().alias(c) for c in ("first_name", "last_name", "phone", "linkedin_url",
                                        "seniority", "company_size", "location")],
         _stamp(as_of).alias("created_at"), _stamp(as_of).alias("updated_at"))
 
@@ -58,8 +60,8 @@ def enrichment_rows(wide: DataFrame, provider_label: str, as_of: dt.datetime) ->
     """enrichments rows: the full research text and the raw answer it came from."""
     return wide.select(
         "lead_id", F.lit(provider_label).alias("provider"), "company_desc",
-        *[NULL_TEXT.alias(c) for c in ("recent_news", "tech_stack", "funding_info")],
-        F.lit(None).cast("bigint").alias("employee_count"), NULL_TEXT.alias("revenue_range"),
+        *[_null_text().alias(c) for c in ("recent_news", "tech_stack", "funding_info")],
+        F.lit(None).cast("bigint").alias("employee_count"), _null_text().alias("revenue_range"),
         "raw_response", _stamp(as_of).alias("enriched_at"))
 
 

@@ -48,20 +48,22 @@ def build_session(app_name: str = "leadmill", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, setting one only when none is set.
 
-    A cluster must name ``spark.checkpoint.dir`` (shared storage). Only a
-    local session, such as a test, may fall back to a fresh local folder.
+    A cluster names ``spark.checkpoint.dir`` (shared storage), which the
+    context picks up at start. Only a local session, such as a test, may fall
+    back to a fresh local folder.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir must name a shared folder on a cluster")
         root = tempfile.mkdtemp(prefix="leadmill-ckpt-")
     sc.setCheckpointDir(root)
-    return root.rstrip("/")
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def work_dir(spark: SparkSession, name: str) -> str:

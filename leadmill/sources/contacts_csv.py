@@ -45,26 +45,33 @@ def write_contacts_csv(ranked: DataFrame, path: str, single_file: bool = True) -
     return int(observed.get["contacts"])
 
 
-def read_contacts_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read a contact file (or ordered part files) back as strings with ``line_no``.
+def number_records(rows: DataFrame) -> DataFrame:
+    """Add ``line_no``: 1-based record position across files in name order.
 
-    Empty fields read as ''. ``line_no`` is the 1-based data line position
-    across the files in name order; each file is read whole by one task
-    (multi-line records cannot be split), and only one row per file is
-    combined centrally to compute the file offsets.
+    Each file must be read whole by one task (multi-line CSV is never split),
+    so a file's records are contiguous in one partition; only one row per
+    file is combined centrally to compute the file offsets.
     """
-    schema = StructType([StructField(c, StringType(), True) for c in columns])
-    rows = (spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
-            .withColumn("_file", F.input_file_name())
+    rows = (rows.withColumn("_file", F.input_file_name())
             .withColumn("_mid", F.monotonically_increasing_id()))
     per_file = rows.groupBy("_file").agg(F.min("_mid").alias("_first"),
                                           F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
     per_file = per_file.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    line_no = F.col("_offset") + F.col("_mid") - F.col("_first") + 1
+    line_no = (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("int")
     return (rows.join(F.broadcast(per_file.select("_file", "_first", "_offset")), "_file")
-            .select(line_no.cast("int").alias("line_no"),
-                    *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in columns]))
+            .withColumn("line_no", line_no).drop("_file", "_mid", "_first", "_offset"))
+
+
+def read_contacts_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """Read a contact file (or ordered part files) back as strings with ``line_no``.
+
+    Empty fields read as ''. ``line_no`` is the 1-based data line position
+    across the files in name order.
+    """
+    schema = StructType([StructField(c, StringType(), True) for c in columns])
+    rows = number_records(spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path))
+    return rows.select("line_no", *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in columns])
 
 
 def export_date_text(run_date: dt.date | dt.datetime) -> str:
