@@ -262,7 +262,10 @@ class Qualification:
     # --- storage rules and outcome ---------------------------------------
     @cached_property
     def stored_flags(self) -> DataFrame:
-        """Processed rows with ``stored``: integrity rules pass and no bad value."""
+        """Processed rows with ``stored``: integrity rules pass and no bad value.
+
+        Persisted: the outcome table and the wide table both read it.
+        """
         not_null = F.col("full_name").isNotNull()
         domains = (F.coalesce(F.col("score").between(0, 100), F.lit(True))
                    & F.coalesce(F.col("tier").isin("A", "B", "C"), F.lit(True)))
@@ -271,10 +274,10 @@ class Qualification:
         sizes = _size_ok(lead_sizes) & _size_ok({"tier": TEXT_SIZES["scores"]["tier"]}) \
             & F.lit(len(self.model_label) <= TEXT_SIZES["scores"]["model_used"])
         stored = not_null & domains & sizes & ~F.col("bad_value")
-        return self.scored.withColumns({
+        return self._keep(self.scored.withColumns({
             "stored": stored,
             "lead_id": F.when(stored, lead_key(F.col("submission_id"))),
-        })
+        }))
 
     @cached_property
     def wide(self) -> DataFrame:
