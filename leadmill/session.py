@@ -13,7 +13,14 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Broadcasts are decided on measured sizes only: the static threshold, which
+# trusts file-size estimates of compressed Parquet, is off; adaptive
+# execution turns a shuffle join into a broadcast join once the small
+# side's shuffle output has been measured, and lookups of the jobs are
+# measured explicitly (``operators.lookups``).
 DEFAULT_CONF = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
