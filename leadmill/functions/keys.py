@@ -30,12 +30,20 @@ def campaign_key(external_key: Column) -> Column:
     return uuid_key("campaign", external_key)
 
 
-def max_id(existing: DataFrame | None, id_col: str = "id") -> int:
-    """Largest surrogate id of a table, 0 when it is empty or absent."""
-    if existing is None:
-        return 0
-    value = existing.agg(F.max(id_col)).head()[0]
-    return int(value or 0)
+def max_id(*tables: DataFrame | None, id_col: str = "id") -> int:
+    """Largest surrogate id over the given tables, 0 when all are empty or absent.
+
+    Each table is aggregated on its own, so with Parquet aggregate pushdown
+    (``spark.sql.parquet.aggregatePushdown``) the maximum of a stored table is
+    read from file footers instead of scanning the column.
+    """
+    best = 0
+    for table in tables:
+        if table is None:
+            continue
+        value = table.agg(F.max(id_col)).head()[0]
+        best = max(best, int(value or 0))
+    return best
 
 
 def with_row_ids(rows: DataFrame, start_after: int, id_col: str = "id") -> DataFrame:

@@ -65,19 +65,22 @@ def enrichment_rows(wide: DataFrame, provider_label: str, as_of: dt.datetime) ->
         "raw_response", _stamp(as_of).alias("enriched_at"))
 
 
-def assign_row_ids(new_rows: DataFrame, existing: DataFrame | None) -> DataFrame:
-    """New rows with distinct ``id`` values above ``max(existing.id)`` (0 when empty).
+def assign_row_ids(new_rows: DataFrame, *existing: DataFrame | None) -> DataFrame:
+    """New rows with distinct ``id`` values above every existing id (0 when none).
 
-    Rows with the same lead_id still get different ids. One aggregate reads
-    the existing maximum; ids are then assigned without a shuffle.
+    Rows with the same lead_id still get different ids. One aggregate per
+    existing table reads its maximum; ids are then assigned without a shuffle.
     """
-    start = max_id(existing.select("id") if existing is not None else None)
+    start = max_id(*[e.select("id") if e is not None else None for e in existing])
     return with_row_ids(new_rows, start)
 
 
-def with_ids(rows: DataFrame, table: str, existing: DataFrame | None) -> DataFrame:
-    """Rows of ``table`` in declared column order with fresh surrogate ids."""
-    return _typed(assign_row_ids(rows, existing), table)
+def with_ids(rows: DataFrame, table: str, *existing: DataFrame | None,
+             at_least: int = 0) -> DataFrame:
+    """Rows of ``table`` in declared column order with fresh surrogate ids above
+    every id of ``existing`` and above ``at_least``."""
+    start = max(at_least, max_id(*[e.select("id") if e is not None else None for e in existing]))
+    return _typed(with_row_ids(rows, start), table)
 
 
 def apply_defaults(rows: DataFrame, table: str) -> DataFrame:

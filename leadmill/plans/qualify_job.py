@@ -74,10 +74,9 @@ def qualify_batch(spark: SparkSession, submissions: DataFrame, responses: Tables
             "enrichments": storage.enrichment_rows(wide, settings.provider_label, settings.as_of),
         }
         for table, rows in projections.items():
-            existing = store.others(table, run).select("id")
-            if base is not None:
-                existing = existing.unionByName(base[table].select("id"))
-            store.write_run(table, storage.with_ids(rows, table, existing), run)
+            stored_max = int(base.column_max(table, "id") or 0) if base is not None else 0
+            store.write_run(table, storage.with_ids(rows, table, store.others(table, run),
+                                                    at_least=stored_max), run)
     finally:
         q.release()
     return store

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leadmill.sources.schemas import TABLES
 
@@ -23,6 +24,18 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
 
 
+# The DataSource V2 Parquet reader, which can answer MIN/MAX/COUNT from file
+# footers when ``spark.sql.parquet.aggregatePushdown`` is on.
+PARQUET_V2 = "org.apache.spark.sql.execution.datasources.v2.parquet.ParquetDataSourceV2"
+
+
+def column_max(spark: SparkSession, root: str, name: str, column: str):
+    """Maximum of one column of a stored table, read from Parquet footers when
+    aggregate pushdown is enabled (otherwise a one-column scan)."""
+    df = spark.read.format(PARQUET_V2).schema(TABLES[name]).load(table_path(root, name))
+    return df.agg(F.max(column)).head()[0]
+
+
 class Tables:
     """Lazy access to the tables of one folder: ``Tables(spark, root).leads``."""
 
@@ -38,6 +51,9 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
 
+    def column_max(self, name: str, column: str):
+        return column_max(self.spark, self.root, name, column)
+
 
 def scan_table(spark: SparkSession, root: str, name: str = "leads") -> DataFrame:
     """Every row of a stored table exactly as stored, repeats included."""
