@@ -213,3 +213,47 @@ def qualification_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(F.col("status") == "processed").alias("processed"),
         F.count_if(F.col("stored")).alias("stored"),
         F.count_if(F.col("stored") & F.col("scoring_failed")).alias("scoring_failed"))
+
+
+# --- pipeline reports ---------------------------------------------------------
+
+def company_pipeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per exact company text of valid submissions: how many were received,
+    accepted and stored, how many stored leads used the failed-score
+    fallback, and the exact mean score of stored leads.
+
+    One aggregate keyed by company; it combines map-side, so the company
+    holding a large share of all leads is no hot spot.
+    """
+    from leadmill.functions.numbers import rounded_mean
+    q = qualification(spark, tables_dir)
+    processed = q.stored_flags.select("submission_id", "stored", "scoring_failed", "score")
+    rows = q.routed.select("submission_id", "company", "deliverable").join(
+        processed, "submission_id", "left")
+    stored = F.coalesce(F.col("stored"), F.lit(False))
+    out = rows.groupBy("company").agg(
+        F.count(F.lit(1)).alias("received"),
+        F.count_if(F.col("deliverable")).alias("accepted"),
+        F.count_if(stored).alias("stored"),
+        F.count_if(stored & F.col("scoring_failed")).alias("scoring_failed"),
+        F.sum(F.when(stored, F.col("score").cast("bigint"))).alias("_sum"),
+        F.count(F.when(stored, F.col("score"))).alias("_n"))
+    return out.select("company", "received", "accepted", "stored", "scoring_failed",
+                      rounded_mean(F.col("_sum"), F.col("_n")).alias("avg_stored_score"))
+
+
+def top_companies(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` companies with the most stored leads (ties by company text):
+    a top-k report, so the limit is the point of the query."""
+    pipeline = company_pipeline(spark, tables_dir)
+    return (pipeline.orderBy(F.col("stored").desc(), F.col("company").asc_nulls_last())
+            .limit(k).select("company", "stored", "received", "avg_stored_score"))
+
+
+def verification_status_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per decoded verifier status: addresses, deliverable ones and catch-all ones."""
+    decoded = _decode_verification(Tables(spark, tables_dir).verifier_responses)
+    return decoded.groupBy("status").agg(
+        F.count(F.lit(1)).alias("addresses"),
+        F.count_if(F.col("deliverable")).alias("deliverable"),
+        F.count_if(F.col("is_catch_all")).alias("catch_all"))

@@ -63,3 +63,54 @@ def test_every_submission_gets_exactly_one_outcome(spark, odd_dir):
     outcomes = q.outcomes
     assert outcomes.count() == outcomes.select("submission_id").distinct().count() \
         == q.raw_submissions.select("submission_id").distinct().count()
+
+
+def test_company_pipeline_matches_rules(spark, odd_dir):
+    from collections import defaultdict
+    from leadmill.plans.qualification import company_pipeline
+    expected_outcomes = R.qualify(odd_dir)
+    subs = {}
+    for r in R.rows(odd_dir, "submissions"):
+        subs.setdefault(r["submission_id"], r["payload"])
+    per = defaultdict(lambda: [0, 0, 0, 0, 0, 0])
+    for sid, outcome in expected_outcomes.items():
+        if outcome["status"] == "invalid":
+            continue
+        c = per[R.strict_object(subs[sid])["company"]]
+        c[0] += 1
+        c[1] += outcome["status"] == "processed"
+        if outcome["stored"]:
+            c[2] += 1
+            c[3] += bool(outcome["scoring_failed"])
+            if outcome["score"] is not None:
+                c[4] += outcome["score"]
+                c[5] += 1
+    got = {r["company"]: tuple(r)[1:] for r in company_pipeline(spark, odd_dir).collect()}
+
+    def mean(total, n):
+        if n == 0:
+            return None
+        exact = R.Decimal(total) / R.Decimal(n)
+        return float(exact.quantize(R.Decimal("0.1"), rounding=R.ROUND_HALF_UP))
+
+    assert got == {k: (v[0], v[1], v[2], v[3], mean(v[4], v[5])) for k, v in per.items()}
+
+
+def test_verification_status_mix_matches_rules(spark, odd_dir):
+    from collections import Counter
+    from leadmill.plans.qualification import verification_status_mix
+    latest_rows = R.latest_by(R.rows(odd_dir, "verifier_responses"), "email")
+    decoded = [R.decode_verification(v["body"]) for v in latest_rows.values()]
+    addresses = Counter(d[2] for d in decoded)
+    deliverable = Counter(d[2] for d in decoded if d[0])
+    catch_all = Counter(d[2] for d in decoded if d[2] == "accept_all")
+    got = {r["status"]: tuple(r)[1:] for r in verification_status_mix(spark, odd_dir).collect()}
+    assert got == {s: (n, deliverable[s], catch_all[s]) for s, n in addresses.items()}
+
+
+def test_top_companies_is_the_head_of_the_pipeline(spark, odd_dir):
+    from leadmill.plans.qualification import company_pipeline, top_companies
+    every = sorted(((r["stored"], r["company"]) for r in company_pipeline(spark, odd_dir).collect()),
+                   key=lambda t: (-t[0], t[1] is None, t[1] or ""))
+    top = [(r["stored"], r["company"]) for r in top_companies(spark, odd_dir, k=5).collect()]
+    assert top == every[:5]
