@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
-from pyspark.errors import AnalysisException
 
 from leadmill.sources.schemas import TABLES
 
@@ -32,13 +31,19 @@ class Store:
         base = columns or TABLES[table]
         return StructType([*base.fields, StructField(RUN_COLUMN, StringType(), True)])
 
+    def exists(self, table: str) -> bool:
+        """Whether any run of ``table`` has been written (on any Hadoop file system)."""
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.path(table))
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.exists(path))
+
     def read(self, table: str, columns: StructType | None = None) -> DataFrame:
         """All committed runs of a table; an empty frame when nothing was written."""
         schema = self.schema(table, columns)
-        try:
-            return self.spark.read.schema(schema).parquet(self.path(table))
-        except AnalysisException:
+        if not self.exists(table):
             return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path(table))
 
     def read_run(self, table: str, run_id: str, columns: StructType | None = None) -> DataFrame:
         return self.read(table, columns).filter(F.col(RUN_COLUMN) == run_id)
