@@ -116,7 +116,7 @@ class Member:
 
 def number_to_int(value: Column) -> Column:
     """Round a JSON number half away from zero; NULL beyond 32-bit range."""
-    rounded = F.round(F.try_variant_get(value, "$", "decimal(38,6)"), 0)
+    rounded = F.round(F.try_variant_get(value, "$", "decimal(38,18)"), 0)
     as_double = F.round(F.try_variant_get(value, "$", "double"), 0)
     exact = F.coalesce(rounded, as_double.try_cast("decimal(38,0)"))
     return F.when(exact.between(-2147483648, 2147483647), exact.cast("int"))
@@ -130,6 +130,6 @@ def text_to_int(text: Column) -> Column:
     return F.when(as_long.between(-2147483648, 2147483647), as_long.cast("int"))
 
 
-def object_key_count(text: Column) -> Column:
-    """Number of top-level keys of a JSON object text."""
-    return F.size(F.json_object_keys(F.trim(text)))
+def key_count(obj: Column) -> Column:
+    """Number of top-level keys of a variant object (NULL for other values)."""
+    return F.size(F.try_variant_get(obj, "$", "map<string,variant>"))

@@ -148,7 +148,7 @@ def decode_score_body(df: DataFrame, body: str = "body") -> DataFrame:
     df = J.with_json_object(df, body, "_sb_obj")
     df = J.with_members(df, "_sb_obj", SCORE_KEYS, "_sb_")
     members = {k: J.Member(f"_sb_{k}") for k in SCORE_KEYS}
-    exact_keys = F.col("_sb_obj").isNotNull() & (J.object_key_count(F.col(body)) == len(SCORE_KEYS))
+    exact_keys = F.col("_sb_obj").isNotNull() & (J.key_count(F.col("_sb_obj")) == len(SCORE_KEYS))
     for m in members.values():
         exact_keys = exact_keys & ~m.absent
     df = df.withColumn("failed", ~F.coalesce(exact_keys, F.lit(False)))

@@ -141,6 +141,8 @@ SCORING = [
     (10, 0, "I cannot score this lead."),
     (11, 0, '{"score": 10, "tier": "C", "fit_score": 1, "intent_score": 2, "timing_score": 3, '
             '"rationale": "r", "personalization_hook": "h"}'),
+    (12, 0, '{"score": 79.4999999, "tier": "B", "fit_score": 2.5, "intent_score": -2.5, '
+            '"timing_score": 1e2, "rationale": 7, "personalization_hook": true}'),
     (11, 2, "refused"),
 ]
 
@@ -157,6 +159,7 @@ def test_decode_scores_matches_rules(spark):
     assert got[8][0][:2] == (140, "a")
     assert got[9][2] is True
     assert got[11] == (R.FAILED, True, False)
+    assert got[12] == ((79, "B", 3, -3, 100, "7", "true"), False, False)
 
 
 def test_latest_counts_answers_and_breaks_ties_on_response_id(spark):
