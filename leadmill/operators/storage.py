@@ -26,7 +26,7 @@ def _stamp(as_of: dt.datetime):
     return F.lit(as_of).cast("timestamp_ntz")
 
 
-def _typed(rows: DataFrame, table: str) -> DataFrame:
+def typed(rows: DataFrame, table: str) -> DataFrame:
     """Columns in the table's declared order and types."""
     return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in TABLES[table].fields])
 
@@ -80,7 +80,7 @@ def with_ids(rows: DataFrame, table: str, *existing: DataFrame | None,
     """Rows of ``table`` in declared column order with fresh surrogate ids above
     every id of ``existing`` and above ``at_least``."""
     start = max(at_least, max_id(*[e.select("id") if e is not None else None for e in existing]))
-    return _typed(with_row_ids(rows, start), table)
+    return typed(with_row_ids(rows, start), table)
 
 
 def apply_defaults(rows: DataFrame, table: str) -> DataFrame:

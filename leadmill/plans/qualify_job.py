@@ -75,8 +75,8 @@ def qualify_batch(spark: SparkSession, submissions: DataFrame, responses: Tables
         }
         for table, rows in projections.items():
             stored_max = int(base.column_max(table, "id") or 0) if base is not None else 0
-            store.write_run(table, storage.with_ids(rows, table, store.others(table, run),
-                                                    at_least=stored_max), run)
+            store.write_run_with_ids(table, storage.typed(rows.withColumn("id", F.lit(0)), table),
+                                     run, at_least=stored_max)
     finally:
         q.release()
     return store

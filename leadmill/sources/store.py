@@ -33,8 +33,11 @@ class Store:
 
     def exists(self, table: str) -> bool:
         """Whether any run of ``table`` has been written (on any Hadoop file system)."""
+        return self._exists(self.path(table))
+
+    def _exists(self, location: str) -> bool:
         jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.path(table))
+        path = jvm.org.apache.hadoop.fs.Path(location)
         fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return bool(fs.exists(path))
 
@@ -57,3 +60,35 @@ class Store:
         (rows.withColumn(RUN_COLUMN, F.lit(run_id)).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy(RUN_COLUMN)
              .parquet(self.path(table)))
+
+    # --- surrogate ids ---------------------------------------------------------
+    # Each run's largest id is kept in a side table (one row per run), so a
+    # new run finds the ids already taken from one row per run instead of
+    # scanning every stored id - a stream with thousands of batches stays
+    # linear.
+
+    def _ids_path(self, table: str) -> str:
+        return f"{self.root}/_ids/{table}"
+
+    def max_id_before(self, table: str, run_id: str) -> int:
+        """Largest id written by every run except ``run_id`` (0 when none)."""
+        if not self._exists(self._ids_path(table)):
+            return 0
+        ids = self.spark.read.schema("max_id bigint, run_id string").parquet(self._ids_path(table))
+        value = ids.filter(F.col(RUN_COLUMN) != run_id).agg(F.max("max_id")).head()[0]
+        return int(value or 0)
+
+    def write_run_with_ids(self, table: str, rows: DataFrame, run_id: str,
+                           at_least: int = 0, id_col: str = "id") -> None:
+        """Write ``rows`` as run ``run_id`` with ids above every other run's ids
+        and above ``at_least``; a rerun of the same run gets the same start.
+
+        ``rows`` must carry ``id_col`` as a placeholder; its values are replaced.
+        """
+        start = max(at_least, self.max_id_before(table, run_id))
+        numbered = rows.withColumn(id_col, F.monotonically_increasing_id() + F.lit(start + 1))
+        self.write_run(table, numbered, run_id)
+        written = self.read_run(table, run_id).agg(F.max(id_col).alias("max_id"))
+        (written.withColumn(RUN_COLUMN, F.lit(run_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(RUN_COLUMN)
+         .parquet(self._ids_path(table)))
