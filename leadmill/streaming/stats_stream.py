@@ -1,71 +1,128 @@
 """Live lead statistics while stored leads and scores arrive as streams.
 
-Both streams are reduced to one state row per lead_id (lead rows, score
-rows, tier A and B counts, score sum and count); a score may arrive before
-or after its lead. After every micro-batch the complete per-lead state is
-folded into the one-row summary (a lead contributes lead_rows x
-max(1, score_rows) joined rows) and the summary is rewritten.
+The statistics count leads joined to scores: a lead_id contributes
+``lead_rows * max(1, score_rows)`` joined rows, ``lead_rows * tier_a`` tier A
+rows, and so on. That is not additive over raw rows, so the stream keeps one
+state row per lead_id (lead rows, score rows, tier A and B counts, score sum
+and count; a score may arrive before or after its lead) and, for every
+lead_id a micro-batch touches, emits the change of its contribution (new
+minus old). Each micro-batch then adds the sum of its changes to the running
+totals of the previous batch and writes them under its own batch id, so a
+replayed batch overwrites its own totals. Work per batch grows with the
+lead_ids it touches, not with all lead_ids seen.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from leadmill.functions.numbers import rounded_mean
 from leadmill.sources.schemas import LEADS, SCORES
 
 STATS_COLUMNS = ["total", "tier_a", "tier_b", "avg_score"]
+PARTS = ["_leads", "_rows", "_a", "_b", "_sum", "_scored"]
+DELTAS = ["d_total", "d_tier_a", "d_tier_b", "d_sum", "d_scored"]
+STATE_SCHEMA = ", ".join(f"{p} long" for p in PARTS)
+DELTA_SCHEMA = "lead_id string, " + ", ".join(f"{d} long" for d in DELTAS)
 
 
-def per_lead_state(leads: DataFrame, scores: DataFrame) -> DataFrame:
-    """Union of both streams aggregated per lead_id (mergeable sums)."""
+def tagged_rows(leads: DataFrame, scores: DataFrame) -> DataFrame:
+    """Both streams as one: per row, its additive parts for its lead_id."""
     zero = F.lit(0).cast("bigint")
-    lead_rows = leads.select("lead_id", F.lit(1).cast("bigint").alias("_leads"),
-                             zero.alias("_rows"), zero.alias("_a"), zero.alias("_b"),
-                             zero.alias("_sum"), zero.alias("_scored"))
+    one = F.lit(1).cast("bigint")
+    lead_rows = leads.select("lead_id", one.alias("_leads"), zero.alias("_rows"), zero.alias("_a"),
+                             zero.alias("_b"), zero.alias("_sum"), zero.alias("_scored"))
     score_rows = scores.filter(F.col("lead_id").isNotNull()).select(
-        "lead_id", zero.alias("_leads"), F.lit(1).cast("bigint").alias("_rows"),
-        (F.col("tier") == "A").cast("bigint").alias("_a"),
-        (F.col("tier") == "B").cast("bigint").alias("_b"),
+        "lead_id", zero.alias("_leads"), one.alias("_rows"),
+        F.coalesce((F.col("tier") == "A").cast("bigint"), zero).alias("_a"),
+        F.coalesce((F.col("tier") == "B").cast("bigint"), zero).alias("_b"),
         F.coalesce(F.col("score").cast("bigint"), zero).alias("_sum"),
         F.col("score").isNotNull().cast("bigint").alias("_scored"))
-    both = lead_rows.unionByName(score_rows).fillna(0, subset=["_a", "_b"])
-    return both.groupBy("lead_id").agg(*[F.sum(c).alias(c) for c in
-                                        ("_leads", "_rows", "_a", "_b", "_sum", "_scored")])
+    return lead_rows.unionByName(score_rows)
+
+
+def _contribution(parts: tuple[int, ...]) -> tuple[int, ...]:
+    leads, rows, a, b, total, scored = parts
+    return (leads * max(1, rows), leads * a, leads * b, leads * total, leads * scored)
+
+
+def contribution_changes(key: tuple, batches: Iterator[pd.DataFrame],
+                         state: GroupState) -> Iterator[pd.DataFrame]:
+    """Fold a lead_id's new rows into its state; emit its contribution change."""
+    old = tuple(int(v) for v in state.get) if state.exists else (0,) * len(PARTS)
+    added = [0] * len(PARTS)
+    for pdf in batches:
+        for i, p in enumerate(PARTS):
+            added[i] += int(pdf[p].sum())
+    new = tuple(o + a for o, a in zip(old, added))
+    state.update(new)
+    change = [n - o for n, o in zip(_contribution(new), _contribution(old))]
+    yield pd.DataFrame([[key[0], *change]], columns=["lead_id", *DELTAS])
+
+
+def contribution_stream(leads: DataFrame, scores: DataFrame) -> DataFrame:
+    """Per micro-batch, one contribution change per lead_id it touched."""
+    return (tagged_rows(leads, scores).groupBy("lead_id")
+            .applyInPandasWithState(contribution_changes, DELTA_SCHEMA, STATE_SCHEMA,
+                                    "append", GroupStateTimeout.NoTimeout))
+
+
+def _totals_path(out_dir: str) -> str:
+    return f"{out_dir}/totals"
+
+
+def _exists(spark: SparkSession, location: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(location)
+    return bool(path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path))
 
 
-def fold_state(state: DataFrame) -> DataFrame:
-    """The one-row summary from per-lead state."""
-    n = F.col("_leads")
-    out = state.agg(
-        F.sum(n * F.greatest(F.col("_rows"), F.lit(1))).alias("total"),
-        F.sum(n * F.col("_a")).alias("tier_a"), F.sum(n * F.col("_b")).alias("tier_b"),
-        F.sum(n * F.col("_sum")).alias("_s"), F.sum(n * F.col("_scored")).alias("_n"))
-    return out.select(F.coalesce("total", F.lit(0)).cast("bigint").alias("total"),
-                      F.coalesce("tier_a", F.lit(0)).cast("bigint").alias("tier_a"),
-                      F.coalesce("tier_b", F.lit(0)).cast("bigint").alias("tier_b"),
-                      rounded_mean(F.col("_s"), F.coalesce("_n", F.lit(0))).alias("avg_score"))
+def _totals(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    path = _totals_path(out_dir)
+    if not _exists(spark, path):
+        return None
+    return spark.read.schema(", ".join(f"{d} long" for d in DELTAS) + ", batch long").parquet(path)
 
 
 def start_stats_stream(spark: SparkSession, leads_dir: str, scores_dir: str, out_dir: str,
                        checkpoint_dir: str, max_files_per_trigger: int = 1,
                        available_now: bool = True) -> StreamingQuery:
-    """Start the statistics stream; ``out_dir/stats`` always holds the current row."""
+    """Start the statistics stream; ``read_stats`` returns the current row."""
     leads = (spark.readStream.schema(LEADS).option("maxFilesPerTrigger", max_files_per_trigger)
              .parquet(leads_dir))
     scores = (spark.readStream.schema(SCORES).option("maxFilesPerTrigger", max_files_per_trigger)
               .parquet(scores_dir))
 
-    def run(state: DataFrame, batch_id: int) -> None:
-        fold_state(state).write.mode("overwrite").parquet(f"{out_dir}/stats")
+    def run(changes: DataFrame, batch_id: int) -> None:
+        running = changes.select(*DELTAS)
+        earlier = _totals(spark, out_dir)
+        if earlier is not None:
+            previous = earlier.filter(F.col("batch") < batch_id).agg(
+                *[F.max_by(d, "batch").alias(d) for d in DELTAS])
+            running = running.unionByName(previous)
+        totals = running.agg(*[F.coalesce(F.sum(d), F.lit(0)).cast("bigint").alias(d) for d in DELTAS])
+        (totals.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch")
+         .parquet(_totals_path(out_dir)))
 
-    writer = (per_lead_state(leads, scores).writeStream.outputMode("complete")
+    writer = (contribution_stream(leads, scores).writeStream.outputMode("append")
               .foreachBatch(run).option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def read_stats(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/stats").select(*STATS_COLUMNS)
+    """The current statistics row: the totals of the latest committed batch."""
+    totals = _totals(spark, out_dir)
+    if totals is None:
+        return spark.createDataFrame([(0, 0, 0, None)], "total long, tier_a long, tier_b long, avg_score double")
+    latest = totals.agg(*[F.max_by(d, "batch").alias(d) for d in DELTAS])
+    return latest.select(F.col("d_total").alias("total"), F.col("d_tier_a").alias("tier_a"),
+                         F.col("d_tier_b").alias("tier_b"),
+                         rounded_mean(F.col("d_sum"), F.col("d_scored")).alias("avg_score"))

@@ -116,3 +116,16 @@ def test_stats_stream_equals_batch(spark, odd_dir):
 def test_export_of_folder_is_deduplicated(spark, mid_dir):
     rows = export_from_folder(spark, mid_dir)
     assert rows.count() == rows.select("EMAIL").distinct().count()
+
+
+def test_campaign_event_stream_equals_batch(spark, odd_dir):
+    from leadmill.operators.campaigns import apply_campaign_events
+    from leadmill.streaming import campaign_stream
+    t = Tables(spark, odd_dir)
+    root = work_dir(spark, "test-event-stream")
+    _land(spark, t.campaign_events, f"{root}/events", 4)
+    campaign_stream.start_campaign_event_stream(spark, f"{root}/events", t.campaign_leads,
+                                                f"{root}/out", f"{root}/ckpt").awaitTermination()
+    streamed = campaign_stream.read_members(spark, f"{root}/out", t.campaign_leads)
+    batch = apply_campaign_events(t.campaign_leads, t.campaign_events)
+    assert sorted(tuple(r) for r in streamed.collect()) == sorted(tuple(r) for r in batch.collect())
