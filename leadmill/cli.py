@@ -2,7 +2,7 @@
 
 Examples::
 
-    spark-submit --py-files leadmill.zip leadmill/cli.py qualify \
+    spark-submit --py-files leadmill.zip leadmill/cli.py qualify \\
         --tables /data/tables --out /shared/leads/run1
     python -m leadmill.cli export --tables /data/tables --file /shared/exports/contacts
     python -m leadmill.cli stats --tables /data/tables

@@ -73,10 +73,14 @@ def qualify_batch(spark: SparkSession, submissions: DataFrame, responses: Tables
             "validations": storage.validation_rows(wide, settings.as_of),
             "enrichments": storage.enrichment_rows(wide, settings.provider_label, settings.as_of),
         }
+        taken = base.column_maxima(list(projections), "id") if base is not None else {}
+        earlier = store.max_ids_before(run)
+        written = {}
         for table, rows in projections.items():
-            stored_max = int(base.column_max(table, "id") or 0) if base is not None else 0
-            store.write_run_with_ids(table, storage.typed(rows.withColumn("id", F.lit(0)), table),
-                                     run, at_least=stored_max)
+            start = max(taken.get(table, 0), earlier.get(table, 0))
+            written[table] = store.write_run_with_ids(
+                table, storage.typed(rows.withColumn("id", F.lit(0)), table), run, start)
+        store.record_max_ids(run, written)
     finally:
         q.release()
     return store

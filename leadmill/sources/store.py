@@ -8,7 +8,7 @@ Readers see a partition only once its write job has committed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -62,33 +62,40 @@ class Store:
              .parquet(self.path(table)))
 
     # --- surrogate ids ---------------------------------------------------------
-    # Each run's largest id is kept in a side table (one row per run), so a
-    # new run finds the ids already taken from one row per run instead of
-    # scanning every stored id - a stream with thousands of batches stays
-    # linear.
-
-    def _ids_path(self, table: str) -> str:
-        return f"{self.root}/_ids/{table}"
-
-    def max_id_before(self, table: str, run_id: str) -> int:
-        """Largest id written by every run except ``run_id`` (0 when none)."""
-        if not self._exists(self._ids_path(table)):
-            return 0
-        ids = self.spark.read.schema("max_id bigint, run_id string").parquet(self._ids_path(table))
-        value = ids.filter(F.col(RUN_COLUMN) != run_id).agg(F.max("max_id")).head()[0]
-        return int(value or 0)
-
-    def write_run_with_ids(self, table: str, rows: DataFrame, run_id: str,
-                           at_least: int = 0, id_col: str = "id") -> None:
-        """Write ``rows`` as run ``run_id`` with ids above every other run's ids
-        and above ``at_least``; a rerun of the same run gets the same start.
+    # Each run's largest id per table is kept in a side table (one row per
+    # run and table), so a new run finds the ids already taken from one row
+    # per earlier run instead of scanning every stored id: a stream with
+    # thousands of batches stays linear.
+
+    def _ids_path(self) -> str:
+        return f"{self.root}/_ids"
+
+    def max_ids_before(self, run_id: str) -> dict[str, int]:
+        """Largest id per table over every run except ``run_id`` (one small job)."""
+        if not self._exists(self._ids_path()):
+            return {}
+        ids = self.spark.read.schema("table_name string, max_id bigint, run_id string") \
+            .parquet(self._ids_path())
+        rows = (ids.filter(F.col(RUN_COLUMN) != run_id).groupBy("table_name")
+                .agg(F.max("max_id").alias("max_id")).collect())
+        return {r["table_name"]: int(r["max_id"] or 0) for r in rows}
+
+    def write_run_with_ids(self, table: str, rows: DataFrame, run_id: str, start_after: int,
+                           id_col: str = "id") -> int:
+        """Write ``rows`` as run ``run_id`` with distinct ids above ``start_after``;
+        return the largest id written (observed during the write, no second pass).
 
         ``rows`` must carry ``id_col`` as a placeholder; its values are replaced.
         """
-        start = max(at_least, self.max_id_before(table, run_id))
-        numbered = rows.withColumn(id_col, F.monotonically_increasing_id() + F.lit(start + 1))
-        self.write_run(table, numbered, run_id)
-        written = self.read_run(table, run_id).agg(F.max(id_col).alias("max_id"))
-        (written.withColumn(RUN_COLUMN, F.lit(run_id)).write.mode("overwrite")
+        numbered = rows.withColumn(id_col, F.monotonically_increasing_id() + F.lit(start_after + 1))
+        seen = Observation(f"max_{table}_{run_id}")
+        self.write_run(table, numbered.observe(seen, F.max(id_col).alias("max_id")), run_id)
+        return int(seen.get.get("max_id") or start_after)
+
+    def record_max_ids(self, run_id: str, max_ids: dict[str, int]) -> None:
+        """Remember the largest id per table of ``run_id`` (replaces a rerun's record)."""
+        rows = [(t, int(v)) for t, v in max_ids.items()]
+        (self.spark.createDataFrame(rows, "table_name string, max_id bigint")
+         .withColumn(RUN_COLUMN, F.lit(run_id)).coalesce(1).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(RUN_COLUMN)
-         .parquet(self._ids_path(table)))
+         .parquet(self._ids_path()))

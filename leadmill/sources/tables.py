@@ -36,6 +36,17 @@ def column_max(spark: SparkSession, root: str, name: str, column: str):
     return df.agg(F.max(column)).head()[0]
 
 
+def column_maxima(spark: SparkSession, root: str, names: list[str], column: str) -> dict[str, int]:
+    """Maximum of ``column`` in each named table, in one job (footers when
+    aggregate pushdown is on)."""
+    parts = [spark.read.format(PARQUET_V2).schema(TABLES[n]).load(table_path(root, n))
+             .agg(F.max(column).alias("m")).select(F.lit(n).alias("t"), "m") for n in names]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    return {r["t"]: int(r["m"] or 0) for r in union.collect()}
+
+
 class Tables:
     """Lazy access to the tables of one folder: ``Tables(spark, root).leads``."""
 
@@ -54,6 +65,9 @@ class Tables:
     def column_max(self, name: str, column: str):
         return column_max(self.spark, self.root, name, column)
 
+    def column_maxima(self, names: list[str], column: str) -> dict[str, int]:
+        return column_maxima(self.spark, self.root, names, column)
+
 
 def scan_table(spark: SparkSession, root: str, name: str = "leads") -> DataFrame:
     """Every row of a stored table exactly as stored, repeats included."""
