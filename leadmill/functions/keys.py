@@ -26,10 +26,6 @@ def lead_key(submission_id: Column) -> Column:
     return uuid_key("lead", submission_id)
 
 
-def campaign_key(external_key: Column) -> Column:
-    return uuid_key("campaign", external_key)
-
-
 def max_id(*tables: DataFrame | None, id_col: str = "id") -> int:
     """Largest surrogate id over the given tables, 0 when all are empty or absent.
 

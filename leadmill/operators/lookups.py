@@ -56,9 +56,3 @@ def broadcast_if_small(lookup: DataFrame, max_bytes: int | None = None,
     if rows <= max_rows and size <= max_bytes:
         return F.broadcast(lookup)
     return lookup
-
-
-def lookup_join(big: DataFrame, lookup: DataFrame, on, how: str = "left",
-                max_bytes: int | None = None) -> DataFrame:
-    """Join ``big`` to a keyed ``lookup``; broadcast only a measured-small lookup."""
-    return big.join(broadcast_if_small(lookup, max_bytes), on, how)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadmill.functions import json_values as J
-from leadmill.sources.schemas import FAILED_SCORE, SCORE_INT_KEYS, SCORE_KEYS, SCORE_TEXT_KEYS
+from leadmill.sources.schemas import FAILED_SCORE, SCORE_INT_KEYS, SCORE_KEYS
 
 DEFAULT_THRESHOLD = 70
 DEFAULT_CATCH_ALL_STATUSES = ("accept_all",)

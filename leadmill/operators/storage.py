@@ -75,14 +75,6 @@ def assign_row_ids(new_rows: DataFrame, *existing: DataFrame | None) -> DataFram
     return with_row_ids(new_rows, start)
 
 
-def with_ids(rows: DataFrame, table: str, *existing: DataFrame | None,
-             at_least: int = 0) -> DataFrame:
-    """Rows of ``table`` in declared column order with fresh surrogate ids above
-    every id of ``existing`` and above ``at_least``."""
-    start = max(at_least, max_id(*[e.select("id") if e is not None else None for e in existing]))
-    return typed(with_row_ids(rows, start), table)
-
-
 def apply_defaults(rows: DataFrame, table: str) -> DataFrame:
     """Give columns the input omits their declared defaults.
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from leadmill.operators import campaigns as K
 from leadmill.operators.contacts import exportable_leads
@@ -14,7 +13,8 @@ from leadmill.sources.schemas import CAMPAIGN_LEADS
 from leadmill.sources.store import Store
 from leadmill.sources.tables import Tables
 
-# Test-independent defaults of the planning clock.
+# Default planning clock: schedules start on 1 March 2025 and due touches
+# are judged on 1 May 2025 unless a caller passes its own times.
 DEFAULT_SCHEDULE_START = dt.datetime(2025, 3, 1)
 DEFAULT_AS_OF = dt.datetime(2025, 5, 1)
 
@@ -110,6 +110,5 @@ def enrol_leads(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     existing = t.campaign_leads.select(*K.PAIR).unionByName(
         store.others("campaign_leads", run_id, CAMPAIGN_LEADS).select(*K.PAIR))
     store.write_run("campaign_leads", K.enrol_leads(leads, t.campaigns, existing), run_id)
-    schema = CAMPAIGN_LEADS
-    return store.read_run("campaign_leads", run_id, schema).select(
+    return store.read_run("campaign_leads", run_id, CAMPAIGN_LEADS).select(
         "campaign_id", "lead_id", "touch_number", "status")

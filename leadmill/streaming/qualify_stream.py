@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from leadmill.operators.qualify import DecodedResponses
 from leadmill.plans.qualify_job import RunSettings, qualify_batch
-from leadmill.sources.schemas import CAMPAIGN_EVENTS, DEAD_LETTERS, OUTCOMES, SUBMISSIONS
+from leadmill.sources.schemas import DEAD_LETTERS, OUTCOMES, SUBMISSIONS
 from leadmill.sources.store import Store
 from leadmill.sources.tables import Tables
 

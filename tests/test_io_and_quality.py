@@ -3,20 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
-import glob
 import json
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
-from leadmill.operators import integrity as I
 from leadmill.operators.fetch import fetch_responses
 from leadmill.plans import quality
 from leadmill.session import work_dir
 from leadmill.sources.contacts_csv import read_dated_export, write_dated_export
 from leadmill.sources.intake_files import read_leads_csv, read_leads_json
-from leadmill.sources.schemas import CAMPAIGN_LEADS, LEADS, SCORES
 from leadmill.sources.tables import Tables
 
 
