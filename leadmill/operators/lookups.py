@@ -37,13 +37,13 @@ def measured_size(df: DataFrame) -> tuple[int, int]:
     return int(row["n"] or 0), int(row["b"] or 0)
 
 
-def broadcast_if_small(lookup: DataFrame, max_bytes: int | None = None,
-                       max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
-                       keep: list | None = None) -> DataFrame:
-    """``broadcast(lookup)`` when its measured size is under the bound, else ``lookup``.
+def measure_lookup(lookup: DataFrame, max_bytes: int | None = None,
+                   max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+                   keep: list | None = None) -> tuple[DataFrame, bool]:
+    """Persist ``lookup``, measure it, and tell whether it is small enough to broadcast.
 
     The lookup is persisted first so the measurement and the join share one
-    computation.
+    computation; persisted frames are added to ``keep`` for later release.
     """
     spark = lookup.sparkSession
     if max_bytes is None:
@@ -53,6 +53,43 @@ def broadcast_if_small(lookup: DataFrame, max_bytes: int | None = None,
         if keep is not None:
             keep.append(lookup)
     rows, size = measured_size(lookup)
-    if rows <= max_rows and size <= max_bytes:
-        return F.broadcast(lookup)
-    return lookup
+    return lookup, rows <= max_rows and size <= max_bytes
+
+
+def broadcast_if_small(lookup: DataFrame, max_bytes: int | None = None,
+                       max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+                       keep: list | None = None) -> DataFrame:
+    """``broadcast(lookup)`` when its measured size is under the bound, else ``lookup``."""
+    lookup, small = measure_lookup(lookup, max_bytes, max_rows, keep)
+    return F.broadcast(lookup) if small else lookup
+
+
+def skew_safe_join(big: DataFrame, lookup: DataFrame, key: str, salt_by: str,
+                   how: str = "left", max_bytes: int | None = None,
+                   hot_fraction: float = 0.01, salt_buckets: int = 32,
+                   keep: list | None = None) -> DataFrame:
+    """Join ``big`` to a lookup keyed by ``key`` without a hot key landing in one task.
+
+    A lookup under the measured size bound is broadcast. Otherwise keys that
+    hold more than ``hot_fraction`` of ``big``'s rows are salted: their big
+    rows spread over ``salt_buckets`` buckets (by a hash of ``salt_by``) and
+    their lookup rows are copied into every bucket, so each bucket is its own
+    join partition. At most ``1 / hot_fraction`` keys can be hot, which bounds
+    the broadcast set of hot keys. Other keys join with a plain shuffle.
+    """
+    measured, small = measure_lookup(lookup, max_bytes, keep=keep)
+    if small:
+        return big.join(F.broadcast(measured), key, how)
+    total = big.count()
+    threshold = max(1, int(total * hot_fraction))
+    hot = (big.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > threshold)
+           .select(key, F.lit(True).alias("_hot")))
+    hot = F.broadcast(hot)
+    salted_big = (big.join(hot, key, "left")
+                  .withColumn("_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(salt_by), F.lit(salt_buckets)))
+                              .otherwise(F.lit(0)).cast("int"))
+                  .drop("_hot"))
+    buckets = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))
+    salted_lookup = (measured.join(hot, key, "left")
+                     .withColumn("_salt", F.explode(buckets)).drop("_hot"))
+    return salted_big.join(salted_lookup, [key, "_salt"], how).drop("_salt")

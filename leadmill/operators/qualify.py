@@ -11,9 +11,9 @@ integrity rules and derive the outcome. One plan covers the whole batch:
 * only valid rows are joined to verifications (by address) and only
   accepted rows to research (by company); rows that cannot match skip the
   join instead of piling up under a NULL key in one partition;
-* lookups are broadcast only under a measured size (see ``lookups``);
-  otherwise the shuffle join relies on adaptive skew splitting, because one
-  company can hold a large share of all leads.
+* lookups are broadcast only under a measured size; otherwise keys holding
+  more than 1% of the rows (one company can hold a large share of all leads)
+  are salted over several join partitions (see ``lookups.skew_safe_join``).
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from leadmill.functions import text as T
 from leadmill.functions.keys import lead_key
 from leadmill.operators import intake
-from leadmill.operators.lookups import broadcast_if_small
+from leadmill.operators.lookups import skew_safe_join
 from leadmill.operators.responses import (
     DEFAULT_CATCH_ALL_STATUSES, DEFAULT_THRESHOLD, decode_enrichment, decode_scores,
     decode_verification, fallback_score_columns,
@@ -169,7 +169,7 @@ class Qualification:
             F.col("hunter_score").alias("_v_score"), F.col("status").alias("_v_status"),
             F.col("is_catch_all").alias("_v_catch_all"),
             F.col("score_readable").alias("_v_readable"))
-        joined = self.valid.join(broadcast_if_small(lookup, keep=self._persisted), "email", "left")
+        joined = skew_safe_join(self.valid, lookup, "email", "submission_id", keep=self._persisted)
         answered = F.col("_v_deliverable").isNotNull()
         return joined.withColumns({
             "deliverable": F.coalesce("_v_deliverable", F.lit(False)),
@@ -219,7 +219,7 @@ class Qualification:
         lookup = self.research.select(
             "company", F.col("company_desc").alias("_r_desc"),
             F.col("raw_response").alias("_r_raw"), F.lit(True).alias("_r_found"))
-        joined = self.accepted.join(broadcast_if_small(lookup, keep=self._persisted), "company", "left")
+        joined = skew_safe_join(self.accepted, lookup, "company", "submission_id", keep=self._persisted)
         found = F.coalesce("_r_found", F.lit(False))
         return joined.withColumns({
             "company_desc": F.when(found, F.col("_r_desc")).otherwise(F.lit("")),

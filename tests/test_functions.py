@@ -107,3 +107,17 @@ def test_positions_follow_a_total_order_across_partitions(spark):
     by_pos = sorted(got, key=lambda r: r["position"])
     assert [r["position"] for r in by_pos] == list(range(1, 3001))
     assert [(r["v"], r["id"]) for r in by_pos] == expected
+
+
+def test_salted_join_equals_plain_join_when_lookup_is_not_broadcast(spark):
+    from leadmill.operators.lookups import skew_safe_join
+    # Made-up rows: one company holds most of the big side.
+    big = spark.createDataFrame([(i, "Hot Co" if i % 3 else f"Co {i % 7}") for i in range(3000)],
+                                "submission_id bigint, company string")
+    lookup = spark.createDataFrame([("Hot Co", "hot text"), ("Co 1", "one"), ("Co 2", None)],
+                                   "company string, company_desc string")
+    plain = big.join(lookup, "company", "left")
+    salted = skew_safe_join(big, lookup, "company", "submission_id", max_bytes=0)
+    assert sorted(map(tuple, salted.select(*plain.columns).collect())) == sorted(map(tuple, plain.collect()))
+    broadcast = skew_safe_join(big, lookup, "company", "submission_id")
+    assert broadcast.count() == 3000

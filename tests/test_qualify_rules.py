@@ -114,3 +114,14 @@ def test_top_companies_is_the_head_of_the_pipeline(spark, odd_dir):
                    key=lambda t: (-t[0], t[1] is None, t[1] or ""))
     top = [(r["stored"], r["company"]) for r in top_companies(spark, odd_dir, k=5).collect()]
     assert top == every[:5]
+
+
+def test_outcomes_are_the_same_when_lookups_are_too_big_to_broadcast(spark, odd_dir):
+    expected = R.qualify(odd_dir)
+    spark.conf.set("leadmill.broadcast.maxBytes", "0")
+    try:
+        got = {r["submission_id"]: {k: r[k] for k in expected[r["submission_id"]]}
+               for r in qualification(spark, odd_dir).outcomes.collect()}
+    finally:
+        spark.conf.unset("leadmill.broadcast.maxBytes")
+    assert got == expected
