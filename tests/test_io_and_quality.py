@@ -109,3 +109,18 @@ def test_enrolled_leads_block_the_whole_delete(spark, small_dir):
     assert all(r["rows_removed"] == 0 for r in result.collect())
     result = {r["table_name"]: r for r in quality.erase_leads(spark, small_dir, free).collect()}
     assert result["leads"]["rows_removed"] == t.leads.join(free, "lead_id").count()
+
+
+def test_erasing_stored_leads_removes_what_a_replay_needs(spark, small_dir):
+    from leadmill.plans.qualify_job import run_batch
+    run = run_batch(spark, small_dir, work_dir(spark, "test-erase-run"))
+    wide = run.qualified()
+    chosen = wide.select("lead_id", "submission_id").orderBy("submission_id").limit(3).collect()
+    ids = spark.createDataFrame([(r["lead_id"],) for r in chosen], "lead_id string")
+    out = work_dir(spark, "test-erase-out")
+    quality.erase_leads(spark, small_dir, ids, out, qualified=wide)
+    gone = [r["submission_id"] for r in chosen]
+    for name in ("qualified", "submissions", "scoring_responses"):
+        left = spark.read.parquet(f"{out}/{name}")
+        assert left.filter(F.col("submission_id").isin(gone)).count() == 0
+    assert spark.read.parquet(f"{out}/qualified").count() == wide.count() - 3
