@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from leadmill.operators import intake
 from leadmill.operators.responses import decode_enrichment, decode_scores, decode_verification, latest
@@ -167,3 +168,29 @@ def test_latest_counts_answers_and_breaks_ties_on_response_id(spark):
     rows = {r["email"]: r for r in latest(df, "email", "responses").collect()}
     assert rows["retry@x.example"]["responses"] == 2
     assert rows["tie@x.example"]["response_id"] == 12
+
+
+def _payload_texts():
+    from hypothesis import strategies as st
+    text = st.text(alphabet=st.sampled_from(list("ab@. \t é\u001cZ9_-")), max_size=10)
+    value = st.one_of(text, st.none(), st.integers(-5, 5), st.booleans(), st.floats(-3, 3, allow_nan=False),
+                      st.lists(st.integers(0, 3), max_size=2))
+    keys = st.sampled_from(["full_name", "email", "company", "role", "sector", "source", "phone", "x"])
+    obj = st.dictionaries(keys, value, max_size=8)
+    wrapped = st.tuples(obj, st.sampled_from(["", " ", "\n", " x", "]", "}", ",1"]),
+                        st.sampled_from(["", " ", "["]))
+    return wrapped.map(lambda t: t[2] + json.dumps(t[0], ensure_ascii=bool(len(t[0]) % 2)) + t[1])
+
+
+def test_generated_payloads_follow_the_rules(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=20, deadline=None)
+    @given(st.lists(_payload_texts(), min_size=1, max_size=25))
+    def check(payloads):
+        got = {r["submission_id"]: list(r["errors"]) for r in
+               intake.check_payloads(_payload_rows(spark, payloads)).collect()}
+        assert got == {i: R.payload_errors(p) for i, p in enumerate(payloads)}
+
+    check()
