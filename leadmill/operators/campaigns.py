@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadmill.functions.timestamps import ntz
 from leadmill.operators.lookups import broadcast_if_small
 
 PAIR = ["campaign_id", "lead_id"]
@@ -56,12 +57,10 @@ def event_totals(events: DataFrame) -> DataFrame:
                  F.count_if(F.col("_kind") == "bounced").alias("bounces"),
                  F.max_by(F.col("bounce_reason"),
                           F.when(F.col("_kind") == "bounced", F.struct("ts", "event_id"))
-                          ).alias("bounce_reason"),
-                 F.max(F.when(F.col("_kind") == "bounced", F.struct("ts", "event_id"))
-                       ).alias("last_bounce")))
+                          ).alias("bounce_reason")))
 
 
-def member_state(totals: Column | None = None) -> dict[str, Column]:
+def member_state() -> dict[str, Column]:
     """touch_number and status from event totals (NULL totals mean no events)."""
     sends = F.coalesce(F.col("sends"), F.lit(0))
     status = (F.when(F.coalesce(F.col("bounces"), F.lit(0)) > 0, F.lit("bounced"))
@@ -92,7 +91,7 @@ def touch_schedule(campaigns: DataFrame, campaign_leads: DataFrame, start: dt.da
         campaigns.filter((F.col("touch_count") >= 1) & F.col("interval_days").isNotNull())
         .select("campaign_id", "touch_count", "interval_days"))
     pairs = campaign_leads.select(*PAIR).distinct()
-    start_at = F.lit(start).cast("timestamp_ntz")
+    start_at = ntz(start)
     return (pairs.join(plans, "campaign_id")
             .select(*PAIR, "interval_days",
                     F.explode(F.sequence(F.lit(1), F.col("touch_count"))).alias("touch"))
@@ -109,7 +108,7 @@ def due_touches(campaigns: DataFrame, members: DataFrame, as_of: dt.datetime) ->
     """
     active = broadcast_if_small(campaigns.filter(F.col("status") == "active")
                                 .select("campaign_id", "touch_count", "interval_days"))
-    now = F.lit(as_of).cast("timestamp_ntz")
+    now = ntz(as_of)
     elapsed = (F.col("last_sent_at") + F.make_dt_interval(days=F.col("interval_days"))) <= now
     pending = F.col("status") == "pending"
     sent_due = ((F.col("status") == "sent") & (F.col("touch_number") < F.col("touch_count"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from leadmill.functions import json_values as J
 from leadmill.functions import text as T
 from leadmill.functions.keys import lead_key
+from leadmill.functions.timestamps import ntz
 from leadmill.sources.schemas import LEAD_FIELDS, OPTIONAL_LEAD_DEFAULTS, REQUIRED_LEAD_FIELDS
 
 OBJ = "_payload_obj"
@@ -135,7 +136,7 @@ def stamp_rows(df: DataFrame, as_of) -> DataFrame:
     ``as_of`` is fixed once per run (a literal), so every row of a run gets
     the same value and a rerun with the same ``as_of`` reproduces it.
     """
-    stamp = F.lit(as_of).cast("timestamp_ntz")
+    stamp = ntz(as_of)
     return df.withColumns({"created_at": stamp, "updated_at": stamp})
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadmill.functions.keys import max_id, with_row_ids
+from leadmill.functions.timestamps import ntz
 from leadmill.sources.schemas import COLUMN_DEFAULTS, TABLES
 
 
@@ -23,7 +24,7 @@ def _null_text():
 
 
 def _stamp(as_of: dt.datetime):
-    return F.lit(as_of).cast("timestamp_ntz")
+    return ntz(as_of)
 
 
 def typed(rows: DataFrame, table: str) -> DataFrame:

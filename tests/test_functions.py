@@ -121,3 +121,16 @@ def test_salted_join_equals_plain_join_when_lookup_is_not_broadcast(spark):
     assert sorted(map(tuple, salted.select(*plain.columns).collect())) == sorted(map(tuple, plain.collect()))
     broadcast = skew_safe_join(big, lookup, "company", "submission_id")
     assert broadcast.count() == 3000
+
+
+def test_zoneless_literals_keep_wall_clock_in_any_session_zone(spark):
+    import datetime as dt
+    from leadmill.functions.timestamps import ntz
+    value = dt.datetime(2025, 3, 30, 2, 30, 0)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Europe/Paris")
+        got = spark.range(1).select(ntz(value).alias("t")).head()["t"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == value

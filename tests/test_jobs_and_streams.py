@@ -10,6 +10,7 @@ import shutil
 
 from pyspark.sql import functions as F
 
+from leadmill.functions.timestamps import ntz
 from leadmill.operators.ordering import with_positions
 from leadmill.plans.export import export_contacts as export_from_folder
 from leadmill.plans.qualification import qualification
@@ -71,7 +72,7 @@ def test_stored_tables_feed_a_non_empty_export(spark, small_dir):
 def test_incremental_run_equals_full_run(spark, small_dir):
     t = Tables(spark, small_dir)
     store = Store(spark, work_dir(spark, "test-incremental"))
-    cutoff = F.lit(dt.datetime(2025, 4, 1)).cast("timestamp_ntz")
+    cutoff = ntz(dt.datetime(2025, 4, 1))
     qualify_batch(spark, t.submissions.filter(F.col("received_at") < cutoff), t, store,
                   RunSettings(run_id="a"), base=t)
     qualify_new_submissions(spark, t.submissions, t, store, RunSettings(run_id="b"), base=t)
