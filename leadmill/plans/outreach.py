@@ -51,6 +51,54 @@ SELECT m.campaign_id, m.lead_id,
 FROM m LEFT JOIN a ON m.campaign_id = a.campaign_id AND m.lead_id = a.lead_id
 """
 
+_MEMBERS_CTE = APPLY_CAMPAIGN_EVENTS_SQL.strip()
+
+CAMPAIGN_FUNNEL_SQL = f"""
+WITH members AS ({_MEMBERS_CTE}),
+enrolled AS (
+  SELECT campaign_id, COUNT(DISTINCT lead_id) AS enrolled FROM campaign_leads
+  WHERE lead_id IS NOT NULL GROUP BY campaign_id
+),
+outcomes AS (
+  SELECT campaign_id, COUNT(last_sent_at) AS sent,
+         COUNT(CASE WHEN status = 'replied' THEN 1 END) AS replied,
+         COUNT(CASE WHEN status = 'bounced' THEN 1 END) AS bounced
+  FROM members GROUP BY campaign_id
+)
+SELECT c.campaign_id, coalesce(e.enrolled, 0) AS enrolled, coalesce(o.sent, 0) AS sent,
+       coalesce(o.replied, 0) AS replied, coalesce(o.bounced, 0) AS bounced,
+       CASE WHEN coalesce(o.sent, 0) > 0 THEN o.replied / o.sent END AS reply_rate
+FROM campaigns c
+LEFT JOIN enrolled e ON e.campaign_id = c.campaign_id
+LEFT JOIN outcomes o ON o.campaign_id = c.campaign_id
+"""
+
+DUE_TOUCHES_SQL = f"""
+WITH members AS ({_MEMBERS_CTE})
+SELECT m.campaign_id, m.lead_id,
+       CAST(CASE WHEN m.status = 'pending' THEN 1 ELSE m.touch_number + 1 END AS INTEGER) AS next_touch
+FROM members m JOIN campaigns c ON c.campaign_id = m.campaign_id
+WHERE c.status = 'active'
+  AND (m.status = 'pending'
+       OR (m.status = 'sent' AND m.touch_number < c.touch_count
+           AND m.last_sent_at + to_days(c.interval_days) <= TIMESTAMP '2025-05-01 00:00:00'))
+"""
+
+ENROL_LEADS_SQL = """
+WITH leads_in AS (
+  SELECT DISTINCT l.lead_id, l.sector
+  FROM leads l JOIN scores s ON l.lead_id = s.lead_id JOIN validations v ON l.lead_id = v.lead_id
+  WHERE s.tier IN ('A', 'B') AND v.deliverable = TRUE
+), pairs AS (
+  SELECT DISTINCT c.campaign_id, l.lead_id
+  FROM leads_in l JOIN campaigns c ON c.segment = l.sector OR c.segment IS NULL
+)
+SELECT p.campaign_id, p.lead_id, 1 AS touch_number, 'pending' AS status
+FROM pairs p
+WHERE NOT EXISTS (SELECT 1 FROM campaign_leads e
+                  WHERE e.campaign_id = p.campaign_id AND e.lead_id = p.lead_id)
+"""
+
 TOUCH_SCHEDULE_SQL = """
 WITH p AS (SELECT DISTINCT campaign_id, lead_id FROM campaign_leads)
 SELECT p.campaign_id, p.lead_id, CAST(t.touch AS INTEGER) AS touch,

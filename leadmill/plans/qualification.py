@@ -24,6 +24,28 @@ from leadmill.operators.responses import latest_responses as _latest_responses
 from leadmill.sources.tables import Tables
 
 
+# Each request key's latest recorded answer (greatest fetched_at, then
+# response_id) and how many answers it has, for the three services.
+LATEST_RESPONSES_SQL = """
+SELECT 'verifier' AS source, email AS request_key,
+       arg_max(response_id, (fetched_at, response_id)) AS response_id, COUNT(*) AS responses
+FROM verifier_responses GROUP BY email
+UNION ALL
+SELECT 'enrichment', company, arg_max(response_id, (fetched_at, response_id)), COUNT(*)
+FROM enrichment_responses GROUP BY company
+UNION ALL
+SELECT 'scoring', CAST(submission_id AS VARCHAR), arg_max(response_id, (fetched_at, response_id)), COUNT(*)
+FROM scoring_responses GROUP BY submission_id
+"""
+
+# Redelivered copies are identical, so any copy's channel and payload will do.
+DEDUPE_SUBMISSIONS_SQL = """
+SELECT submission_id, min(received_at) AS received_at, any_value(channel) AS channel,
+       any_value(payload) AS payload
+FROM submissions GROUP BY submission_id
+"""
+
+
 def qualification(spark: SparkSession, tables_dir: str, **params) -> Qualification:
     """The qualification stages over the submissions and recorded answers of a folder."""
     t = Tables(spark, tables_dir)

@@ -12,10 +12,11 @@ from collections import Counter
 import duckdb
 import pytest
 
-from leadmill.plans import export, outreach, quality, reporting
+from leadmill.plans import export, outreach, qualification, quality, reporting
 
 TABLES = ["leads", "scores", "validations", "enrichments", "campaigns", "campaign_leads",
-          "campaign_events"]
+          "campaign_events", "submissions", "verifier_responses", "enrichment_responses",
+          "scoring_responses"]
 
 CASES = [
     (reporting.lead_stats, reporting.LEAD_STATS_SQL),
@@ -45,6 +46,11 @@ CASES = [
     (outreach.dedupe_campaign_events, outreach.DEDUPE_CAMPAIGN_EVENTS_SQL),
     (outreach.apply_campaign_events, outreach.APPLY_CAMPAIGN_EVENTS_SQL),
     (outreach.touch_schedule, outreach.TOUCH_SCHEDULE_SQL),
+    (outreach.campaign_funnel, outreach.CAMPAIGN_FUNNEL_SQL),
+    (outreach.due_touches, outreach.DUE_TOUCHES_SQL),
+    (outreach.enrol_leads, outreach.ENROL_LEADS_SQL),
+    (qualification.latest_responses, qualification.LATEST_RESPONSES_SQL),
+    (qualification.dedupe_submissions, qualification.DEDUPE_SUBMISSIONS_SQL),
 ]
 
 
