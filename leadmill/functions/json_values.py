@@ -34,26 +34,34 @@ def with_json_object(df: DataFrame, src: str, dst: str, require_object: bool = T
     JSON object (or any one JSON value if ``require_object`` is false), else NULL.
 
     White space around the value is allowed; trailing text, a second value,
-    single quotes, comments and duplicate keys give NULL.
+    single quotes, comments and duplicate keys give NULL. Once the text is
+    known to hold exactly one value, it is an object exactly when its first
+    non-blank character is '{' - a check on the text that avoids walking the
+    parsed value.
     """
-    wrapped, first = f"{dst}__wrapped", f"{dst}__first"
-    closed = (F.try_variant_get(F.col(wrapped), "$[1]", "string") == F.lit(_END_MARKER)) \
-        & F.try_variant_get(F.col(wrapped), "$[2]", "variant").isNull()
-    out = (df.withColumn(wrapped, F.try_parse_json(
-                F.concat(F.lit("["), F.col(src), F.lit(f'\n,"{_END_MARKER}"]'))))
-             .withColumn(first, F.when(closed, F.variant_get(F.col(wrapped), "$[0]", "variant"))))
-    value = F.col(first)
+    wrapped = f"{dst}__wrapped"
+    w = F.col(wrapped)
+    closed = (F.try_variant_get(w, "$[1]", "string") == F.lit(_END_MARKER)) \
+        & F.try_variant_get(w, "$[2]", "variant").isNull()
     if require_object:
-        value = F.when(F.schema_of_variant(F.col(first)).startswith("OBJECT"), F.col(first))
-    return out.withColumn(dst, value).drop(wrapped, first)
+        closed = closed & F.col(src).rlike(r"^[ \t\n\r]*\{")
+    out = df.withColumn(wrapped, F.try_parse_json(
+        F.concat(F.lit("["), F.col(src), F.lit(f'\n,"{_END_MARKER}"]'))))
+    return out.withColumn(dst, F.when(closed, F.variant_get(w, "$[0]", "variant"))).drop(wrapped)
 
 
 def with_members(df: DataFrame, obj: str, keys: Iterable[str], prefix: str) -> DataFrame:
     """Add ``prefix + key`` (member variant, SQL NULL when absent) and
-    ``prefix + key + '__type'`` (its JSON type name) for each key."""
+    ``prefix + key + '__type'`` (its JSON type name) for each key.
+
+    The members are taken out in one pass, by reading the object as a struct
+    of variants.
+    """
     keys = list(keys)
-    df = df.withColumns({f"{prefix}{k}": F.variant_get(F.col(obj), f"$['{k}']", "variant")
-                         for k in keys})
+    every = f"{prefix}_members"
+    spec = "struct<" + ",".join(f"`{k}`:variant" for k in keys) + ">"
+    df = df.withColumn(every, F.try_variant_get(F.col(obj), "$", spec))
+    df = df.withColumns({f"{prefix}{k}": F.col(every)[k] for k in keys}).drop(every)
     return df.withColumns({f"{prefix}{k}{TYPE_SUFFIX}": F.schema_of_variant(F.col(f"{prefix}{k}"))
                            for k in keys})
 
