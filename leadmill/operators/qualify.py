@@ -103,7 +103,7 @@ class Qualification:
                  threshold: int = DEFAULT_THRESHOLD,
                  catch_all_statuses: Sequence[str] = DEFAULT_CATCH_ALL_STATUSES,
                  reject_catch_all: bool = False, model_label: str = DEFAULT_MODEL_LABEL,
-                 decoded: "DecodedResponses | None" = None):
+                 decoded: DecodedResponses | None = None):
         self.raw_submissions = submissions
         self.verifier_responses = verifier_responses
         self.enrichment_responses = enrichment_responses
