@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadmill.functions.numbers import rounded_mean
+from leadmill.functions.timestamps import ntz
 from leadmill.operators import intake
 from leadmill.operators.qualify import Qualification, lead_line
 from leadmill.operators.responses import decode_enrichment as _decode_enrichment
 from leadmill.operators.responses import decode_scores as _decode_scores
 from leadmill.operators.responses import decode_verification as _decode_verification
+from leadmill.operators.responses import latest
 from leadmill.operators.responses import latest_responses as _latest_responses
 from leadmill.sources.tables import Tables
 
@@ -38,6 +40,19 @@ SELECT 'scoring', CAST(submission_id AS VARCHAR), arg_max(response_id, (fetched_
 FROM scoring_responses GROUP BY submission_id
 """
 
+# Addresses whose latest verifier answer was fetched more than 90 days before
+# 1 July 2025, with that answer's fetch time and its age in whole days.
+STALE_VERIFICATIONS_SQL = """
+WITH latest AS (
+  SELECT email, arg_max(fetched_at, (fetched_at, response_id)) AS fetched_at
+  FROM verifier_responses GROUP BY email
+)
+SELECT email, fetched_at,
+       CAST(date_diff('day', CAST(fetched_at AS DATE), DATE '2025-07-01') AS INTEGER) AS age_days
+FROM latest
+WHERE fetched_at < TIMESTAMP '2025-07-01 00:00:00' - INTERVAL 90 DAY
+"""
+
 # Redelivered copies are identical, so any copy's channel and payload will do.
 DEDUPE_SUBMISSIONS_SQL = """
 SELECT submission_id, min(received_at) AS received_at, any_value(channel) AS channel,
@@ -260,6 +275,20 @@ def top_companies(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFram
             .limit(k).select("company", "stored", "received", "avg_stored_score"))
 
 
+def stale_verifications(spark: SparkSession, tables_dir: str,
+                        as_of: dt.datetime = dt.datetime(2025, 7, 1), max_age_days: int = 90
+                        ) -> DataFrame:
+    """Addresses whose latest verifier answer is older than ``max_age_days`` at
+    ``as_of``, so they can be verified again before a campaign uses them."""
+    answers = latest(Tables(spark, tables_dir).verifier_responses.select(
+        "email", "fetched_at", "response_id"), "email")
+    limit = ntz(as_of) - F.make_dt_interval(days=F.lit(max_age_days))
+    return (answers.filter(F.col("fetched_at") < limit)
+            .select("email", "fetched_at",
+                    F.date_diff(ntz(as_of).cast("date"), F.col("fetched_at").cast("date"))
+                    .cast("int").alias("age_days")))
+
+
 def verification_status_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per decoded verifier status: addresses, deliverable ones and catch-all ones."""
     decoded = _decode_verification(Tables(spark, tables_dir).verifier_responses)

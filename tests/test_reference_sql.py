@@ -51,6 +51,7 @@ CASES = [
     (outreach.enrol_leads, outreach.ENROL_LEADS_SQL),
     (qualification.latest_responses, qualification.LATEST_RESPONSES_SQL),
     (qualification.dedupe_submissions, qualification.DEDUPE_SUBMISSIONS_SQL),
+    (qualification.stale_verifications, qualification.STALE_VERIFICATIONS_SQL),
 ]
 
 
