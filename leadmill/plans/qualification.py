@@ -230,7 +230,7 @@ def lead_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def qualification_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily counts of received, invalid, rejected, processed and stored submissions."""
     q = qualification(spark, tables_dir)
-    days = q.submissions.select("submission_id", F.to_date("received_at").alias("day"))
+    days = q.checked.select("submission_id", F.to_date("received_at").alias("day"))
     rows = q.outcomes.join(days, "submission_id")
     return rows.groupBy("day").agg(
         F.count(F.lit(1)).alias("received"),

@@ -125,3 +125,23 @@ def test_outcomes_are_the_same_when_lookups_are_too_big_to_broadcast(spark, odd_
     finally:
         spark.conf.unset("leadmill.broadcast.maxBytes")
     assert got == expected
+
+
+def test_qualification_funnel_matches_rules(spark, odd_dir):
+    from collections import defaultdict
+    from leadmill.plans.qualification import qualification_funnel
+    first_day = {}
+    for r in R.rows(odd_dir, "submissions"):
+        day = r["received_at"].date()
+        first_day[r["submission_id"]] = min(day, first_day.get(r["submission_id"], day))
+    per_day = defaultdict(lambda: [0, 0, 0, 0, 0, 0])
+    for sid, outcome in R.qualify(odd_dir).items():
+        c = per_day[first_day[sid]]
+        c[0] += 1
+        c[1] += outcome["status"] == "invalid"
+        c[2] += outcome["status"] == "rejected"
+        c[3] += outcome["status"] == "processed"
+        c[4] += outcome["stored"]
+        c[5] += bool(outcome["stored"] and outcome["scoring_failed"])
+    got = {r["day"]: list(r)[1:] for r in qualification_funnel(spark, odd_dir).collect()}
+    assert got == dict(per_day)
