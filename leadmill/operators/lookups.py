@@ -56,6 +56,30 @@ def measure_lookup(lookup: DataFrame, max_bytes: int | None = None,
     return lookup, rows <= max_rows and size <= max_bytes
 
 
+def measure_lookups(lookups: dict[str, DataFrame], max_bytes: int | None = None,
+                    max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+                    keep: list | None = None) -> dict[str, tuple[DataFrame, bool]]:
+    """:func:`measure_lookup` for several lookups at once, in a single job."""
+    spark = next(iter(lookups.values())).sparkSession
+    if max_bytes is None:
+        max_bytes = int(spark.conf.get(_CONF_KEY, str(DEFAULT_MAX_BROADCAST_BYTES)))
+    kept = {}
+    for name, lookup in lookups.items():
+        if not lookup.storageLevel.useMemory and not lookup.storageLevel.useDisk:
+            lookup = lookup.persist(StorageLevel.MEMORY_AND_DISK)
+            if keep is not None:
+                keep.append(lookup)
+        kept[name] = lookup
+    parts = [df.agg(F.lit(name).alias("name"), F.count(F.lit(1)).alias("n"),
+                    F.sum(_row_bytes(df)).alias("b")) for name, df in kept.items()]
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    sizes = {r["name"]: (int(r["n"] or 0), int(r["b"] or 0)) for r in union.collect()}
+    return {name: (df, sizes[name][0] <= max_rows and sizes[name][1] <= max_bytes)
+            for name, df in kept.items()}
+
+
 def broadcast_if_small(lookup: DataFrame, max_bytes: int | None = None,
                        max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
                        keep: list | None = None) -> DataFrame:
@@ -67,7 +91,7 @@ def broadcast_if_small(lookup: DataFrame, max_bytes: int | None = None,
 def skew_safe_join(big: DataFrame, lookup: DataFrame, key: str, salt_by: str,
                    how: str = "left", max_bytes: int | None = None,
                    hot_fraction: float = 0.01, salt_buckets: int = 32,
-                   keep: list | None = None) -> DataFrame:
+                   keep: list | None = None, small: bool | None = None) -> DataFrame:
     """Join ``big`` to a lookup keyed by ``key`` without a hot key landing in one task.
 
     A lookup under the measured size bound is broadcast. Otherwise keys that
@@ -76,8 +100,12 @@ def skew_safe_join(big: DataFrame, lookup: DataFrame, key: str, salt_by: str,
     their lookup rows are copied into every bucket, so each bucket is its own
     join partition. At most ``1 / hot_fraction`` keys can be hot, which bounds
     the broadcast set of hot keys. Other keys join with a plain shuffle.
+    ``small`` passes a size decision already made by :func:`measure_lookups`.
     """
-    measured, small = measure_lookup(lookup, max_bytes, keep=keep)
+    if small is None:
+        measured, small = measure_lookup(lookup, max_bytes, keep=keep)
+    else:
+        measured = lookup
     if small:
         return big.join(F.broadcast(measured), key, how)
     total = big.count()

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from leadmill.functions import text as T
 from leadmill.functions.keys import lead_key
 from leadmill.operators import intake
-from leadmill.operators.lookups import skew_safe_join
+from leadmill.operators.lookups import measure_lookups, skew_safe_join
 from leadmill.operators.responses import (
     DEFAULT_CATCH_ALL_STATUSES, DEFAULT_THRESHOLD, decode_enrichment, decode_scores,
     decode_verification, fallback_score_columns,
@@ -158,18 +158,29 @@ class Qualification:
         return decode_verification(self.verifier_responses, self.threshold,
                                    self.catch_all_statuses, self.reject_catch_all)
 
+    @cached_property
+    def _lookups(self) -> dict[str, tuple[DataFrame, bool]]:
+        """Both lookups persisted and measured together (one job); each with
+        whether it is small enough to broadcast."""
+        verification = self.verifications.select(
+            "email", F.col("deliverable").alias("_v_deliverable"),
+            F.col("hunter_score").alias("_v_score"), F.col("status").alias("_v_status"),
+            F.col("is_catch_all").alias("_v_catch_all"),
+            F.col("score_readable").alias("_v_readable"))
+        research = self.research.select(
+            "company", F.col("company_desc").alias("_r_desc"),
+            F.col("raw_response").alias("_r_raw"), F.lit(True).alias("_r_found"))
+        return measure_lookups({"verification": verification, "research": research},
+                               keep=self._persisted)
+
     @cached_property
     def verified(self) -> DataFrame:
         """Valid submissions with the verification of their exact address.
 
         A missing answer counts as a failed call: (false, 0, 'unknown').
         """
-        lookup = self.verifications.select(
-            "email", F.col("deliverable").alias("_v_deliverable"),
-            F.col("hunter_score").alias("_v_score"), F.col("status").alias("_v_status"),
-            F.col("is_catch_all").alias("_v_catch_all"),
-            F.col("score_readable").alias("_v_readable"))
-        joined = skew_safe_join(self.valid, lookup, "email", "submission_id", keep=self._persisted)
+        lookup, small = self._lookups["verification"]
+        joined = skew_safe_join(self.valid, lookup, "email", "submission_id", small=small)
         answered = F.col("_v_deliverable").isNotNull()
         return joined.withColumns({
             "deliverable": F.coalesce("_v_deliverable", F.lit(False)),
@@ -216,10 +227,8 @@ class Qualification:
         '' when the company was never researched; NULL when the recorded
         answer's content was null.
         """
-        lookup = self.research.select(
-            "company", F.col("company_desc").alias("_r_desc"),
-            F.col("raw_response").alias("_r_raw"), F.lit(True).alias("_r_found"))
-        joined = skew_safe_join(self.accepted, lookup, "company", "submission_id", keep=self._persisted)
+        lookup, small = self._lookups["research"]
+        joined = skew_safe_join(self.accepted, lookup, "company", "submission_id", small=small)
         found = F.coalesce("_r_found", F.lit(False))
         return joined.withColumns({
             "company_desc": F.when(found, F.col("_r_desc")).otherwise(F.lit("")),
