@@ -134,3 +134,13 @@ def test_zoneless_literals_keep_wall_clock_in_any_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == value
+
+
+def test_lookups_are_broadcast_only_under_the_measured_bound(spark):
+    from leadmill.operators.lookups import measure_lookups, measured_size
+    small = spark.createDataFrame([("a", "x" * 10), ("b", None)], "k string, v string")
+    rows, size = measured_size(small)
+    assert rows == 2 and size >= 11
+    decided = measure_lookups({"fits": small, "too_big": small.select("k", "v")}, max_bytes=size)
+    assert decided["fits"][1] is True
+    assert measure_lookups({"t": small}, max_bytes=size - 1)["t"][1] is False
