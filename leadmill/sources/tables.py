@@ -72,3 +72,11 @@ class Tables:
 def scan_table(spark: SparkSession, root: str, name: str = "leads") -> DataFrame:
     """Every row of a stored table exactly as stored, repeats included."""
     return read_table(spark, root, name)
+
+
+def scan_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored leads exactly as stored, repeats included: the surrogate id, the
+    lead key, name, email, company and creation time, with no trimming,
+    re-casing or conversion."""
+    return scan_table(spark, tables_dir, "leads").select(
+        "id", "lead_id", "full_name", "email", "company", "created_at")
