@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import base64
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 import regex
 import sentencepiece
@@ -80,17 +81,19 @@ class ByteBpe:
         self.codes = WordCodes(self._encode_words)
 
     def _encode_words(self, words: list[str]) -> list[list[int]]:
-        parts = [[p.encode("utf-8", "surrogatepass") for p in self.parts.findall(w)] for w in words]
+        # A word of letters only, with the space before it, is a single part.
+        parts = [[p.encode("utf-8", "surrogatepass") for p in
+                  ([w] if w.removeprefix(" ").isalpha() else self.parts.findall(w))] for w in words]
         # A part that is itself in the vocabulary is one token.
         merged = sorted({p for word in parts for p in word if p not in self.ranks})
         mapped = ["".join(map(BYTE_CHARS.__getitem__, p)) for p in merged]
         ids = dict(zip(merged, self.model.encode(mapped, num_threads=1))) if merged else {}
         return [[i for p in word for i in ([self.ranks[p]] if p in self.ranks else ids[p])] for word in parts]
 
-    def encode(self, text: str | None):
-        return self.codes.encode(text)
+    def encode(self, texts: Iterable[str | None]) -> list[np.ndarray]:
+        return self.codes.encode(texts)
 
-    def decode(self, ids) -> bytes:
+    def decode(self, ids: np.ndarray) -> bytes:
         return b"".join(map(self.pieces.__getitem__, ids.tolist()))
 
 
@@ -109,9 +112,9 @@ def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bpe = load_bpe(rank_file)
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.iloc[at:at + 1000]
-                yield pd.DataFrame({"doc_id": part["doc_id"], "ids": [bpe.encode(t) for t in part["text"]]})
+            for at in range(0, len(batch), 500):
+                part = batch.iloc[at:at + 500]
+                yield pd.DataFrame({"doc_id": part["doc_id"], "ids": bpe.encode(part["text"])})
 
     return docs.select("doc_id", "text").mapInPandas(encode, "doc_id bigint, ids array<int>")
 

@@ -13,22 +13,22 @@ sequences whose lengths are powers of two.
 
 from __future__ import annotations
 
-import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from leadmill.llm.word_codes import WordCodes, tokenizer_file
+from leadmill.llm.byte_bpe import SPLIT_PATTERN, read_ranks
+from leadmill.llm.word_codes import tokenizer_file
 from leadmill.session import work_dir
 
-TOKENIZER = "byte_bpe_50k.json"
+TOKENIZER = "byte_bpe_50k.tiktoken"
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
 # Sources with at least this share of the text have a queue of their own; all
@@ -37,12 +37,10 @@ OWN_QUEUE_SHARE = 1 / 64
 
 
 @lru_cache(maxsize=1)
-def load_tokenizer(path: str) -> WordCodes:
-    """One tokenizer per Python worker, so that its word memory outlives a task."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one worker per core
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True  # special tokens' names in a text are ordinary text
-    return WordCodes(lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+def load_tokenizer(rank_file: str) -> tiktoken.Encoding:
+    """One tokenizer per Python worker. Names of special tokens are ordinary text."""
+    ranks = {piece: rank for rank, piece in enumerate(read_ranks(rank_file))}
+    return tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 class Mixture:
@@ -109,6 +107,13 @@ class Mixture:
             sequence += 1
 
 
+def small_batches(batches: Iterator[pd.DataFrame], rows: int = 500) -> Iterator[pd.DataFrame]:
+    """The same rows in smaller frames, to bound what is held per step."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.iloc[at:at + rows]
+
+
 def _queues(docs: DataFrame) -> dict[str, int]:
     """Queue numbers of the sources that have one of their own."""
     sizes = docs.groupBy("source").agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1).alias("size"))
@@ -117,7 +122,7 @@ def _queues(docs: DataFrame) -> dict[str, int]:
     return {r["source"]: i + 1 for i, r in enumerate(large.orderBy("source").collect())}
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = SEQUENCE_TOKENS) -> DataFrame:
+def pack_documents(docs: DataFrame, rank_file: str, length: int = SEQUENCE_TOKENS) -> DataFrame:
     """Cut all documents into pieces and place each piece in a sequence.
 
     Returns one row per piece: ``doc_id``, ``start`` (tokens of its document
@@ -134,12 +139,12 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = SEQUENCE_
     queue_of = _queues(docs)
 
     def tokenize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codes, partition = load_tokenizer(tokenizer_path), TaskContext.get().partitionId()
+        tokenizer, partition = load_tokenizer(rank_file), TaskContext.get().partitionId()
         begun = [0] * (len(queue_of) + 1)  # tokens of each queue so far in this partition
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = []
             for doc_id, text, source in zip(batch["doc_id"], batch["text"], batch["source"]):
-                ids = np.append(codes.encode(text), END_OF_DOCUMENT).astype("<u4")
+                ids = np.array([*tokenizer.encode_ordinary(text or ""), END_OF_DOCUMENT], "<u4")
                 queue = queue_of.get(source, 0)
                 small = ids.max() < 1 << 16
                 rows.append((doc_id, partition, queue, begun[queue], len(ids),
@@ -159,7 +164,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = SEQUENCE_
     mixture = Mixture([totals.get(q, 0) for q in range(len(queue_of) + 1)], length)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = []
             for doc_id, queue, start, n, packed in zip(*(batch[c] for c in ("doc_id", "queue", "start", "tokens", "ids"))):
                 ids = np.frombuffer(packed, f"<u{len(packed) // n}").astype("<i4")

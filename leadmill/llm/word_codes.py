@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable
+from array import array
+from collections.abc import Callable, Iterable
 
 import numpy as np
 
@@ -33,19 +34,21 @@ def split_words(text: str) -> list[str]:
 class WordCodes:
     """Encodes texts with ``encode_words``, which maps words to lists of ids."""
 
-    def __init__(self, encode_words: Callable[[list[str]], list[list[int]]], remembered: int = 1_000_000):
+    def __init__(self, encode_words: Callable[[list[str]], list[list[int]]], remembered: int = 400_000):
         self.encode_words = encode_words
         self.remembered = remembered
         self.known: dict[str, bytes] = {"": b""}
 
-    def encode(self, text: str | None) -> np.ndarray:
-        """Ids of the whole text; none for a null or empty text."""
-        words = split_words(text or "")
-        new = list(set(words).difference(self.known))
-        if new:
-            if len(self.known) > self.remembered:
-                self.known = {"": b""}
-                new = list(set(words) - {""})
-            for word, ids in zip(new, self.encode_words(new)):
-                self.known[word] = np.array(ids, "<i4").tobytes()
-        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<i4")
+    def encode(self, texts: Iterable[str | None]) -> list[np.ndarray]:
+        """Ids of each whole text; none for a null or empty text.
+
+        New words of all the texts are encoded together.
+        """
+        parts = [split_words(text or "") for text in texts]
+        new = list(set().union(*parts).difference(self.known))
+        if len(self.known) + len(new) > self.remembered:
+            self.known = {"": b""}
+            new = list(set().union(*parts) - {""})
+        for word, ids in zip(new, self.encode_words(new)):
+            self.known[word] = array("i", ids).tobytes()
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in parts]
