@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadmill.llm import exact_copies, toxicity
+from leadmill.llm import exact_copies, near_copies, packing, surrogates, toxicity
+from leadmill.llm.word_codes import tokenizer_file
 from leadmill.session import work_dir
 
 
@@ -22,9 +23,27 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     return exact_copies.drop_exact_copies(docs)
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """One document of every group of near copies."""
+    return near_copies.drop_near_copies(docs)
+
+
+def replace_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """All documents, with surrogates for personal data and secrets."""
+    return surrogates.replace_personal_data(docs, spark.conf.get("leadmill.surrogates.key", "rotate-this-key"))
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Token ids of all documents, placed in training sequences."""
+    return packing.pack_documents(docs, tokenizer_file(packing.TOKENIZER))
+
+
 STAGES = [
     ("toxicity", drop_toxic),
     ("exact copies", drop_exact_copies),
+    ("near copies", drop_near_copies),
+    ("personal data", replace_personal_data),
+    ("packing", pack_sequences),
 ]
 
 
