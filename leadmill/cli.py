@@ -50,7 +50,6 @@ def main(argv: list[str] | None = None) -> None:
     st.add_argument("--out", required=True)
     st.add_argument("--checkpoint", required=True)
     st.add_argument("--trigger", default="30 seconds")
-    st.add_argument("--dedupe-delay", help="bound de-duplication state by this watermark delay")
 
     args = parser.parse_args(argv)
     spark = build_session(f"leadmill-{args.command}")
@@ -80,7 +79,7 @@ def main(argv: list[str] | None = None) -> None:
         from leadmill.sources.tables import Tables
         from leadmill.streaming.qualify_stream import start_qualify_stream
         query = start_qualify_stream(spark, args.landing, Tables(spark, args.tables), args.out,
-                                     args.checkpoint, dedupe_delay=args.dedupe_delay,
+                                     args.checkpoint,
                                      available_now=False, processing_time=args.trigger)
         query.awaitTermination()
 

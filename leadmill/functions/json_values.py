@@ -133,8 +133,7 @@ def number_to_int(value: Column) -> Column:
 def text_to_int(text: Column) -> Column:
     """Integer written as text (``"80"``, ``" -3 "``); NULL otherwise."""
     trimmed = F.trim(text)
-    digits = trimmed.rlike(r"^[+-]?[0-9]+$")
-    as_long = F.when(digits & (F.length(trimmed) <= 12), trimmed.try_cast("bigint"))
+    as_long = F.when(trimmed.rlike(r"^[+-]?[0-9]+$"), trimmed.try_cast("bigint"))
     return F.when(as_long.between(-2147483648, 2147483647), as_long.cast("int"))
 
 

@@ -36,9 +36,9 @@ def write_contacts_csv(ranked: DataFrame, path: str, single_file: bool = True) -
     (part-00000, part-00001, ...) written in parallel. The count comes from an
     observed metric of the write itself, not a second pass.
     """
-    out = ranked.orderBy(*export_order()).select(*contact_columns(ranked))
-    if single_file:
-        out = out.coalesce(1)
+    ordered = (ranked.repartition(1).sortWithinPartitions(*export_order()) if single_file
+               else ranked.orderBy(*export_order()))
+    out = ordered.select(*contact_columns(ranked))
     observed = Observation("contacts_written")
     out = out.observe(observed, F.count(F.lit(1)).alias("contacts"))
     out.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
@@ -82,14 +82,12 @@ def export_date_text(run_date: dt.date | dt.datetime) -> str:
 def write_dated_export(contacts: DataFrame, root: str, run_date: dt.date | dt.datetime) -> str:
     """Write contacts under ``root/export_date=YYYYMMDD``.
 
-    Dynamic partition overwrite replaces only that date's folder, so a rerun
-    on the same day replaces its own export and other days stay.
+    Only that date's folder is overwritten, so a rerun on the same day replaces
+    its own export, also by an empty one, and other days stay.
     """
     day = export_date_text(run_date)
-    out = contacts.orderBy(*export_order()).select(*contact_columns(contacts)) \
-        .withColumn("export_date", F.lit(day))
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("export_date").options(**CSV_WRITE_OPTIONS).csv(root))
+    out = contacts.orderBy(*export_order()).select(*contact_columns(contacts))
+    out.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(f"{root}/export_date={day}")
     return day
 
 

@@ -1,13 +1,15 @@
 """Append-only stored tables with idempotent runs.
 
-Each table lives in its own folder, partitioned by ``run_id``. A run writes
-only its own partition with dynamic partition overwrite, so rerunning a run
-replaces its rows instead of adding them, and other runs are untouched.
+Each table lives in its own folder, partitioned by ``run_id``. A run overwrites
+only its own partition, so rerunning a run replaces its rows instead of adding
+them, also when the rerun has none, and other runs are untouched.
 Readers see a partition only once its write job has committed.
 """
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -56,10 +58,9 @@ class Store:
         return self.read(table, columns).filter(F.col(RUN_COLUMN) != run_id)
 
     def write_run(self, table: str, rows: DataFrame, run_id: str) -> None:
-        """Replace the rows of ``run_id`` in ``table`` with ``rows``."""
-        (rows.withColumn(RUN_COLUMN, F.lit(run_id)).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy(RUN_COLUMN)
-             .parquet(self.path(table)))
+        """Replace the rows of ``run_id`` in ``table`` with ``rows``, be they none."""
+        rows.drop(RUN_COLUMN).write.mode("overwrite").parquet(
+            f"{self.path(table)}/{RUN_COLUMN}={quote(run_id, safe=' ')}")
 
     # --- surrogate ids ---------------------------------------------------------
     # Each run's largest id per table is kept in a side table (one row per

@@ -1,8 +1,7 @@
 """Campaign delivery events applied continuously, days-late ones included.
 
 Events are de-duplicated on ``event_id`` in the state store across batches
-(exact by default; with ``dedupe_delay`` bounded by a watermark on ``ts``,
-which then must exceed the worst lateness), then folded per (campaign,
+(exact, whatever the lateness), then folded per (campaign,
 lead) into mergeable totals: send count, last send, first reply, any reply
 or bounce and the latest bounce's reason. Arrival order and lateness do not
 change the totals.
@@ -26,17 +25,11 @@ from leadmill.sources.schemas import CAMPAIGN_EVENTS
 
 def start_campaign_event_stream(spark: SparkSession, events_dir: str, campaign_leads: DataFrame,
                                 out_dir: str, checkpoint_dir: str, max_files_per_trigger: int = 1,
-                                dedupe_delay: str | None = None,
                                 available_now: bool = True) -> StreamingQuery:
     """Start the stream; ``out_dir/members`` holds every enrolment's folded state."""
     events = (spark.readStream.schema(CAMPAIGN_EVENTS)
               .option("maxFilesPerTrigger", max_files_per_trigger).parquet(events_dir))
-    if dedupe_delay:
-        events = (events.withColumn("_event_time", F.col("ts").cast("timestamp"))
-                  .withWatermark("_event_time", dedupe_delay)
-                  .dropDuplicatesWithinWatermark(["event_id"]).drop("_event_time"))
-    else:
-        events = events.dropDuplicates(["event_id"])
+    events = events.dropDuplicates(["event_id"])
 
     def run(changed: DataFrame, batch_id: int) -> None:
         (changed.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite")

@@ -2,16 +2,12 @@
 
 Submissions are read from a folder of Parquet files with a declared schema
 (file-stream source, checkpointed offsets). Each micro-batch is qualified
-exactly as the batch job and written as its own run (``batch-<id>``) with
-dynamic partition overwrite: a batch replayed after a failure overwrites its
+exactly as the batch job and written as its own run (``batch-<id>``): a batch replayed after a failure overwrites its
 own output, so a restart never duplicates leads.
 
 Redelivered submissions are removed across batches by a state-store
-de-duplication on ``submission_id``. By default it is exact whatever the
-lateness (the state keeps every id seen). With ``dedupe_delay`` the state is
-bounded by an event-time watermark on ``received_at``; then submissions more
-than that delay older than the newest one seen are dropped, so the delay
-must exceed the worst lateness of the source.
+de-duplication on ``submission_id``. It is exact whatever the lateness: the
+state keeps every id seen.
 """
 
 from __future__ import annotations
@@ -29,21 +25,17 @@ from leadmill.sources.store import Store
 from leadmill.sources.tables import Tables
 
 
-def read_submission_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1,
-                           dedupe_delay: str | None = None) -> DataFrame:
+def read_submission_stream(spark: SparkSession, source_dir: str,
+                           max_files_per_trigger: int = 1) -> DataFrame:
     """Submissions landing in ``source_dir``, each submission_id once."""
     stream = (spark.readStream.schema(SUBMISSIONS)
               .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir))
-    if dedupe_delay:
-        return (stream.withColumn("_event_time", F.col("received_at").cast("timestamp"))
-                .withWatermark("_event_time", dedupe_delay)
-                .dropDuplicatesWithinWatermark(["submission_id"]).drop("_event_time"))
     return stream.dropDuplicates(["submission_id"])
 
 
 def start_qualify_stream(spark: SparkSession, source_dir: str, responses: Tables, out_dir: str,
                          checkpoint_dir: str, settings: RunSettings | None = None,
-                         max_files_per_trigger: int = 1, dedupe_delay: str | None = None,
+                         max_files_per_trigger: int = 1,
                          available_now: bool = True, processing_time: str | None = None
                          ) -> StreamingQuery:
     """Start the qualification stream; outcomes, wide rows, dead letters and
@@ -61,7 +53,7 @@ def start_qualify_stream(spark: SparkSession, source_dir: str, responses: Tables
         qualify_batch(spark, batch, responses, store,
                       replace(settings, run_id=f"batch-{batch_id:08d}"), decoded=decoded)
 
-    writer = (read_submission_stream(spark, source_dir, max_files_per_trigger, dedupe_delay)
+    writer = (read_submission_stream(spark, source_dir, max_files_per_trigger)
               .writeStream.foreachBatch(run).option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime=processing_time or "10 seconds")
