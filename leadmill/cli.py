@@ -32,12 +32,14 @@ def main(argv: list[str] | None = None) -> None:
 
     e = sub.add_parser("export", help="write the ranked CRM contact file")
     e.add_argument("--tables", required=True)
+    e.add_argument("--runs", help="output folder of qualify, whose leads are exported too")
     e.add_argument("--file", required=True)
     e.add_argument("--part-files", action="store_true", help="ordered part files instead of one file")
     e.add_argument("--dated-root", help="also write the list under <root>/export_date=YYYYMMDD")
 
     s = sub.add_parser("stats", help="print the lead statistics")
     s.add_argument("--tables", required=True)
+    s.add_argument("--runs", help="output folder of qualify, whose leads are counted too")
     s.add_argument("--by-sector", action="store_true")
 
     i = sub.add_parser("integrity", help="nightly data-quality report")
@@ -64,14 +66,15 @@ def main(argv: list[str] | None = None) -> None:
         from leadmill.operators import contacts as C
         from leadmill.sources.contacts_csv import write_contacts_csv, write_dated_export
         from leadmill.sources.tables import Tables
-        t = Tables(spark, args.tables)
+        t = Tables(spark, args.tables, args.runs)
         ranked = C.ranked_contacts(t.leads, t.scores, t.validations)
         print(f"{write_contacts_csv(ranked, args.file, single_file=not args.part_files)} contacts written")
         if args.dated_root:
             write_dated_export(ranked, args.dated_root, dt.date.today())
     elif args.command == "stats":
         from leadmill.plans import reporting
-        (reporting.stats_by_sector if args.by_sector else reporting.lead_stats)(spark, args.tables).show()
+        (reporting.stats_by_sector if args.by_sector else reporting.lead_stats)(
+            spark, args.tables, args.runs).show()
     elif args.command == "integrity":
         from leadmill.plans.quality import integrity_report
         integrity_report(spark, args.tables, args.out).show(truncate=False)

@@ -140,3 +140,13 @@ def text_to_int(text: Column) -> Column:
 def key_count(obj: Column) -> Column:
     """Number of top-level keys of a variant object (NULL for other values)."""
     return F.size(F.try_variant_get(obj, "$", "map<string,variant>"))
+
+
+def settled(flag: Column) -> Column:
+    """``flag``, decided once per row.
+
+    A filter on a decoded flag would be moved below the decoding, which repeats
+    it for every mention of a decoded value. Filters never move below an
+    expression that depends on the row's place, such as the always true one here.
+    """
+    return flag & (F.monotonically_increasing_id() >= 0)

@@ -9,6 +9,8 @@ are every decimal digit (general category ``Nd``).
 
 from __future__ import annotations
 
+from string import Formatter
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -58,10 +60,9 @@ def normalize_phone(phone: Column) -> Column:
 
 def lower_email_domain(email: Column) -> Column:
     """Lower-case the part after the last '@'; the local part is unchanged."""
-    at = F.locate("@", email)
-    return F.when(at > 0, F.concat(F.substring_index(email, "@", 1), F.lit("@"),
-                                   F.lower(F.substring_index(email, "@", -1)))
-                  ).otherwise(email)
+    domain = F.substring_index(email, "@", -1)
+    local = F.left(email, F.length(email) - F.length(domain))
+    return F.when(F.contains(email, F.lit("@")), F.concat(local, F.lower(domain))).otherwise(email)
 
 
 def email_is_well_formed(email: Column) -> Column:
@@ -79,12 +80,22 @@ def truncate(text: Column, limit: int) -> Column:
     return F.substring(text, 1, limit)
 
 
-def render(template_parts: list[str | Column]) -> Column:
-    """Concatenate literal pieces and columns, printing NULL as ``None``.
+def placeholders(template: str) -> list[str]:
+    """Names of the ``{name}`` placeholders of a template, in order, each once."""
+    return list(dict.fromkeys(name for _, name, _, _ in Formatter().parse(template) if name is not None))
+
+
+def render(template: str, values: dict[str, Column] | None = None) -> Column:
+    """Fill each ``{name}`` of ``template`` from ``values``, or else from the
+    column of that name, printing NULL as ``None``; ``{{`` and ``}}`` are braces.
 
     Values are copied literally, so braces and percent signs inside them are
     never interpreted.
     """
-    pieces = [F.lit(p) if isinstance(p, str) else F.coalesce(p, F.lit("None"))
-              for p in template_parts]
+    pieces = [F.lit("")]
+    for literal, name, _, _ in Formatter().parse(template):
+        pieces.append(F.lit(literal))
+        if name is not None:
+            value = (values or {}).get(name, F.col(name))
+            pieces.append(F.coalesce(value.cast("string"), F.lit("None")))
     return F.concat(*pieces)

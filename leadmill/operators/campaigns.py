@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadmill.functions import text as T
 from leadmill.functions.timestamps import ntz
 from leadmill.operators.lookups import broadcast_if_small
 
@@ -154,3 +155,73 @@ def enrol_leads(leads: DataFrame, campaigns: DataFrame, existing: DataFrame) ->
     known = existing.filter(F.col("campaign_id").isNotNull() & F.col("lead_id").isNotNull()).select(*PAIR)
     return (pairs.join(known, PAIR, "left_anti")
             .select(*PAIR, F.lit(1).alias("touch_number"), F.lit("pending").alias("status")))
+
+
+def fold_into_enrolments(campaign_leads: DataFrame, events: DataFrame) -> DataFrame:
+    """Every ``campaign_leads`` row with its values folded from the events.
+
+    Rows lacking a key stay as they are and skip the join.
+    """
+    keyed = F.col("campaign_id").isNotNull() & F.col("lead_id").isNotNull()
+    totals = event_totals(dedupe_events(events)).withColumnRenamed("bounce_reason", "_reason")
+    folded = campaign_leads.filter(keyed).join(totals, PAIR, "left").withColumns({
+        **member_state(), "sent_at": F.col("last_sent_at"), "replied_at": F.col("first_replied_at"),
+        "bounce_reason": F.col("_reason")})
+    return folded.select(*campaign_leads.columns).unionByName(campaign_leads.filter(~keyed))
+
+
+def touch_history(campaign_leads: DataFrame, events: DataFrame) -> DataFrame:
+    """Every touch sent to an enrolled lead, numbered by its time, then its event id."""
+    sent = dedupe_events(events).filter(F.lower("kind") == "sent")
+    order = Window.partitionBy(*PAIR).orderBy("ts", "event_id")
+    return (sent.join(enrolled_pairs(campaign_leads), PAIR, "left_semi")
+            .select(*PAIR, F.row_number().over(order).alias("touch"), F.col("ts").alias("sent_at"), "event_id"))
+
+
+def replies_by_score(campaign_leads: DataFrame, events: DataFrame, scores: DataFrame) -> DataFrame:
+    """Contacted and replying members per model and tier of the score known at first contact."""
+    kind = F.lower("kind")
+    contacts = (dedupe_events(events).groupBy(*PAIR)
+                .agg(F.min(F.when(kind == "sent", F.col("ts"))).alias("first_sent_at"),
+                     F.coalesce(F.bool_or(kind == "replied"), F.lit(False)).alias("replied"))
+                .filter(F.col("first_sent_at").isNotNull())
+                .join(enrolled_pairs(campaign_leads), PAIR, "left_semi"))
+    known = scores.select(F.col("lead_id").alias("_lead"), "id", "scored_at", "model_used", "tier")
+    at_contact = (contacts.join(known, (F.col("lead_id") == F.col("_lead"))
+                                & (F.col("scored_at") <= F.col("first_sent_at")), "left")
+                  .groupBy(*PAIR, "replied")
+                  .agg(F.max_by(F.struct("model_used", "tier"), F.struct("scored_at", "id")).alias("_score")))
+    return (at_contact.groupBy("_score.model_used", "_score.tier")
+            .agg(F.count(F.lit(1)).alias("contacted"), F.count_if("replied").alias("replied"))
+            .withColumn("reply_rate", F.col("replied") / F.col("contacted")))
+
+
+# Values that a touch message may use, by the table that supplies them.
+LEAD_VALUES = ("full_name", "first_name", "last_name", "email", "company", "role", "sector")
+SCORE_VALUES = ("personalization_hook",)
+
+
+def touch_messages(due: DataFrame, leads: DataFrame, scores: DataFrame, template: str) -> DataFrame:
+    """The filled ``template`` of every due touch, or what its lead lacks for it.
+
+    A lead's first row and its latest score supply the values. Without an
+    address, or with an empty value for a placeholder, ``message`` is NULL and
+    ``missing`` names what is lacking.
+    """
+    names = T.placeholders(template)
+    unknown = set(names) - {*LEAD_VALUES, *SCORE_VALUES, "next_touch"}
+    if unknown:
+        raise ValueError(f"unknown placeholders: {sorted(unknown)}")
+    wanted = due.select("lead_id").distinct()
+    lead = (leads.join(wanted, "lead_id", "left_semi").groupBy("lead_id")
+            .agg(F.min_by(F.struct(*LEAD_VALUES), "id").alias("_l")).select("lead_id", "_l.*"))
+    score = (scores.join(wanted, "lead_id", "left_semi").groupBy("lead_id")
+             .agg(F.max_by(F.struct(*SCORE_VALUES), F.struct("scored_at", "id")).alias("_s"))
+             .select("lead_id", "_s.*"))
+    rows = (due.join(lead, "lead_id", "left").join(score, "lead_id", "left")
+            .withColumn("EMAIL_", T.clean_email(F.col("email"))))
+    lacks = [F.when(~F.coalesce(F.contains("EMAIL_", F.lit("@")), F.lit(False)), F.lit("email"))]
+    lacks += [F.when(F.coalesce(T.strip(F.col(n).cast("string")), F.lit("")) == "", F.lit(n)) for n in names]
+    rows = rows.withColumn("missing", F.array_distinct(F.array_compact(F.array(*lacks))))
+    return rows.select(*PAIR, "next_touch", F.col("EMAIL_").alias("EMAIL"),
+                       F.when(F.size("missing") == 0, T.render(template)).alias("message"), "missing")

@@ -75,8 +75,8 @@ def project_contacts(rows: DataFrame) -> DataFrame:
 
 def any_phone(rows: DataFrame) -> DataFrame:
     """One row: whether any row has a non-empty normalised phone (false if none)."""
-    usable = T.normalize_phone(F.col("phone")) != F.lit("")
-    return rows.agg(F.coalesce(F.bool_or(usable), F.lit(False)).alias("any_phone"))
+    usable = rows.filter(T.normalize_phone(F.col("phone")) != F.lit(""))
+    return usable.agg((F.count(F.lit(1)) > 0).alias("any_phone"))
 
 
 def add_phone_columns(rows: DataFrame, phones: str = "auto") -> DataFrame:
@@ -135,8 +135,8 @@ def ranked_contacts(leads: DataFrame, scores: DataFrame, validations: DataFrame,
     """The de-duplicated contact rows, still carrying score, lead_id and ids
     for ranking and auditing."""
     rows = project_contacts(exportable_leads(leads, scores, validations, tiers))
-    rows = add_phone_columns(rows, phones)
-    return dedupe_contacts(filter_has_at(rows))
+    rows = filter_has_at(add_phone_columns(rows, phones))
+    return dedupe_contacts(rows.select(*contact_columns(rows), "score", "lead_id", *IDS))
 
 
 def export_order() -> list[Column]:

@@ -117,19 +117,25 @@ def duplicate_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def orphan_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Child rows whose non-null foreign key matches no parent key exactly."""
-    parts = []
+    """Child rows whose non-null foreign key matches no parent key exactly.
+
+    All children of one parent key are checked by one join, so a parent is read
+    once. Campaign keys are broadcast when they are few: one campaign may hold
+    a large share of the enrolments.
+    """
+    children: dict[tuple[str, str], DataFrame] = {}
     for child, column, parent, parent_column in REFERENCES:
-        keys = tables[parent].select(F.col(parent_column).alias("_key")).filter(F.col("_key").isNotNull())
         rows = tables[child].filter(F.col(column).isNotNull()).select(
-            F.col("id").alias("row_id"), F.col(column).alias("_key"))
-        parts.append(rows.join(keys, "_key", "left_anti").select(
-            F.lit(child).alias("table_name"), F.lit(column).alias("column_name"), "row_id",
-            F.col("_key").alias("missing_key")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+            F.lit(child).alias("table_name"), F.lit(column).alias("column_name"),
+            F.col("id").alias("row_id"), F.col(column).alias("missing_key"))
+        known = children.get((parent, parent_column))
+        children[parent, parent_column] = rows if known is None else known.unionByName(rows)
+    parts = []
+    for (parent, column), rows in children.items():
+        keys = tables[parent].select(F.col(column).alias("missing_key")).filter("missing_key IS NOT NULL")
+        parts.append(rows.join(broadcast_if_small(keys) if parent == "campaigns" else keys,
+                               "missing_key", "left_anti"))
+    return parts[0].unionByName(parts[1]).select("table_name", "column_name", "row_id", "missing_key")
 
 
 def violations(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -185,8 +191,11 @@ def erase_rows(table: DataFrame, erase_ids: DataFrame, path: str, key: str = "le
     with a NULL key stay. Returns (rows removed, rows left), counted while writing."""
     marks = broadcast_if_small(erase_ids.select(F.col(key).alias("_erase_key")).distinct()
                                .withColumn("_erase", F.lit(True)))
-    flagged = (table.join(marks, table[key] == marks["_erase_key"], "left")
-               .withColumn("_erase", F.coalesce("_erase", F.lit(False))).drop("_erase_key"))
+    keyed = table.filter(F.col(key).isNotNull())
+    # Rows without a key skip the join: they would all meet in one task.
+    flagged = (keyed.join(marks, keyed[key] == marks["_erase_key"], "left").drop("_erase_key")
+               .withColumn("_erase", F.coalesce("_erase", F.lit(False)))
+               .unionByName(table.filter(F.col(key).isNull()).withColumn("_erase", F.lit(False))))
     counts = Observation(f"erase_{abs(hash(path))}")
     flagged = flagged.observe(counts, F.count_if("_erase").alias("removed"),
                               F.count_if(~F.col("_erase")).alias("left"))

@@ -91,16 +91,18 @@ def broadcast_if_small(lookup: DataFrame, max_bytes: int | None = None,
 def skew_safe_join(big: DataFrame, lookup: DataFrame, key: str, salt_by: str,
                    how: str = "left", max_bytes: int | None = None,
                    hot_fraction: float = 0.01, salt_buckets: int = 32,
-                   keep: list | None = None, small: bool | None = None) -> DataFrame:
+                   keep: list | None = None, small: bool | None = None,
+                   keys: DataFrame | None = None) -> DataFrame:
     """Join ``big`` to a lookup keyed by ``key`` without a hot key landing in one task.
 
     A lookup under the measured size bound is broadcast. Otherwise keys that
     hold more than ``hot_fraction`` of ``big``'s rows are salted: their big
     rows spread over ``salt_buckets`` buckets (by a hash of ``salt_by``) and
     their lookup rows are copied into every bucket, so each bucket is its own
-    join partition. At most ``1 / hot_fraction`` keys can be hot, which bounds
-    the broadcast set of hot keys. Other keys join with a plain shuffle.
-    ``small`` passes a size decision already made by :func:`measure_lookups`.
+    join partition. At most ``1 / hot_fraction`` keys can be hot. Other keys join
+    with a plain shuffle. ``small`` passes a size decision already made by
+    :func:`measure_lookups`; ``keys`` are rows cheaper than ``big`` to count
+    keys in, such as a stored column.
     """
     if small is None:
         measured, small = measure_lookup(lookup, max_bytes, keep=keep)
@@ -108,16 +110,19 @@ def skew_safe_join(big: DataFrame, lookup: DataFrame, key: str, salt_by: str,
         measured = lookup
     if small:
         return big.join(F.broadcast(measured), key, how)
-    total = big.count()
-    threshold = max(1, int(total * hot_fraction))
-    hot = (big.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > threshold)
-           .select(key, F.lit(True).alias("_hot")))
-    hot = F.broadcast(hot)
-    salted_big = (big.join(hot, key, "left")
-                  .withColumn("_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(salt_by), F.lit(salt_buckets)))
-                              .otherwise(F.lit(0)).cast("int"))
-                  .drop("_hot"))
-    buckets = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))
-    salted_lookup = (measured.join(hot, key, "left")
-                     .withColumn("_salt", F.explode(buckets)).drop("_hot"))
+    hot = hot_keys(big if keys is None else keys, key, hot_fraction)
+    if not hot:
+        return big.join(measured, key, how)
+    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
+    salted_big = big.withColumn("_salt", F.when(is_hot, F.pmod(F.xxhash64(salt_by), F.lit(salt_buckets)))
+                                .otherwise(F.lit(0)).cast("int"))
+    buckets = F.when(is_hot, F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))
+    salted_lookup = measured.withColumn("_salt", F.explode(buckets))
     return salted_big.join(salted_lookup, [key, "_salt"], how).drop("_salt")
+
+
+def hot_keys(rows: DataFrame, key: str, fraction: float) -> list:
+    """Keys that hold more than ``fraction`` of ``rows``: fewer than ``1 / fraction`` of them."""
+    threshold = max(1, int(rows.count() * fraction))
+    counts = rows.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return [r[key] for r in counts.filter(F.col("_n") > threshold).collect()]

@@ -26,9 +26,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadmill.functions import text as T
+from leadmill.functions.json_values import settled
 from leadmill.functions.keys import lead_key
 from leadmill.operators import intake
-from leadmill.operators.lookups import measure_lookups, skew_safe_join
+from leadmill.operators.lookups import broadcast_if_small, measure_lookups, skew_safe_join
 from leadmill.operators.responses import (
     DEFAULT_CATCH_ALL_STATUSES, DEFAULT_THRESHOLD, decode_enrichment, decode_scores,
     decode_verification, fallback_score_columns,
@@ -55,13 +56,7 @@ SCORING_INSTRUCTIONS = (
     "(one concrete detail to open an outreach message with). "
     "Tier bands: A for a score of 80 or more, B for 50 to 79, C below 50.")
 
-LEAD_LINE = ["Name: ", "full_name", " | Role: ", "role", " | Company: ", "company",
-             " | Sector: ", "sector"]
-
-
-def lead_line() -> Column:
-    """'Name: {full_name} | Role: {role} | Company: {company} | Sector: {sector}'."""
-    return T.render([p if i % 2 == 0 else F.col(p) for i, p in enumerate(LEAD_LINE)])
+LEAD_LINE = "Name: {full_name} | Role: {role} | Company: {company} | Sector: {sector}"
 
 
 def _size_ok(columns: dict[str, int]) -> Column:
@@ -71,31 +66,17 @@ def _size_ok(columns: dict[str, int]) -> Column:
     return ok
 
 
-class DecodedResponses:
-    """The three recorded-response tables decoded once and persisted, for
-    runs that qualify many batches (a stream) against the same answers."""
-
-    def __init__(self, verifier_responses: DataFrame, enrichment_responses: DataFrame,
-                 scoring_responses: DataFrame, threshold: int = DEFAULT_THRESHOLD,
-                 catch_all_statuses: Sequence[str] = DEFAULT_CATCH_ALL_STATUSES,
-                 reject_catch_all: bool = False):
-        level = StorageLevel.MEMORY_AND_DISK
-        self.verifications = decode_verification(
-            verifier_responses, threshold, catch_all_statuses, reject_catch_all).persist(level)
-        self.research = decode_enrichment(enrichment_responses).persist(level)
-        self.scores = decode_scores(scoring_responses).persist(level)
-
-    def release(self) -> None:
-        for df in (self.verifications, self.research, self.scores):
-            df.unpersist()
-
-
 class Qualification:
     """Lazily built stages of one qualification run over a batch of submissions.
 
     ``submissions`` may hold redelivered copies; the response tables are the
     recorded answers. Every stage is a DataFrame; nothing runs until a caller
     acts on one.
+
+    ``persist`` keeps the stages that several results share until ``release``;
+    leave it off when only one stage is wanted. ``own_answers`` decodes only the
+    answers to this batch's own requests, for batches far smaller than the
+    answer tables.
     """
 
     def __init__(self, submissions: DataFrame, verifier_responses: DataFrame,
@@ -103,7 +84,7 @@ class Qualification:
                  threshold: int = DEFAULT_THRESHOLD,
                  catch_all_statuses: Sequence[str] = DEFAULT_CATCH_ALL_STATUSES,
                  reject_catch_all: bool = False, model_label: str = DEFAULT_MODEL_LABEL,
-                 decoded: DecodedResponses | None = None):
+                 persist: bool = False, own_answers: bool = False):
         self.raw_submissions = submissions
         self.verifier_responses = verifier_responses
         self.enrichment_responses = enrichment_responses
@@ -113,7 +94,8 @@ class Qualification:
         self.reject_catch_all = reject_catch_all
         self.model_label = model_label
         self._persisted: list[DataFrame] = []
-        self._decoded = decoded
+        self.persist = persist
+        self.own_answers = own_answers
 
     # --- intake ----------------------------------------------------------
     @cached_property
@@ -124,13 +106,13 @@ class Qualification:
     def checked(self) -> DataFrame:
         """Every distinct submission with ``valid`` and ``errors``.
 
-        Persisted: both the valid and the invalid branch read it, and the
-        storage boundary keeps the optimizer from copying the whole JSON
-        decoding into each filter above it.
+        Kept: both the valid and the invalid branch read it.
         """
-        return self._keep(intake.check_payloads(self.submissions))
+        return self._keep(intake.check_payloads(self.submissions).withColumn("valid", settled(F.col("valid"))))
 
     def _keep(self, df: DataFrame) -> DataFrame:
+        if not self.persist:
+            return df
         df = df.persist(StorageLevel.MEMORY_AND_DISK)
         self._persisted.append(df)
         return df
@@ -150,28 +132,43 @@ class Qualification:
     def invalid(self) -> DataFrame:
         return self.checked.filter(~F.col("valid"))
 
+    def _answers(self, responses: DataFrame, key: str) -> DataFrame:
+        if not self.own_answers:
+            return responses
+        asked = self.checked.filter("valid").select(key).distinct()
+        return responses.join(broadcast_if_small(asked, keep=self._persisted), key, "left_semi")
+
+    def _attach(self, rows: DataFrame, name: str, key: str) -> DataFrame:
+        """Left-join a lookup; without ``persist`` adaptive execution picks the join."""
+        if not self.persist:
+            return rows.join(self._lookups[name], key, "left")
+        lookup, small = self._measured[name]
+        return skew_safe_join(rows, lookup, key, "submission_id", small=small,
+                              keys=self.checked.filter("valid").select(key))
+
     # --- verification ----------------------------------------------------
     @cached_property
     def verifications(self) -> DataFrame:
-        if self._decoded is not None:
-            return self._decoded.verifications
-        return decode_verification(self.verifier_responses, self.threshold,
+        return decode_verification(self._answers(self.verifier_responses, "email"), self.threshold,
                                    self.catch_all_statuses, self.reject_catch_all)
 
     @cached_property
-    def _lookups(self) -> dict[str, tuple[DataFrame, bool]]:
+    def _measured(self) -> dict[str, tuple[DataFrame, bool]]:
         """Both lookups persisted and measured together (one job); each with
         whether it is small enough to broadcast."""
+        return measure_lookups(self._lookups, keep=self._persisted)
+
+    @cached_property
+    def _lookups(self) -> dict[str, DataFrame]:
         verification = self.verifications.select(
-            "email", F.col("deliverable").alias("_v_deliverable"),
+            "email", settled(F.col("deliverable")).alias("_v_deliverable"),
             F.col("hunter_score").alias("_v_score"), F.col("status").alias("_v_status"),
             F.col("is_catch_all").alias("_v_catch_all"),
             F.col("score_readable").alias("_v_readable"))
         research = self.research.select(
             "company", F.col("company_desc").alias("_r_desc"),
             F.col("raw_response").alias("_r_raw"), F.lit(True).alias("_r_found"))
-        return measure_lookups({"verification": verification, "research": research},
-                               keep=self._persisted)
+        return {"verification": verification, "research": research}
 
     @cached_property
     def verified(self) -> DataFrame:
@@ -179,8 +176,7 @@ class Qualification:
 
         A missing answer counts as a failed call: (false, 0, 'unknown').
         """
-        lookup, small = self._lookups["verification"]
-        joined = skew_safe_join(self.valid, lookup, "email", "submission_id", small=small)
+        joined = self._attach(self.valid, "verification", "email")
         answered = F.col("_v_deliverable").isNotNull()
         return joined.withColumns({
             "deliverable": F.coalesce("_v_deliverable", F.lit(False)),
@@ -193,11 +189,14 @@ class Qualification:
 
     @cached_property
     def routed(self) -> DataFrame:
-        """``route`` is 'accepted' for deliverable addresses, else 'rejected'."""
-        return self.verified.withColumns({
+        """``route`` is 'accepted' for deliverable addresses, else 'rejected'.
+
+        Kept: both routes read it.
+        """
+        return self._keep(self.verified.withColumns({
             "route": F.when(F.col("deliverable"), "accepted").otherwise("rejected"),
             "reason": F.when(~F.col("deliverable"), F.lit("email_invalid")),
-        })
+        }))
 
     @cached_property
     def accepted(self) -> DataFrame:
@@ -210,15 +209,12 @@ class Qualification:
     # --- research --------------------------------------------------------
     @cached_property
     def research(self) -> DataFrame:
-        if self._decoded is not None:
-            return self._decoded.research
-        return decode_enrichment(self.enrichment_responses)
+        return decode_enrichment(self._answers(self.enrichment_responses, "company"))
 
     def enrichment_requests(self) -> DataFrame:
         """One research request per distinct company text among accepted leads."""
-        parts = ENRICHMENT_TEMPLATE.split("{company}")
         return (self.accepted.select("company").distinct()
-                .withColumn("request", F.concat(F.lit(parts[0]), F.col("company"), F.lit(parts[1]))))
+                .withColumn("request", T.render(ENRICHMENT_TEMPLATE)))
 
     @cached_property
     def researched(self) -> DataFrame:
@@ -227,8 +223,7 @@ class Qualification:
         '' when the company was never researched; NULL when the recorded
         answer's content was null.
         """
-        lookup, small = self._lookups["research"]
-        joined = skew_safe_join(self.accepted, lookup, "company", "submission_id", small=small)
+        joined = self._attach(self.accepted, "research", "company")
         found = F.coalesce("_r_found", F.lit(False))
         return joined.withColumns({
             "company_desc": F.when(found, F.col("_r_desc")).otherwise(F.lit("")),
@@ -237,17 +232,17 @@ class Qualification:
         }).drop("_r_desc", "_r_raw", "_r_found")
 
     def scoring_requests(self) -> DataFrame:
-        """One scoring request per accepted lead: lead line, context, answer format."""
-        before, after = SCORING_INSTRUCTIONS.split("{context}")
-        request = F.concat(lead_line(), F.lit(before), F.col("context"), F.lit(after))
+        """One scoring request per accepted lead: lead line, context, answer format.
+
+        Without a context (the research text is NULL) the request is NULL.
+        """
+        request = F.when(F.col("context").isNotNull(), T.render(LEAD_LINE + SCORING_INSTRUCTIONS))
         return self.researched.select("submission_id", "context", request.alias("request"))
 
     # --- scoring ---------------------------------------------------------
     @cached_property
     def scores(self) -> DataFrame:
-        if self._decoded is not None:
-            return self._decoded.scores
-        return decode_scores(self.scoring_responses)
+        return decode_scores(self._answers(self.scoring_responses, "submission_id"))
 
     @cached_property
     def scored(self) -> DataFrame:
@@ -273,7 +268,7 @@ class Qualification:
     def stored_flags(self) -> DataFrame:
         """Processed rows with ``stored``: integrity rules pass and no bad value.
 
-        Persisted: the outcome table and the wide table both read it.
+        Kept: the outcome table and the wide table both read it.
         """
         not_null = F.col("full_name").isNotNull()
         domains = (F.coalesce(F.col("score").between(0, 100), F.lit(True))
@@ -281,6 +276,7 @@ class Qualification:
         lead_sizes = {k: v for k, v in TEXT_SIZES["leads"].items()
                       if k in ("full_name", "email", "company", "role", "sector", "source")}
         sizes = _size_ok(lead_sizes) & _size_ok({"tier": TEXT_SIZES["scores"]["tier"]}) \
+            & _size_ok({"email_status": TEXT_SIZES["validations"]["email_status"]}) \
             & F.lit(len(self.model_label) <= TEXT_SIZES["scores"]["model_used"])
         stored = not_null & domains & sizes & ~F.col("bad_value")
         return self._keep(self.scored.withColumns({
@@ -298,28 +294,29 @@ class Qualification:
 
     @cached_property
     def outcomes(self) -> DataFrame:
-        """One outcome per distinct submission.
+        return self.outcome_rows()
+
+    def outcome_rows(self, *carried: str) -> DataFrame:
+        """One outcome per distinct submission, with the ``carried`` columns.
 
         'invalid' (reason 'invalid_payload'), 'rejected' (reason
         'email_invalid') or 'processed' with key, score, tier and whether the
         lead was stored.
         """
-        cols = ["submission_id", "status", "reason", "lead_id", "score", "tier",
-                "scoring_failed", "stored"]
         nulls = {"lead_id": F.lit(None).cast("string"), "score": F.lit(None).cast("int"),
                  "tier": F.lit(None).cast("string"), "scoring_failed": F.lit(None).cast("boolean"),
                  "stored": F.lit(False)}
         invalid = self.invalid.select("submission_id", F.lit("invalid").alias("status"),
                                       F.lit("invalid_payload").alias("reason"),
-                                      *[v.alias(k) for k, v in nulls.items()])
+                                      *[v.alias(k) for k, v in nulls.items()], *carried)
         rejected = self.rejected.select("submission_id", F.lit("rejected").alias("status"),
                                         F.lit("email_invalid").alias("reason"),
-                                        *[v.alias(k) for k, v in nulls.items()])
+                                        *[v.alias(k) for k, v in nulls.items()], *carried)
         processed = self.stored_flags.select(
             "submission_id", F.lit("processed").alias("status"),
             F.lit(None).cast("string").alias("reason"), "lead_id", "score", "tier",
-            "scoring_failed", "stored")
-        return invalid.unionByName(rejected).unionByName(processed).select(*cols)
+            "scoring_failed", "stored", *carried)
+        return invalid.unionByName(rejected).unionByName(processed)
 
     def lead_outcomes(self) -> DataFrame:
         """The outcome record per valid submission: rejected, or processed with key, score, tier."""

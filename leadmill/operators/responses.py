@@ -98,7 +98,7 @@ def decode_verification(verifier_responses: DataFrame, threshold: int = DEFAULT_
     catch_all = F.coalesce(F.col("status").isin(list(catch_all_statuses)), F.lit(False))
     deliverable = F.col("deliverable") & ~(F.lit(reject_catch_all) & catch_all)
     return decoded.select("email", deliverable.alias("deliverable"), "hunter_score", "status",
-                          catch_all.alias("is_catch_all"), "score_readable", "body")
+                          catch_all.alias("is_catch_all"), "score_readable", "body", "fetched_at")
 
 
 # --- company research ------------------------------------------------------

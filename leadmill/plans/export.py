@@ -7,16 +7,22 @@ file and returns its rows; the other functions expose the export's steps.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadmill.functions import text as T
 from leadmill.operators import contacts as C
+from leadmill.operators import people
+from leadmill.operators.responses import decode_verification
+from leadmill.plans.qualify_job import run_batch
+from leadmill.plans.reporting import lead_stats
 from leadmill.session import work_dir
 from leadmill.sources.contacts_csv import (
-    read_contacts_csv, read_dated_export, write_contacts_csv, write_dated_export,
+    export_date_text, read_contacts_csv, read_dated_export, write_contacts_csv, write_dated_export,
 )
+from leadmill.sources.store import Store
 from leadmill.sources.tables import Tables
 
 # Unicode white space and the information separators U+001C..U+001F, as a
@@ -112,8 +118,9 @@ FROM r WHERE rn = 1
 """
 
 
-def _tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    t = Tables(spark, tables_dir)
+def _tables(spark: SparkSession, tables_dir: str,
+            runs_dir: str | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    t = Tables(spark, tables_dir, runs_dir)
     return t.leads, t.scores, t.validations
 
 
@@ -153,19 +160,18 @@ def filter_has_at(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dedupe_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One contact per EMAIL: the best-scored row's ids and score."""
-    rows = C.filter_has_at(C.project_contacts(C.exportable_leads(*_tables(spark, tables_dir))))
-    return C.dedupe_contacts(rows).select("EMAIL", "score", *C.IDS)
+    return C.ranked_contacts(*_tables(spark, tables_dir), phones="never").select("EMAIL", "score", *C.IDS)
 
 
 def rank_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Positions of the contact list: best score first, NULL scores first."""
-    ranked = C.ranked_contacts(*_tables(spark, tables_dir))
+    ranked = C.ranked_contacts(*_tables(spark, tables_dir), phones="never").select("EMAIL", "score", "lead_id")
     return C.rank_export(ranked).select("position", "EMAIL", "score", "lead_id")
 
 
 def export_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of contacts the export writes."""
-    ranked = C.ranked_contacts(*_tables(spark, tables_dir))
+    ranked = C.ranked_contacts(*_tables(spark, tables_dir), phones="never")
     return ranked.agg(F.count(F.lit(1)).alias("contacts"))
 
 
@@ -221,3 +227,64 @@ def dated_export(spark: SparkSession, tables_dir: str, run_date: dt.date | None
     root = root or work_dir(spark, "dated_exports")
     day = write_dated_export(ranked, root, run_date)
     return read_dated_export(spark, root, day, C.contact_columns(ranked))
+
+
+def export_by_tier(spark: SparkSession, tables_dir: str, tier_lists=(("A",), ("A", "B")),
+                   run_date: dt.date = dt.date(2025, 7, 10), root: str | None = None) -> DataFrame:
+    """Write one contact file per tier list under the run date; return their lines.
+
+    Each list decides its phone columns and contacts by itself; the columns that
+    its file lacks are NULL.
+    """
+    root = root or work_dir(spark, "tier_exports")
+    day = export_date_text(run_date)
+    lists = []
+    for tiers in tier_lists:
+        name = "+".join(tiers)
+        ranked = C.ranked_contacts(*_tables(spark, tables_dir), tiers=tiers)
+        path = f"{root}/export_date={day}/tier_list={name}"
+        write_contacts_csv(ranked, path)
+        columns = C.contact_columns(ranked)
+        phones = [F.col(c) if c in columns else F.lit(None).cast("string").alias(c) for c in C.PHONE_COLUMNS]
+        lists.append(read_contacts_csv(spark, path, columns).select(
+            F.lit(day).alias("export_date"), F.lit(name).alias("tier_list"),
+            F.col("line_no").alias("position"), "EMAIL", "PRENOM", "NOM", *phones))
+    return reduce(DataFrame.unionByName, lists)
+
+
+def intake_to_contacts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Qualify all submissions, then write contact file and statistics over the
+    stored leads and the new ones together; return the contacts with their score."""
+    out_dir = out_dir or work_dir(spark, "intake-to-contacts")
+    run_batch(spark, tables_dir, out_dir)
+    ranked = C.ranked_contacts(*_tables(spark, tables_dir, out_dir))
+    ranked.write.mode("overwrite").parquet(f"{out_dir}/contacts")
+    contacts = spark.read.parquet(f"{out_dir}/contacts")
+    write_contacts_csv(contacts, f"{out_dir}/contacts_csv")
+    lead_stats(spark, tables_dir, out_dir).write.mode("overwrite").parquet(f"{out_dir}/lead_stats")
+    return contacts.select(*C.contact_columns(contacts), "score")
+
+
+def backfill_validations(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                         run_id: str = "backfill-0") -> DataFrame:
+    """Store the recorded answer for leads that have no email verification yet;
+    return the new validations. A second run adds nothing."""
+    t = Tables(spark, tables_dir)
+    store = Store(spark, out_dir or work_dir(spark, "backfill"))
+    verified = t.validations.select("lead_id").unionByName(
+        store.others("validations", run_id).select("lead_id"))
+    addresses = (t.leads.filter(F.col("lead_id").isNotNull()).groupBy("lead_id")
+                 .agg(T.lower_email_domain(F.min_by("email", "id")).alias("email"))
+                 .join(verified, "lead_id", "left_anti").filter(F.col("email").isNotNull()))
+    new = addresses.join(decode_verification(t.verifier_responses), "email").select(
+        F.lit(0).alias("id"), "lead_id", F.col("status").alias("email_status"), "hunter_score",
+        F.lit(None).cast("decimal(6,2)").alias("mbv_score"), "is_catch_all",
+        F.lit(False).alias("mx_found"), "deliverable", F.col("fetched_at").alias("validated_at"))
+    taken = max(int(t.column_max("validations", "id") or 0), store.max_ids_before(run_id).get("validations", 0))
+    store.record_max_ids(run_id, {"validations": store.write_run_with_ids("validations", new, run_id, taken)})
+    return store.read_run("validations", run_id).drop("run_id")
+
+
+def resolve_people(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The person behind each stored lead."""
+    return people.resolve_people(Tables(spark, tables_dir).leads)

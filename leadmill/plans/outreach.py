@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leadmill.operators import campaigns as K
 from leadmill.operators.contacts import exportable_leads
@@ -17,6 +18,8 @@ from leadmill.sources.tables import Tables
 # are judged on 1 May 2025 unless a caller passes its own times.
 DEFAULT_SCHEDULE_START = dt.datetime(2025, 3, 1)
 DEFAULT_AS_OF = dt.datetime(2025, 5, 1)
+DEFAULT_MESSAGE = ("Hello {full_name}, {personalization_hook} Can {company} spare an hour? "
+                   "{{touch {next_touch}}}")
 
 DEDUPE_CAMPAIGN_EVENTS_SQL = """
 SELECT event_id, any_value(ts) AS ts, any_value(campaign_id) AS campaign_id,
@@ -120,9 +123,36 @@ def dedupe_campaign_events(spark: SparkSession, tables_dir: str) -> DataFrame:
         "event_id", "ts", "campaign_id", "lead_id", "kind", "bounce_reason")
 
 
-def apply_campaign_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every enrolment with its touch number, status and times folded from events."""
-    return _members(Tables(spark, tables_dir))
+def apply_campaign_events(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                          runs_dir: str | None = None) -> DataFrame:
+    """Rewrite the enrolments under ``out_dir`` with the values folded from their
+    events; return touch number, status and times of every enrolled pair."""
+    t = Tables(spark, tables_dir, runs_dir)
+    path = f"{out_dir or work_dir(spark, 'folded-enrolments')}/campaign_leads.parquet"
+    K.fold_into_enrolments(t.campaign_leads, t.campaign_events).write.mode("overwrite").parquet(path)
+    rows = spark.read.schema(CAMPAIGN_LEADS).parquet(path)
+    return rows.filter("campaign_id IS NOT NULL AND lead_id IS NOT NULL").select(
+        *K.PAIR, "touch_number", "status", F.col("sent_at").alias("last_sent_at"),
+        F.col("replied_at").alias("first_replied_at"), "bounce_reason").distinct()
+
+
+def campaign_touch_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every touch sent to each enrolled lead, with its number and time."""
+    t = Tables(spark, tables_dir)
+    return K.touch_history(t.campaign_leads, t.campaign_events)
+
+
+def replies_by_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many contacted leads replied, per scoring model and tier."""
+    t = Tables(spark, tables_dir)
+    return K.replies_by_score(t.campaign_leads, t.campaign_events, t.scores)
+
+
+def campaign_messages(spark: SparkSession, tables_dir: str, template: str = DEFAULT_MESSAGE,
+                      as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The personal message of every touch due at ``as_of``, or what its lead lacks."""
+    t = Tables(spark, tables_dir)
+    return K.touch_messages(due_touches(spark, tables_dir, as_of), t.leads, t.scores, template)
 
 
 def touch_schedule(spark: SparkSession, tables_dir: str,
@@ -132,9 +162,11 @@ def touch_schedule(spark: SparkSession, tables_dir: str,
     return K.touch_schedule(t.campaigns, t.campaign_leads, start)
 
 
-def due_touches(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Enrolments of active campaigns due for their next touch at ``as_of``."""
-    t = Tables(spark, tables_dir)
+def due_touches(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                runs_dir: str | None = None) -> DataFrame:
+    """Enrolments of active campaigns due for their next touch at ``as_of``;
+    ``runs_dir`` adds those that ``enrol_leads`` has stored there."""
+    t = Tables(spark, tables_dir, runs_dir)
     return K.due_touches(t.campaigns, _members(t), as_of)
 
 
@@ -157,6 +189,10 @@ def enrol_leads(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     leads = exportable_leads(t.leads, t.scores, t.validations).select("lead_id", "sector").distinct()
     existing = t.campaign_leads.select(*K.PAIR).unionByName(
         store.others("campaign_leads", run_id, CAMPAIGN_LEADS).select(*K.PAIR))
-    store.write_run("campaign_leads", K.enrol_leads(leads, t.campaigns, existing), run_id)
+    new = K.enrol_leads(leads, t.campaigns, existing).withColumn("id", F.lit(0))
+    taken = max(int(t.column_max("campaign_leads", "id") or 0),
+                store.max_ids_before(run_id).get("campaign_leads", 0))
+    store.record_max_ids(run_id, {
+        "campaign_leads": store.write_run_with_ids("campaign_leads", new, run_id, taken)})
     return store.read_run("campaign_leads", run_id, CAMPAIGN_LEADS).select(
         "campaign_id", "lead_id", "touch_number", "status")

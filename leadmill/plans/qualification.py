@@ -15,14 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadmill.functions.numbers import rounded_mean
+from leadmill.functions.text import render
 from leadmill.functions.timestamps import ntz
 from leadmill.operators import intake
-from leadmill.operators.qualify import Qualification, lead_line
+from leadmill.operators.qualify import LEAD_LINE, Qualification
 from leadmill.operators.responses import decode_enrichment as _decode_enrichment
 from leadmill.operators.responses import decode_scores as _decode_scores
 from leadmill.operators.responses import decode_verification as _decode_verification
 from leadmill.operators.responses import latest
 from leadmill.operators.responses import latest_responses as _latest_responses
+from leadmill.session import checkpoint_root
 from leadmill.sources.tables import Tables
 
 
@@ -190,9 +192,9 @@ def truncate_context(spark: SparkSession, tables_dir: str) -> DataFrame:
     return qualification(spark, tables_dir).researched.select("submission_id", "context")
 
 
-def render_template(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The lead line of every valid submission, NULL fields printed as None."""
-    return qualification(spark, tables_dir).valid.select("submission_id", lead_line().alias("text"))
+def render_template(spark: SparkSession, tables_dir: str, template: str = LEAD_LINE) -> DataFrame:
+    """``template`` filled for every valid submission, NULL fields printed as None."""
+    return qualification(spark, tables_dir).valid.select("submission_id", render(template).alias("text"))
 
 
 def scoring_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -222,23 +224,32 @@ def latest_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- outcomes ---------------------------------------------------------------
 
+def _computed(q: Qualification, result: DataFrame) -> DataFrame:
+    """``result`` computed and stored now, so that the stages kept for it can go."""
+    checkpoint_root(result.sparkSession)
+    try:
+        return result.checkpoint()
+    finally:
+        q.release()
+
+
 def lead_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outcome record per valid submission: rejected, or processed with key, score, tier."""
-    return qualification(spark, tables_dir).lead_outcomes()
+    q = qualification(spark, tables_dir, persist=True)
+    return _computed(q, q.lead_outcomes())
 
 
 def qualification_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily counts of received, invalid, rejected, processed and stored submissions."""
-    q = qualification(spark, tables_dir)
-    days = q.checked.select("submission_id", F.to_date("received_at").alias("day"))
-    rows = q.outcomes.join(days, "submission_id")
-    return rows.groupBy("day").agg(
+    q = qualification(spark, tables_dir, persist=True)
+    rows = q.outcome_rows("received_at").withColumn("day", F.to_date("received_at"))
+    return _computed(q, rows.groupBy("day").agg(
         F.count(F.lit(1)).alias("received"),
         F.count_if(F.col("status") == "invalid").alias("invalid"),
         F.count_if(F.col("status") == "rejected").alias("rejected"),
         F.count_if(F.col("status") == "processed").alias("processed"),
         F.count_if(F.col("stored")).alias("stored"),
-        F.count_if(F.col("stored") & F.col("scoring_failed")).alias("scoring_failed"))
+        F.count_if(F.col("stored") & F.col("scoring_failed")).alias("scoring_failed")))
 
 
 # --- pipeline reports ---------------------------------------------------------
@@ -251,20 +262,18 @@ def company_pipeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     One aggregate keyed by company; it combines map-side, so the company
     holding a large share of all leads is no hot spot.
     """
-    q = qualification(spark, tables_dir)
-    processed = q.stored_flags.select("submission_id", "stored", "scoring_failed", "score")
-    rows = q.routed.select("submission_id", "company", "deliverable").join(
-        processed, "submission_id", "left")
-    stored = F.coalesce(F.col("stored"), F.lit(False))
-    out = rows.groupBy("company").agg(
+    q = qualification(spark, tables_dir, persist=True)
+    stored = F.col("stored")
+    out = q.outcome_rows("company").filter("status <> 'invalid'").groupBy("company").agg(
         F.count(F.lit(1)).alias("received"),
-        F.count_if(F.col("deliverable")).alias("accepted"),
+        F.count_if(F.col("status") == "processed").alias("accepted"),
         F.count_if(stored).alias("stored"),
         F.count_if(stored & F.col("scoring_failed")).alias("scoring_failed"),
         F.sum(F.when(stored, F.col("score").cast("bigint"))).alias("_sum"),
         F.count(F.when(stored, F.col("score"))).alias("_n"))
-    return out.select("company", "received", "accepted", "stored", "scoring_failed",
-                      rounded_mean(F.col("_sum"), F.col("_n")).alias("avg_stored_score"))
+    return _computed(q, out.select(
+        "company", "received", "accepted", "stored", "scoring_failed",
+        rounded_mean(F.col("_sum"), F.col("_n")).alias("avg_stored_score")))
 
 
 def top_companies(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:

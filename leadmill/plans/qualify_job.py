@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from leadmill.operators import storage
 from leadmill.operators.qualify import (
-    DEFAULT_MODEL_LABEL, DEFAULT_PROVIDER_LABEL, DecodedResponses, Qualification,
+    DEFAULT_MODEL_LABEL, DEFAULT_PROVIDER_LABEL, Qualification,
 )
 from leadmill.session import work_dir
 from leadmill.sources.schemas import DEAD_LETTERS, OUTCOMES, QUALIFIED
@@ -49,17 +49,17 @@ class RunSettings:
 
 def qualify_batch(spark: SparkSession, submissions: DataFrame, responses: Tables, store: Store,
                   settings: RunSettings, base: Tables | None = None,
-                  decoded: DecodedResponses | None = None) -> Store:
+                  own_answers: bool = False) -> Store:
     """Qualify one batch of submissions and write its run to ``store``.
 
-    ``responses`` supplies the three recorded-response tables (or
-    ``decoded``, the same answers already decoded); ``base`` (optional) holds
-    already stored tables whose ids new rows must exceed.
+    ``responses`` supplies the three recorded-response tables; ``base``
+    (optional) holds already stored tables whose ids new rows must exceed.
+    ``own_answers`` suits a batch far smaller than the response tables.
     """
     q = Qualification(submissions, responses.verifier_responses, responses.enrichment_responses,
                       responses.scoring_responses, threshold=settings.threshold,
                       reject_catch_all=settings.reject_catch_all, model_label=settings.model_label,
-                      decoded=decoded)
+                      persist=True, own_answers=own_answers)
     run = settings.run_id
     try:
         store.write_run("qualified", q.wide, run)

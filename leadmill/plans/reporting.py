@@ -103,9 +103,12 @@ def leads_with_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.leads_with_scores(t.leads, t.scores)
 
 
-def lead_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row: total joined rows, tier A and B counts, exact rounded mean score."""
-    t = Tables(spark, tables_dir)
+def lead_stats(spark: SparkSession, tables_dir: str, runs_dir: str | None = None) -> DataFrame:
+    """One row: total joined rows, tier A and B counts, exact rounded mean score.
+
+    ``runs_dir`` adds the rows that a job has stored there.
+    """
+    t = Tables(spark, tables_dir, runs_dir)
     return reports.lead_stats(t.leads, t.scores)
 
 
@@ -124,9 +127,9 @@ def average_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lead_stats(spark, tables_dir).select("avg_score")
 
 
-def stats_by_sector(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stats_by_sector(spark: SparkSession, tables_dir: str, runs_dir: str | None = None) -> DataFrame:
     """The lead statistics per exact sector text (NULL and '' apart)."""
-    t = Tables(spark, tables_dir)
+    t = Tables(spark, tables_dir, runs_dir)
     return reports.lead_stats(t.leads, t.scores, by=["sector"])
 
 
@@ -146,7 +149,8 @@ def scored_leads(spark: SparkSession, tables_dir: str, view_name: str = "scored_
 def rank_scored_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Positions 1..n along the scored-lead view's order."""
     t = Tables(spark, tables_dir)
-    view = reports.scored_leads(t.leads, t.scores, t.validations)
+    view = reports.scored_leads(t.leads, t.scores, t.validations).select(
+        "lead_id", "score", "tier", "deliverable")
     order = [F.col("score").desc_nulls_last(), F.col("lead_id").asc_nulls_last(),
              F.col("tier").asc_nulls_last(), F.col("deliverable").asc_nulls_last()]
     return with_positions(view, order).select("position", "lead_id", "score")

@@ -24,6 +24,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.parquet.aggregatePushdown": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # Decoding JSON takes long for its bytes: small batches use all cores too.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128KB",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",

@@ -9,6 +9,7 @@ field only when it needs it (separator, quote or line break inside).
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -42,7 +43,9 @@ def write_contacts_csv(ranked: DataFrame, path: str, single_file: bool = True) -
     observed = Observation("contacts_written")
     out = out.observe(observed, F.count(F.lit(1)).alias("contacts"))
     out.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
-    return int(observed.get["contacts"])
+    written = int(observed.get["contacts"])
+    logging.getLogger(__name__).info("%d contacts written to %s", written, path)
+    return written
 
 
 def number_records(rows: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadmill.sources.schemas import TABLES
+from leadmill.sources.store import RUN_COLUMN, Store
 
 
 def table_path(root: str, name: str) -> str:
@@ -48,19 +49,27 @@ def column_maxima(spark: SparkSession, root: str, names: list[str], column: str)
 
 
 class Tables:
-    """Lazy access to the tables of one folder: ``Tables(spark, root).leads``."""
+    """Lazy access to the tables of one folder: ``Tables(spark, root).leads``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With ``runs_dir``, the output folder of a job, each table also holds the
+    rows that the job's runs have added to it.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, runs_dir: str | None = None):
         self.spark = spark
         self.root = root
+        self.runs_dir = runs_dir
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in TABLES:
             raise AttributeError(name)
-        return read_table(self.spark, self.root, name)
+        return self[name]
 
     def __getitem__(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        stored = read_table(self.spark, self.root, name)
+        if self.runs_dir is None:
+            return stored
+        return stored.unionByName(Store(self.spark, self.runs_dir).read(name).drop(RUN_COLUMN))
 
     def column_max(self, name: str, column: str):
         return column_max(self.spark, self.root, name, column)

@@ -2,8 +2,9 @@
 
 Submissions are read from a folder of Parquet files with a declared schema
 (file-stream source, checkpointed offsets). Each micro-batch is qualified
-exactly as the batch job and written as its own run (``batch-<id>``): a batch replayed after a failure overwrites its
-own output, so a restart never duplicates leads.
+exactly as the batch job and written as its own run (``batch-<id>``): a batch
+replayed after a failure overwrites its own output, so a restart never
+duplicates leads.
 
 Redelivered submissions are removed across batches by a state-store
 de-duplication on ``submission_id``. It is exact whatever the lateness: the
@@ -18,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from leadmill.operators.qualify import DecodedResponses
 from leadmill.plans.qualify_job import RunSettings, qualify_batch
 from leadmill.sources.schemas import DEAD_LETTERS, OUTCOMES, SUBMISSIONS
 from leadmill.sources.store import Store
@@ -36,22 +36,21 @@ def read_submission_stream(spark: SparkSession, source_dir: str,
 def start_qualify_stream(spark: SparkSession, source_dir: str, responses: Tables, out_dir: str,
                          checkpoint_dir: str, settings: RunSettings | None = None,
                          max_files_per_trigger: int = 1,
-                         available_now: bool = True, processing_time: str | None = None
-                         ) -> StreamingQuery:
+                         available_now: bool = True, processing_time: str | None = None,
+                         base: Tables | None = None) -> StreamingQuery:
     """Start the qualification stream; outcomes, wide rows, dead letters and
     the four stored tables go to ``out_dir``, one run per micro-batch.
 
-    The recorded responses are decoded once and persisted for all batches.
+    Each batch reads the response tables anew, so it sees answers recorded since
+    the last one, and decodes only the answers to its own requests. New ids
+    exceed those of the stored tables in ``base``.
     """
     settings = settings or RunSettings()
     store = Store(spark, out_dir)
-    decoded = DecodedResponses(responses.verifier_responses, responses.enrichment_responses,
-                               responses.scoring_responses, threshold=settings.threshold,
-                               reject_catch_all=settings.reject_catch_all)
 
     def run(batch: DataFrame, batch_id: int) -> None:
         qualify_batch(spark, batch, responses, store,
-                      replace(settings, run_id=f"batch-{batch_id:08d}"), decoded=decoded)
+                      replace(settings, run_id=f"batch-{batch_id:08d}"), base, own_answers=True)
 
     writer = (read_submission_stream(spark, source_dir, max_files_per_trigger)
               .writeStream.foreachBatch(run).option("checkpointLocation", checkpoint_dir))
