@@ -8,6 +8,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from leadmill.functions.text import lower_email_domain
 from leadmill.operators.fetch import fetch_responses
 from leadmill.plans import quality
 from leadmill.session import work_dir
@@ -124,3 +125,10 @@ def test_erasing_stored_leads_removes_what_a_replay_needs(spark, small_dir):
         left = spark.read.parquet(f"{out}/{name}")
         assert left.filter(F.col("submission_id").isin(gone)).count() == 0
     assert spark.read.parquet(f"{out}/qualified").count() == wide.count() - 3
+    address = wide.join(ids, "lead_id").select("email")
+    others = wide.join(ids, "lead_id", "left_anti").select("email").unionByName(
+        Tables(spark, small_dir).leads.select(lower_email_domain(F.col("email")).alias("email")))
+    answers = spark.read.parquet(f"{out}/verifier_responses").select("email")
+    assert answers.join(address, "email").join(others, "email", "left_anti").count() == 0
+    assert answers.join(others, "email", "left_semi").count() == Tables(
+        spark, small_dir).verifier_responses.join(others, "email", "left_semi").count()
