@@ -155,3 +155,24 @@ def export_contacts(leads: DataFrame, scores: DataFrame, validations: DataFrame,
 def rank_export(contacts: DataFrame) -> DataFrame:
     """Positions 1..n of ranked contacts in export order."""
     return with_positions(contacts, export_order())
+
+
+def contact_changes(last: DataFrame, present: DataFrame) -> DataFrame:
+    """Contacts 'added', 'removed' or 'changed' between two contact lists.
+
+    Applying them to ``last`` gives ``present``. A missing column or value counts
+    as ''; removed contacts carry their last values, all others the present ones.
+    """
+    fields = ("PRENOM", "NOM", *PHONE_COLUMNS)
+
+    def values(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select("EMAIL", F.struct(*[
+            (F.coalesce(F.col(c), F.lit("")) if c in rows.columns else F.lit("")).alias(c)
+            for c in fields]).alias(name))
+
+    change = (F.when(F.col("_last").isNull(), "added").when(F.col("_present").isNull(), "removed")
+              .when(F.col("_last") != F.col("_present"), "changed"))
+    return (values(last, "_last").join(values(present, "_present"), "EMAIL", "full")
+            .withColumn("change", change).filter("change IS NOT NULL")
+            .select("EMAIL", "change", F.coalesce("_present", "_last").alias("_c"))
+            .select("EMAIL", "change", "_c.*"))

@@ -138,8 +138,8 @@ def orphan_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     return parts[0].unionByName(parts[1]).select("table_name", "column_name", "row_id", "missing_key")
 
 
-def violations(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Every offending row of every rule in one shape: table, rule, row id, detail."""
+def row_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows that break a rule by their own values: table, rule, row id, detail."""
     not_null = check_not_null(tables).select(
         "table_name", F.lit("not_null").alias("rule"), "row_id", F.col("column_name").alias("detail"))
     domain = check_domains(tables["scores"]).select(
@@ -147,13 +147,18 @@ def violations(tables: Mapping[str, DataFrame]) -> DataFrame:
         F.concat_ws("=", "rule", "value").alias("detail"))
     size = check_sizes(tables).select(
         "table_name", F.lit("size").alias("rule"), "row_id", F.col("column_name").alias("detail"))
+    return not_null.unionByName(domain).unionByName(size)
+
+
+def violations(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Every offending row of every rule in one shape: table, rule, row id, detail."""
     dup = duplicate_keys(tables).select(
         "table_name", F.lit("duplicate_key").alias("rule"), F.lit(None).cast("bigint").alias("row_id"),
         F.concat_ws("=", "key_name", "key_value").alias("detail"))
     orphan = orphan_rows(tables).select(
         "table_name", F.lit("orphan").alias("rule"), "row_id",
         F.concat_ws("=", "column_name", "missing_key").alias("detail"))
-    return not_null.unionByName(domain).unionByName(size).unionByName(dup).unionByName(orphan)
+    return row_violations(tables).unionByName(dup).unionByName(orphan)
 
 
 def summarize(violation_rows: DataFrame) -> DataFrame:
@@ -161,6 +166,42 @@ def summarize(violation_rows: DataFrame) -> DataFrame:
     return violation_rows.groupBy("table_name", "rule").agg(F.count(F.lit(1)).alias("violations"))
 
 
+# --- quarantine ----------------------------------------------------------------
+
+# The order in which a row is tested; it is quarantined for the first rule it breaks.
+RULE_ORDER = ("not_null", "domain", "size", "duplicate_key", "orphan")
+
+
+def first_broken_rule(found: DataFrame) -> DataFrame:
+    """(table_name, row_id, rule) with the first rule that each row breaks."""
+    order = F.array_position(F.array(*[F.lit(r) for r in RULE_ORDER]), F.col("rule"))
+    return found.groupBy("table_name", "row_id").agg(F.min_by("rule", order).alias("rule"))
+
+
+def marked_rows(marks: DataFrame, table: str) -> DataFrame:
+    """(id, rule) of the marked rows of one table."""
+    return marks.filter(F.col("table_name") == table).select(F.col("row_id").alias("id"), "rule")
+
+
+def key_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows to drop so that keys are unique and references hold, as (table_name, row_id, rule).
+
+    Of equal keys the row with the smallest id stays. It is found by an aggregate
+    and an anti-join on the id, so a key repeated in a third of a table does not
+    gather its rows. The repeats share their key with a row that stays, so orphans
+    can be judged on ``tables`` as they are.
+    """
+    found = orphan_rows(tables).select("table_name", "row_id", F.lit("orphan").alias("rule"))
+    for table, cols in UNIQUE_KEYS:
+        if cols == ("id",):
+            continue
+        keyed = tables[table].dropna(subset=list(cols)).select("id", *cols)
+        first = keyed.groupBy(*cols).agg(F.min("id").alias("id")).select("id")
+        found = found.unionByName(keyed.join(first, "id", "left_anti").select(
+            F.lit(table).alias("table_name"), F.col("id").alias("row_id"), F.lit("duplicate_key").alias("rule")))
+    return found
+
+
 # --- deletions ----------------------------------------------------------------
 
 def enrolment_counts(campaign_leads: DataFrame) -> DataFrame:

@@ -285,6 +285,29 @@ def backfill_validations(spark: SparkSession, tables_dir: str, out_dir: str | No
     return store.read_run("validations", run_id).drop("run_id")
 
 
+def keep_export(store: Store, leads: DataFrame, scores: DataFrame, validations: DataFrame,
+                run_id: str) -> DataFrame:
+    """Keep the contact list of these tables as ``run_id`` of ``contacts``; return it.
+
+    Phone columns that the list lacks are stored as ''.
+    """
+    contacts = C.export_contacts(leads, scores, validations)
+    missing = {c: F.lit("") for c in C.PHONE_COLUMNS if c not in contacts.columns}
+    store.write_run("contacts", contacts.withColumns(missing), run_id)
+    return store.read_run("contacts", run_id)
+
+
+def sync_crm(store: Store, leads: DataFrame, scores: DataFrame, validations: DataFrame,
+             run_id: str, last_run: str) -> DataFrame:
+    """What the CRM must add, change and delete since the contact list ``last_run``.
+
+    The present list is kept as ``run_id``, the basis of the next comparison.
+    A ``last_run`` that was never kept counts as an empty list.
+    """
+    present = keep_export(store, leads, scores, validations, run_id)
+    return C.contact_changes(store.read_run("contacts", last_run), present)
+
+
 def resolve_people(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The person behind each stored lead."""
     return people.resolve_people(Tables(spark, tables_dir).leads)

@@ -135,4 +135,7 @@ DEAD_LETTERS = StructType([
     StructField("submission_id", L, True), StructField("received_at", TS, True),
     StructField("payload", S, True), StructField("errors", ArrayType(S, True), True)])
 
-TABLES.update({"outcomes": OUTCOMES, "qualified": QUALIFIED, "dead_letters": DEAD_LETTERS})
+# Contact lists kept for comparison with the next one.
+CONTACTS = _schema(("EMAIL", S), ("PRENOM", S), ("NOM", S), ("SMS", S), ("LANDLINE_NUMBER", S), ("WHATSAPP", S))
+
+TABLES.update({"contacts": CONTACTS, "outcomes": OUTCOMES, "qualified": QUALIFIED, "dead_letters": DEAD_LETTERS})
