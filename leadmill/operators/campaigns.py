@@ -9,6 +9,7 @@ an aggregate that combines map-side before its shuffle.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -178,19 +179,29 @@ def touch_history(campaign_leads: DataFrame, events: DataFrame) -> DataFrame:
             .select(*PAIR, F.row_number().over(order).alias("touch"), F.col("ts").alias("sent_at"), "event_id"))
 
 
+def contacted_members(campaign_leads: DataFrame, events: DataFrame) -> DataFrame:
+    """Enrolled pairs with a send: when it was first sent and whether the lead replied."""
+    kind = F.lower("kind")
+    return (dedupe_events(events).groupBy(*PAIR)
+            .agg(F.min(F.when(kind == "sent", F.col("ts"))).alias("first_sent_at"),
+                 F.coalesce(F.bool_or(kind == "replied"), F.lit(False)).alias("replied"))
+            .filter(F.col("first_sent_at").isNotNull())
+            .join(enrolled_pairs(campaign_leads), PAIR, "left_semi"))
+
+
+def with_known_score(rows: DataFrame, scores: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Distinct ``rows`` (lead_id, first_sent_at, ...) with ``columns`` of the latest
+    score known at ``first_sent_at`` (NULL: of all) as the struct ``_score``."""
+    known = scores.select(F.col("lead_id").alias("_lead"), F.struct("scored_at", "id").alias("_order"),
+                          F.struct(*columns).alias("_values"))
+    in_time = F.col("first_sent_at").isNull() | (F.col("_order.scored_at") <= F.col("first_sent_at"))
+    return (rows.join(known, (F.col("lead_id") == F.col("_lead")) & in_time, "left")
+            .groupBy(*rows.columns).agg(F.max_by("_values", "_order").alias("_score")))
+
+
 def replies_by_score(campaign_leads: DataFrame, events: DataFrame, scores: DataFrame) -> DataFrame:
     """Contacted and replying members per model and tier of the score known at first contact."""
-    kind = F.lower("kind")
-    contacts = (dedupe_events(events).groupBy(*PAIR)
-                .agg(F.min(F.when(kind == "sent", F.col("ts"))).alias("first_sent_at"),
-                     F.coalesce(F.bool_or(kind == "replied"), F.lit(False)).alias("replied"))
-                .filter(F.col("first_sent_at").isNotNull())
-                .join(enrolled_pairs(campaign_leads), PAIR, "left_semi"))
-    known = scores.select(F.col("lead_id").alias("_lead"), "id", "scored_at", "model_used", "tier")
-    at_contact = (contacts.join(known, (F.col("lead_id") == F.col("_lead"))
-                                & (F.col("scored_at") <= F.col("first_sent_at")), "left")
-                  .groupBy(*PAIR, "replied")
-                  .agg(F.max_by(F.struct("model_used", "tier"), F.struct("scored_at", "id")).alias("_score")))
+    at_contact = with_known_score(contacted_members(campaign_leads, events), scores, ("model_used", "tier"))
     return (at_contact.groupBy("_score.model_used", "_score.tier")
             .agg(F.count(F.lit(1)).alias("contacted"), F.count_if("replied").alias("replied"))
             .withColumn("reply_rate", F.col("replied") / F.col("contacted")))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadmill.operators import campaigns as K
+from leadmill.operators import replies
 from leadmill.operators.contacts import exportable_leads
 from leadmill.session import work_dir
 from leadmill.sources.schemas import CAMPAIGN_LEADS
@@ -148,6 +149,19 @@ def replies_by_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     return K.replies_by_score(t.campaign_leads, t.campaign_events, t.scores)
 
 
+def predict_replies(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each lead's chance of replying, to decide whom to contact first.
+
+    The model is saved as ``<out_dir>/reply_model``; ``PipelineModel.load`` and
+    ``replies.reply_chances`` rate later leads with it.
+    """
+    t = Tables(spark, tables_dir)
+    inputs = (t.campaign_leads, t.campaign_events, t.leads, t.scores)
+    model = replies.learn_replies(*inputs)
+    model.write().overwrite().save(f"{out_dir or work_dir(spark, 'replies')}/reply_model")
+    return replies.reply_chances(model, *inputs)
+
+
 def campaign_messages(spark: SparkSession, tables_dir: str, template: str = DEFAULT_MESSAGE,
                       as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """The personal message of every touch due at ``as_of``, or what its lead lacks."""
