@@ -29,7 +29,8 @@ STATS_COLUMNS = ["total", "tier_a", "tier_b", "avg_score"]
 PARTS = ["_leads", "_rows", "_a", "_b", "_sum", "_scored"]
 DELTAS = ["d_total", "d_tier_a", "d_tier_b", "d_sum", "d_scored"]
 STATE_SCHEMA = ", ".join(f"{p} long" for p in PARTS)
-DELTA_SCHEMA = "lead_id string, " + ", ".join(f"{d} long" for d in DELTAS)
+TOTALS_SCHEMA = ", ".join(f"{d} long" for d in DELTAS)
+DELTA_SCHEMA = f"lead_id string, {TOTALS_SCHEMA}"
 
 
 def tagged_rows(leads: DataFrame, scores: DataFrame) -> DataFrame:
@@ -77,6 +78,10 @@ def _totals_path(out_dir: str) -> str:
     return f"{out_dir}/totals"
 
 
+def _batch_path(out_dir: str, batch_id: int) -> str:
+    return f"{_totals_path(out_dir)}/batch={batch_id}"
+
+
 def _exists(spark: SparkSession, location: str) -> bool:
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(location)
@@ -87,7 +92,7 @@ def _totals(spark: SparkSession, out_dir: str) -> DataFrame | None:
     path = _totals_path(out_dir)
     if not _exists(spark, path):
         return None
-    return spark.read.schema(", ".join(f"{d} long" for d in DELTAS) + ", batch long").parquet(path)
+    return spark.read.schema(f"{TOTALS_SCHEMA}, batch long").parquet(path)
 
 
 def start_stats_stream(spark: SparkSession, leads_dir: str, scores_dir: str, out_dir: str,
@@ -101,15 +106,10 @@ def start_stats_stream(spark: SparkSession, leads_dir: str, scores_dir: str, out
 
     def run(changes: DataFrame, batch_id: int) -> None:
         running = changes.select(*DELTAS)
-        earlier = _totals(spark, out_dir)
-        if earlier is not None:
-            previous = earlier.filter(F.col("batch") < batch_id).agg(
-                *[F.max_by(d, "batch").alias(d) for d in DELTAS])
-            running = running.unionByName(previous)
+        if batch_id > 0:  # batches are numbered without gaps
+            running = running.unionByName(spark.read.schema(TOTALS_SCHEMA).parquet(_batch_path(out_dir, batch_id - 1)))
         totals = running.agg(*[F.coalesce(F.sum(d), F.lit(0)).cast("bigint").alias(d) for d in DELTAS])
-        (totals.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch")
-         .parquet(_totals_path(out_dir)))
+        totals.write.mode("overwrite").parquet(_batch_path(out_dir, batch_id))
 
     writer = (contribution_stream(leads, scores).writeStream.outputMode("append")
               .foreachBatch(run).option("checkpointLocation", checkpoint_dir))

@@ -15,6 +15,7 @@ from leadmill.session import work_dir
 from leadmill.sources.contacts_csv import read_dated_export, write_dated_export
 from leadmill.sources.intake_files import read_leads_csv, read_leads_json
 from leadmill.sources.tables import Tables
+from tests import reference_rules as R
 
 
 def _local(path):
@@ -132,3 +133,19 @@ def test_erasing_stored_leads_removes_what_a_replay_needs(spark, small_dir):
     assert answers.join(address, "email").join(others, "email", "left_anti").count() == 0
     assert answers.join(others, "email", "left_semi").count() == Tables(
         spark, small_dir).verifier_responses.join(others, "email", "left_semi").count()
+
+
+def test_erasing_needs_no_wide_table_to_stop_a_replay(spark, mid_dir, tmp_path):
+    leads = R.rows(mid_dir, "leads")
+    enrolled = {r["lead_id"] for r in R.rows(mid_dir, "campaign_leads")}
+    gone = {r["lead_id"] for r in leads if r["source"] == "referral"} - enrolled
+    quality.erase_leads(spark, mid_dir, spark.createDataFrame([(i,) for i in gone], "lead_id string"), str(tmp_path))
+    addresses = {r["email"] and R.lower_domain(r["email"]) for r in leads if r["lead_id"] in gone}
+    addresses -= {r["email"] and R.lower_domain(r["email"]) for r in leads if r["lead_id"] not in gone}
+    senders = {r["submission_id"]: (R.strict_object(r["payload"]) or {}).get("email")
+               for r in R.rows(mid_dir, "submissions")}
+    theirs = {k for k, v in senders.items() if isinstance(v, str) and R.lower_domain(v) in addresses - {None}}
+    assert theirs
+    for name in ("submissions", "scoring_responses"):
+        left = sorted(r["submission_id"] for r in R.rows(mid_dir, name) if r["submission_id"] not in theirs)
+        assert sorted(r.submission_id for r in spark.read.parquet(f"{tmp_path}/{name}").collect()) == left
