@@ -1,80 +1,65 @@
 """Removal of passages of several lines that repeat across the corpus.
 
-Lines are hashed, and a rolling hash over the last line hashes decides where a
-chunk of lines ends. The same passage is therefore cut in the same places
-wherever it stands in a document. Chunks of two or more lines that occur more
-than once are compared by their bytes; the first occurrence stays and the
-others are removed.
+A passage repeats if two neighbouring lines of it do, so every pair of
+neighbouring lines is looked up by its digest, wherever it stands in a
+document. The first occurrence of a pair stays, and both lines of every other
+one are removed. Overlapping pairs thus cover a repeated passage from its first
+line to its last, whatever surrounds it.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadmill.llm.columns import bind
 
-ROLLING_LINES = 2    # lines that decide on a boundary
-LINES_PER_CHUNK = 3  # average distance of boundaries
-
-
-def _chunk_ends(hashes: Column) -> Column:
-    """Index of the last line of every chunk, from the hashes of all lines."""
-    def is_end(i: Column) -> Column:
-        rolled = reduce(Column.bitwiseXOR, [
-            F.shiftleft(F.coalesce(F.get(hashes, i - back), F.lit(0)), back) for back in range(ROLLING_LINES)])
-        return (i == F.size(hashes) - 1) | (F.pmod(F.xxhash64(rolled), F.lit(LINES_PER_CHUNK)) == 0)
-
-    return F.filter(F.sequence(F.lit(0), F.size(hashes) - 1), is_end)
-
 
 def _lines(text: str = "text") -> Column:
     return F.split(text, "\n", -1)
 
 
-def line_chunks(docs: DataFrame) -> DataFrame:
-    """Chunks of two or more lines: ``doc_id``, ``first`` and ``last`` line, ``body``.
+def line_pairs(docs: DataFrame) -> DataFrame:
+    """All pairs of neighbouring lines: ``doc_id``, number of the ``first`` line, ``digest``.
 
-    Chunks without any visible character are left out, as are null texts.
+    Pairs without any visible character are left out, as are null texts.
     """
-    def chunks(lines: Column) -> Column:
-        ends = _chunk_ends(F.transform(lines, lambda line: F.xxhash64(line)))
-        return bind(ends, lambda e: F.transform(e, lambda last, n: bind(
-            F.when(n == 0, 0).otherwise(F.get(e, n - 1) + 1),
-            lambda first: F.struct(first.alias("first"), last.alias("last"),
-                                   F.array_join(F.slice(lines, first + 1, last - first + 1), "\n").alias("body")))))
+    def pairs(lines: Column) -> Column:
+        n = F.size(lines) - 1
+        return F.zip_with(F.slice(lines, 1, n), F.slice(lines, 2, n), lambda a, b: F.concat(a, F.lit("\n"), b))
 
     return (docs.filter(F.contains("text", F.lit("\n")))
-            .select("doc_id", F.inline(bind(_lines(), chunks)))
-            .filter((F.col("last") > F.col("first")) & F.col("body").rlike(r"\S")))
+            .select("doc_id", F.posexplode(bind(_lines(), pairs)).alias("first", "body"))
+            .filter(F.col("body").rlike(r"\S"))
+            .select("doc_id", "first", F.unhex(F.sha2("body", 256)).alias("digest")))
 
 
 def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text`` without repeated chunks, ``n_lines`` and ``n_removed`` lines.
-
-    The occurrence with the smallest id, then the first line, stays. Every
-    document is returned; one that consists of repeated chunks only gets an
-    empty text, and a null text stays null. Rows that repeat an id count as
-    one document, and rows without an id are returned unchanged. Other columns
-    of ``docs`` are not read.
+    """``doc_id``, ``text`` without repeated passages, ``n_lines`` and ``n_removed`` lines.
+
+    A line goes if it and a neighbour also stand together at an earlier place,
+    that is in a document with a smaller id or further up in the same one. So
+    the first occurrence of every line stays. Every document is returned; one
+    that consists of repeated passages only gets an empty text, and a null text
+    stays null. Rows that repeat an id count as one document, and rows without
+    an id are returned unchanged. Other columns of ``docs`` are not read.
     """
     docs = docs.select("doc_id", "text")
     place = F.struct("doc_id", "first")
-    chunks = line_chunks(docs.filter("doc_id is not null"))
-    # Grouping by the body compares the bytes of all chunks; map-side combined.
-    repeated = (chunks.groupBy("body").agg(F.min(place).alias("kept"), F.max(place).alias("other"))
-                .filter("kept <> other").select(F.sha2("body", 256).alias("digest"), "kept"))
-    removed = (chunks.select("doc_id", "first", "last", F.sha2("body", 256).alias("digest"))
-               .join(repeated, "digest").filter(place != F.col("kept"))
-               .groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("cut")))
-    gone = bind(F.flatten(F.transform("cut", lambda c: F.sequence(c["first"], c["last"]))),
-                 lambda numbers: F.array_join(F.filter(_lines(), lambda _, i: ~F.array_contains(numbers, i)), "\n"))
-    return docs.join(removed, "doc_id", "left").select(
-        "doc_id", F.when(F.col("cut").isNull(), F.col("text")).otherwise(gone).alias("text"),
-        F.coalesce(F.size(_lines()), F.lit(0)).alias("n_lines"),
-        F.coalesce(F.aggregate("cut", F.lit(0), lambda n, c: n + c["last"] - c["first"] + 1), F.lit(0)).alias("n_removed"))
+    pairs = line_pairs(docs.filter("doc_id is not null"))
+    repeated = (pairs.groupBy("digest").agg(F.min(place).alias("kept"), F.max(place).alias("other"))
+                .filter("kept <> other").select("digest", "kept"))
+    removed = (pairs.join(repeated, "digest").filter(place != F.col("kept"))
+               .groupBy("doc_id").agg(F.collect_set("first").alias("cut")))
+    numbers = F.sequence(F.lit(0), F.size(_lines()) - 1)
+    left = F.array_except(numbers, F.concat("cut", F.transform("cut", lambda first: first + 1)))
+    return (docs.join(removed, "doc_id", "left")
+            .withColumn("left", F.when(F.col("cut").isNotNull(), left))
+            .select("doc_id",
+                    F.when(F.col("left").isNull(), F.col("text")).otherwise(bind(_lines(), lambda lines: F.array_join(
+                        F.transform("left", lambda i: F.get(lines, i)), "\n"))).alias("text"),
+                    F.coalesce(F.size(_lines()), F.lit(0)).alias("n_lines"),
+                    F.when(F.col("left").isNull(), 0).otherwise(F.size(_lines()) - F.size("left")).alias("n_removed")))
 
 
 def document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

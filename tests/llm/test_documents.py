@@ -120,6 +120,23 @@ def test_repeated_lines(spark):
     assert len(got[2]["text"].split("\n")) == 32 - got[2]["n_removed"]
 
 
+def test_repeated_lines_go_up_to_the_ends_of_a_passage(spark):
+    rng = random.Random(3)
+    lines = ["", " ", *(f"line {n}" for n in range(40))]
+    rows = [(i, "\n".join(rng.choices(lines, k=rng.randint(1, 12)))) for i in range(150)]
+    rows += [(200, "new\n" + rows[0][1] + "\nlast"), (201, "a\nb"), (202, "c\na\nb\nd"), (203, "a\nb")]
+    got = {r["doc_id"]: r for r in line_chunks.remove_repeated_chunks(table(spark, rows)).collect()}
+    seen = set()
+    for i, text in rows:
+        own, gone = text.split("\n"), set()
+        for n, pair in enumerate(zip(own, own[1:])):
+            if pair in seen and "".join(pair).strip():
+                gone |= {n, n + 1}
+            seen.add(pair)
+        kept = "\n".join(line for n, line in enumerate(own) if n not in gone)
+        assert tuple(got[i]) == (i, kept, len(own), len(gone))
+
+
 def test_surrogates_keep_format_and_identity(spark):
     mail, phone, key = "ann.07@mail.example.com", "+1 (777) 555-4324", "AKIA" + "ABCD1234" * 2
     rows = [(1, f"Write to {mail} or {phone}."), (2, f"{mail}: {key}, Mrs. Anna Smith"), (3, None), (4, ""),
