@@ -6,6 +6,9 @@ without the key can find the original. It keeps the original's format (length,
 punctuation, letter case, digits), a name also its gender and script. If two
 originals would share a surrogate, or a surrogate equals an original, one of
 them moves on to its next surrogate.
+
+A name is recognised by its title. Where the same document mentions the person
+without it, by full name or by one part of it, that mention is replaced too.
 """
 
 from __future__ import annotations
@@ -19,23 +22,27 @@ from leadmill.session import checkpoint_root
 MALE_TITLES = r"Mr\.?|Herr|Monsieur|Señor|Sr\.|г-н|господин"
 FEMALE_TITLES = r"Mrs\.?|Ms\.?|Miss|Frau|Madame|Mme|Señora|Sra\.|г-жа|госпожа"
 
+TITLE = rf"(?:{MALE_TITLES}|{FEMALE_TITLES}) "
+CREDENTIAL = r"(?i:password|passwd|secret|token|api_key) ?[=:] ?[\"']?"
+
 # What is found, as alternatives of one pattern. Each starts at the edge of a
 # word or number and never backtracks over it, so long texts take linear time.
 ENTITIES = "|".join([
     r"(?<![\w.%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",           # email
     r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)",  # phone
     r"(?<![\w(])\(\d{3}\) ?\d{3}-\d{4}(?!\d)",                                        # phone, no country
+    r"(?<![\w.-])(?:1[ .-])?\d{3}(?<gap>[ .-])\d{3}\k<gap>\d{4}(?![\w-])",              # the same without brackets
+    r"(?<![\w./-])0(?:\d{1,4}[ /-]\d{3,4}[ -]?\d{3,4}|\d(?:[ .-]\d{2}){4})(?![\w-])",  # phone with a trunk 0
     r"(?<![\w.-])\d{3}-\d{2}-\d{4}(?![\w-])",                                         # social security
     r"(?<![\w.-])\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{4}(?!\d)",                          # payment card
     r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",                                    # IPv4
     r"(?<!\w)[A-Z]{2}\d{2}(?: ?\d{4}){3,6}(?: ?\d{1,3})?(?!\w)",                      # IBAN
     r"(?<!\w)AKIA[0-9A-Z]{16}(?!\w)",                                                 # access key
-    r"(?<!\w)(?:password|passwd|secret|token|api_key) ?[=:] ?[\"']?[^\s\"']{6,}",     # credential
-    rf"(?<!\w)(?:{MALE_TITLES}|{FEMALE_TITLES}) \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",  # titled name
+    rf"(?<!\w){CREDENTIAL}[^\s\"']{{6,}}",                                            # credential
+    rf"(?<!\w){TITLE}\p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",  # titled name
 ])
 # The part of an entity that tells its kind and stays.
-KEPT = (rf"^(?:\+\d{{1,3}}|AKIA|[A-Z]{{2}}(?=\d{{2}})|(?:password|passwd|secret|token|api_key) ?[=:] ?[\"']?"
-        rf"|(?:{MALE_TITLES}|{FEMALE_TITLES}) )")
+KEPT = rf"^(?:\+\d{{1,3}}|AKIA|[A-Z]{{2}}(?=\d{{2}})|{CREDENTIAL}|{TITLE})"
 
 GIVEN_NAMES = {
     ("male", "latin"): "Adam Boris Carl David Emil Felix Georg Hugo Ivan Jonas Karl Leo Marc Nils Oscar Paul",
@@ -130,6 +137,35 @@ def colliding_entities(entities: DataFrame, key: str) -> DataFrame:
         moved = current.filter("attempt > 0")
 
 
+def _filled(gaps: Column, new: Column) -> Column:
+    """Text of ``gaps`` with the items of ``new`` between them."""
+    return F.array_join(F.zip_with(gaps, new, lambda gap, e: F.concat(gap, F.coalesce(e, F.lit("")))), "")
+
+
+def _known_names(entities: Column, new: Column) -> Column:
+    """Names that stand after a title, and their parts, with their surrogates; long ones first."""
+    def untitled(name: Column) -> Column:
+        return F.regexp_replace(name, F.lit(f"^{TITLE}"), F.lit(""))
+
+    def named(old: Column, new: Column) -> Column:
+        return F.struct(F.length(old).alias("size"), old.alias("old"), new.alias("new"))
+
+    titled = F.filter(F.zip_with(entities, new, lambda e, n: F.struct(e.alias("old"), n.alias("new"))),
+                      lambda pair: pair["old"].rlike(f"^{TITLE}"))
+    names = F.transform(titled, lambda pair: named(untitled(pair["old"]), untitled(pair["new"])))
+    parts = F.flatten(F.transform(names, lambda n: F.zip_with(F.split(n["old"], " "), F.split(n["new"], " "), named)))
+    return F.sort_array(F.array_distinct(F.concat(names, parts)), asc=False)
+
+
+def _without_mentions(text: Column, names: Column) -> Column:
+    """``text`` with the surrogates of ``names`` wherever one stands as a word."""
+    pattern = F.concat(F.lit(r"(?<![\p{L}\p{M}\d_])(?:"), F.array_join(F.transform(names, lambda n: n["old"]), "|"),
+                       F.lit(r")(?![\p{L}\p{M}\d_])"))
+    return bind(pattern, lambda p: _filled(F.split(text, p, -1), F.transform(
+        F.regexp_extract_all(text, p, F.lit(0)),
+        lambda mention: F.get(F.filter(names, lambda n: n["old"] == mention), F.lit(0))["new"])))
+
+
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with surrogates in ``text``; ``n_chars``, where present, is recounted.
 
@@ -151,8 +187,15 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 
     def replaced(entities: Column) -> Column:
         new = F.transform(entities, lambda e: surrogate(e, key, F.coalesce(attempts[e], F.lit(0))))
-        pieces = F.zip_with(F.split("text", ENTITIES, -1), new, lambda gap, e: F.concat(gap, F.coalesce(e, F.lit(""))))
-        return F.when(F.size(entities) > 0, F.array_join(pieces, "")).otherwise(F.col("text"))
+
+        def filled(new: Column) -> Column:
+            def with_names(names: Column) -> Column:
+                gaps = F.split("text", ENTITIES, -1)
+                gaps = F.when(F.size(names) == 0, gaps).otherwise(
+                    F.transform(gaps, lambda gap: _without_mentions(gap, names)))
+                return _filled(gaps, new)
+            return bind(_known_names(entities, new), with_names)
+        return F.when(F.size(entities) > 0, bind(new, filled)).otherwise(F.col("text"))
 
     changed = rows.withColumn("text", bind(found, replaced))
     if "n_chars" in docs.columns:

@@ -152,6 +152,23 @@ def test_surrogates_keep_format_and_identity(spark):
     assert re.fullmatch(r"г-жа [А-Яа-яё]+ [А-Яа-яё]+", got[6]) and (got[3], got[4]) == (None, "")
 
 
+def test_surrogates_cover_all_spellings(spark):
+    # Credentials, numbers and people are made up for the test.
+    rows = [(1, 'TOKEN = "abcDEF123" Password: hunter22 API_KEY=zz99zz99'),
+            (2, "555-123-4567, 1-800-555-1234 or 555 123 4567; 0171/1234567, 01 23 45 67 89."),
+            (3, "John Smith came. Mr. John Smith sat; John Smith said: Smith's, not Smithson's or John."),
+            (4, "John Smith has no title here; 2024-01-02, 01-2024 and 100-2000 stay")]
+    got = {r["doc_id"]: r["text"] for r in surrogates.replace_personal_data(table(spark, rows), "k").collect()}
+    assert re.fullmatch(r'TOKEN = "[a-z]{3}[A-Z]{3}\d{3}" Password: [a-z]{6}\d\d API_KEY=[a-z]{2}\d\d[a-z]{2}\d\d', got[1])
+    assert not re.search("abcDEF123|hunter22|zz99zz99", got[1])
+    assert not re.search("555-123-4567|800-555-1234|555 123 4567|0171/1234567|01 23 45 67 89", got[2])
+    given, family = re.search(r"Mr\. (\w+) (\w+) sat", got[3]).groups()
+    assert given != "John" and family != "Smith"
+    assert got[3] == (f"{given} {family} came. Mr. {given} {family} sat; {given} {family} said: "
+                      f"{family}'s, not Smithson's or {given}.")
+    assert got[4] == rows[3][1]
+
+
 def test_surrogates_stay_distinct(spark):
     # 700 of the 1,000 values that this format has per domain: many draws collide.
     rows = [(i, f"to .{i:03d}@mail.example.com") for i in range(700)]
