@@ -13,6 +13,8 @@ without it, by full name or by one part of it, that mention is replaced too.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,42 +83,69 @@ def _disguised(value: Column, seed: Column) -> Column:
     return F.array_join(F.transform(F.split(value, ""), draw), "")
 
 
-def surrogate(entity: Column, key: str, attempt: Column) -> Column:
-    """The ``attempt``-th surrogate of an entity."""
+def _units(entity: Column) -> Column:
+    """The parts of an entity that get a surrogate of their own.
+
+    A titled name consists of the person, if a given name is there, and of the
+    family name after a blank. Titles of one gender count as the same.
+    """
+    def named(words: Column) -> Column:
+        title = F.when(entity.rlike(rf"^(?:{FEMALE_TITLES}) "), "Mrs. ").otherwise("Mr. ")
+        family = F.concat(F.lit(" "), F.element_at(words, -1))
+        return F.when(F.size(words) > 1, F.array(F.concat(title, F.array_join(words, " ")), family)).otherwise(F.array(family))
+
+    return F.when(entity.rlike(f"^{TITLE}"), bind(
+        F.split(F.regexp_replace(entity, F.lit(f"^{TITLE}"), F.lit("")), " "), named)).otherwise(F.array(entity))
+
+
+def surrogate(unit: Column, key: str, attempt: Column) -> Column:
+    """The ``attempt``-th surrogate of a unit. That of a person changes the given name only."""
     def seeded(value: Column) -> Column:
         return F.sha2(F.concat_ws("|", F.lit(key), attempt.cast("string"), value), 256)
 
-    kept = F.regexp_extract(entity, KEPT, 0)
-    rest = F.substr(entity, F.length(kept) + 1)
-    octets = [F.pmod(F.xxhash64(seeded(entity), F.lit(i)), F.lit(256)).cast("string") for i in range(3)]
+    kept = F.regexp_extract(unit, KEPT, 0)
+    rest = F.substr(unit, F.length(kept) + 1)
+    octets = [F.pmod(F.xxhash64(seeded(unit), F.lit(i)), F.lit(256)).cast("string") for i in range(3)]
+
+    def in_script(word: Column, draw: Callable[[str], Column]) -> Column:
+        return F.when(word.rlike(r"\p{IsCyrillic}"), draw("cyrillic")).otherwise(draw("latin"))
+
+    def drawn(words: str, seed: Column, n: Column, other_than: Column | None = None) -> Column:
+        """``n`` draws joined to one name, so every further attempt has more names to draw from."""
+        return F.initcap(F.array_join(F.transform(
+            F.sequence(F.lit(0), n - 1), lambda i: _pick(words, seed, i, other_than)), ""))
+
+    family = F.substr(unit, F.lit(2))
+    given = F.substring_index(rest, " ", 1)
 
-    def name(word: Column, is_given: Column) -> Column:
-        """A family name depends on itself only, so it agrees with and without a given name."""
-        seed = seeded(word)
+    def given_name(gender: str) -> Column:
+        return in_script(given, lambda script: drawn(GIVEN_NAMES[gender, script], seeded(given), attempt + 1, given))
 
-        def in_script(script: str) -> Column:
-            family = F.initcap(F.array_join(F.transform(
-                F.sequence(F.lit(0), attempt + 2), lambda i: _pick(SYLLABLES[script], seed, i)), ""))
-            given = (F.when(kept.rlike(rf"^(?:{FEMALE_TITLES}) $"), _pick(GIVEN_NAMES["female", script], seed, 0, word))
-                     .otherwise(_pick(GIVEN_NAMES["male", script], seed, 0, word)))
-            return F.when(is_given, given).otherwise(family)
+    return (F.when(unit.startswith(" "), F.concat(F.lit(" "), in_script(
+                family, lambda script: drawn(SYLLABLES[script], seeded(family), attempt + 3))))
+            .when(kept.isin("Mr. ", "Mrs. "), F.concat(
+                kept, F.when(kept == "Mrs. ", given_name("female")).otherwise(given_name("male")),
+                F.lit(" "), F.substring_index(rest, " ", -1)))
+            .when(unit.rlike(r"^(?:\d{1,3}\.){3}\d{1,3}$"), F.concat_ws(".", F.lit("10"), *octets))
+            .when(unit.contains("@") & (kept == ""), F.concat(
+                _disguised(F.substring_index(unit, "@", 1), seeded(unit)), F.lit("@"),
+                _pick("example.com example.net example.org", seeded(unit), -1)))
+            .otherwise(F.concat(kept, _disguised(rest, seeded(unit)))))
 
-        return F.when(word.rlike(r"\p{IsCyrillic}"), in_script("cyrillic")).otherwise(in_script("latin"))
 
-    words = F.split(rest, " ")
-    return (F.when(kept.endswith(" ") & kept.rlike(rf"^(?:{MALE_TITLES}|{FEMALE_TITLES}) $"), F.concat(kept, F.array_join(
-                F.transform(words, lambda w, i: name(w, i < F.size(words) - 1)), " ")))
-            .when(entity.rlike(r"^(?:\d{1,3}\.){3}\d{1,3}$"), F.concat_ws(".", F.lit("10"), *octets))
-            .when(entity.contains("@") & (kept == ""), F.concat(
-                _disguised(F.substring_index(entity, "@", 1), seeded(entity)), F.lit("@"),
-                _pick("example.com example.net example.org", seeded(entity), -1)))
-            .otherwise(F.concat(kept, _disguised(rest, seeded(entity)))))
+def _replacement(entity: Column, key: str, attempts: Column) -> Column:
+    """What stands for an entity, from the surrogates of its units."""
+    new = F.transform(_units(entity), lambda unit: surrogate(unit, key, F.coalesce(attempts[unit], F.lit(0))))
+    # The new given name and the new family name both follow the first blank of their unit.
+    return bind(new, lambda n: F.when(entity.rlike(f"^{TITLE}"), F.concat(
+        F.regexp_extract(entity, f"^{TITLE}", 0),
+        F.array_join(F.transform(n, lambda name: F.get(F.split(name, " "), F.lit(1))), " "))).otherwise(F.get(n, F.lit(0))))
 
 
 def colliding_entities(entities: DataFrame, key: str) -> DataFrame:
     """``entity`` and ``attempt`` (1 or more) of those whose first surrogate is taken.
 
-    ``entities`` holds each original once. Of several with one surrogate, the
+    ``entities`` holds each unit of the originals once. Of several with one surrogate, the
     smallest keeps it; none may take a surrogate that is itself an original.
     """
     originals = entities.select(F.col("entity").alias("surrogate"))
@@ -174,19 +203,21 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """
     checkpoint_root(docs.sparkSession)
     found = F.regexp_extract_all("text", F.lit(ENTITIES), F.lit(0))
-    entities = docs.select(F.explode(found).alias("entity")).distinct().checkpoint()
+    entities = (docs.select(F.explode(found).alias("entity")).distinct()
+                .select(F.explode(_units(F.col("entity"))).alias("entity")).distinct().checkpoint())
     moved = colliding_entities(entities, key)
     attempts = F.create_map().cast("map<string,int>")
     rows = docs
     if not moved.isEmpty():
         per_doc = (docs.select(F.col("doc_id").alias("_moved_doc"), F.explode(found).alias("entity")).distinct()
+                   .select("_moved_doc", F.explode(_units(F.col("entity"))).alias("entity"))
                    .join(moved, "entity").groupBy("_moved_doc")
                    .agg(F.map_from_entries(F.collect_set(F.struct("entity", "attempt"))).alias("_moved")))
         rows = docs.join(per_doc, F.col("doc_id").eqNullSafe(F.col("_moved_doc")), "left")
         attempts = F.coalesce("_moved", attempts)
 
     def replaced(entities: Column) -> Column:
-        new = F.transform(entities, lambda e: surrogate(e, key, F.coalesce(attempts[e], F.lit(0))))
+        new = F.transform(entities, lambda e: _replacement(e, key, attempts))
 
         def filled(new: Column) -> Column:
             def with_names(names: Column) -> Column:

@@ -176,6 +176,18 @@ def test_surrogates_stay_distinct(spark):
     assert out == 700
 
 
+def test_a_family_name_keeps_one_surrogate(spark):
+    # More given names than a draw has to offer; the people are made up for the test.
+    given = [a + b for a in ("Jo", "Ka", "Li", "Mo", "Ta", "Ru") for b in ("ran", "bel", "dim", "fos", "gul", "wen", "zik")]
+    rows = [(i, f"{'Mr.' if i % 2 else 'Herr'} {name} Smith") for i, name in enumerate(given)]
+    rows += [(100, "Mr. Smith"), (101, "Mrs. Smith"), (102, f"Mr. {given[0]} Smith")]
+    got = {r["doc_id"]: r["text"].split(" ") for r in
+           surrogates.replace_personal_data(table(spark, rows), "k").collect()}
+    assert len({words[-1] for words in got.values()}) == 1 and got[100][-1] != "Smith"
+    assert len({got[i][1] for i in range(len(given))}) == len(given)
+    assert got[102][1:] == got[0][1:]
+
+
 def test_toxicity_finds_held_out_words_in_context(spark):
     rng = random.Random(1)
     words = ["".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(400)]
