@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 UNDETERMINED = "und"
 LONGEST_GRAM = 5
 # Text that is learned from, per language: whole documents, this many characters in all on average.
-SAMPLE_CHARS = 2_000_000
+SAMPLE_CHARS = 1_000_000
 KNOWN_FROM = 3       # occurrences that make a word or n-gram known
 LONGEST_WORD = 40    # longer runs of letters are no words to learn
 REMEMBERED = 300_000  # words whose scores a worker keeps
@@ -49,18 +49,20 @@ def _count_grams(words: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 class LanguageModel:
     """Log frequencies of known words and n-grams, one row each and one column per language.
 
-    ``counts`` has ``text``, ``size`` (0 for a whole word, else the length of an n-gram), ``lang`` and ``n``.
+    ``counts`` has ``text``, ``size`` (0 for a whole word, else the length of an n-gram) and ``n``, the
+    occurrences in each of ``languages``.
     """
 
-    def __init__(self, counts: pd.DataFrame):
-        self.languages = sorted(counts["lang"].unique())
-        known = counts.pivot_table(index=["size", "text"], columns="lang", values="n", aggfunc="sum", fill_value=0)
-        share = (known + 0.5) / (known.groupby(level="size").transform("sum") + 1)
-        self.scores = np.log(share.to_numpy(np.float32))
-        keys = known.index.to_frame(index=False)
-        is_word = (keys["size"] == 0).to_numpy()
-        self.words = {text: row for row, text in enumerate(keys["text"]) if is_word[row]}
-        self.grams = {text: scores for text, scores, word in zip(keys["text"], self.scores.tolist(), is_word) if not word}
+    def __init__(self, languages: list[str], counts: pd.DataFrame):
+        self.languages = languages
+        n = np.array(counts["n"].tolist(), np.float64).reshape(len(counts), len(languages))
+        size = counts["size"].to_numpy(np.int64)
+        totals = np.zeros((LONGEST_GRAM + 1, len(languages)))
+        np.add.at(totals, size, n)
+        scores = np.log((n + 0.5) / (totals[size] + 1)).astype(np.float32)
+        self.scores = scores[size == 0]
+        self.words = {text: row for row, text in enumerate(counts["text"][size == 0])}
+        self.grams = dict(zip(counts["text"][size > 0], scores[size > 0].tolist()))
 
     @cached_property
     def memory(self) -> WordScores:
@@ -130,10 +132,12 @@ def fit_languages(docs: DataFrame, sample_chars: int = SAMPLE_CHARS) -> Language
              .filter(F.length("text") <= LONGEST_WORD)
              .groupBy("lang", "text").agg(F.count(F.lit(1)).alias("n")))
     grams = words.mapInPandas(_count_grams, "lang string, text string, size int, n long")
-    counts = (words.withColumn("size", F.lit(0)).unionByName(grams)
-              .groupBy("size", "text").agg(F.collect_list(F.struct("lang", "n")).alias("by_lang"), F.sum("n").alias("all"))
-              .filter(F.col("all") >= KNOWN_FROM).select("size", "text", F.inline("by_lang")))
-    return LanguageModel(counts.toPandas())
+    languages = sorted(row["lang"] for row in sizes.select("lang").collect())
+    counts = (words.withColumn("size", F.lit(0)).unionByName(grams).groupBy("size", "text")
+              .agg(F.array(*[F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)) for lang in languages]).alias("n"),
+                   F.sum("n").alias("all"))
+              .filter(F.col("all") >= KNOWN_FROM).select("size", "text", "n"))
+    return LanguageModel(languages, counts.toPandas())
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
