@@ -5,7 +5,9 @@ address or number gets the same surrogate in every document, and nobody
 without the key can find the original. It keeps the original's format (length,
 punctuation, letter case, digits), a name also its gender and script. If two
 originals would share a surrogate, or a surrogate equals an original, one of
-them moves on to its next surrogate.
+them moves on to its next surrogate. Should a format offer too few values, later
+surrogates are longer, so every original finds one. A secret of punctuation only
+is masked by as many asterisks.
 
 A name is recognised by its title. Where the same document mentions the person
 without it, by full name or by one part of it, that mention is replaced too.
@@ -19,8 +21,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadmill.llm.columns import bind
+from leadmill.operators.lookups import measured_size
 from leadmill.session import checkpoint_root
 
+# Replacements that deviate from an entity's first surrogate are broadcast up to this measured size.
+MAX_BROADCAST_ROWS, MAX_BROADCAST_BYTES = 500_000, 32 << 20
+
 MALE_TITLES = r"Mr\.?|Herr|Monsieur|Señor|Sr\.|г-н|господин"
 FEMALE_TITLES = r"Mrs\.?|Ms\.?|Miss|Frau|Madame|Mme|Señora|Sra\.|г-жа|госпожа"
 
@@ -66,21 +72,28 @@ def _pick(words: str, seed: Column, salt: Column | int, other_than: Column | Non
     return F.get(options, F.pmod(F.xxhash64(seed, F.lit(salt) if isinstance(salt, int) else salt), F.size(options)))
 
 
-def _disguised(value: Column, seed: Column) -> Column:
-    """``value`` with every ASCII letter and digit replaced by a draw of its kind.
+def _disguised(value: Column, seed: Column, attempt: Column) -> Column:
+    """``value`` with every letter and digit replaced by a draw of its kind.
 
-    Hexadecimal values stay hexadecimal.
+    Hexadecimal values stay hexadecimal. From the third attempt on, each one adds a digit.
     """
     is_hex = value.rlike(r"^[0-9a-f\"']*$")
 
     def draw(char: Column, i: Column) -> Column:
         def of(alphabet: str) -> Column:
             return F.substr(F.lit(alphabet), F.pmod(F.xxhash64(seed, i), F.lit(len(alphabet))) + 1, F.lit(1))
-        return (F.when(char.rlike("[0-9]"), of("0123456789"))
+        return (F.when(char.rlike(r"\p{N}"), of("0123456789"))
                 .when(is_hex & char.rlike("[a-f]"), of("abcdef"))
-                .when(char.rlike("[a-z]"), of("abcdefghijklmnopqrstuvwxyz"))
-                .when(char.rlike("[A-Z]"), of("ABCDEFGHIJKLMNOPQRSTUVWXYZ")).otherwise(char))
-    return F.array_join(F.transform(F.split(value, ""), draw), "")
+                .when(char.rlike("[A-Z]"), of("ABCDEFGHIJKLMNOPQRSTUVWXYZ"))
+                .when(char.rlike(r"\p{IsCyrillic}"), of("абвгдежзийклмнопрстуфхцчшщъыьэюя"))
+                .when(char.rlike(r"\p{L}"), of("abcdefghijklmnopqrstuvwxyz")).otherwise(char))
+    more = F.left(F.translate(seed, "abcdef", "012345"), attempt - 1)  # none before the third attempt
+    return F.concat(F.array_join(F.transform(F.split(value, ""), draw), ""), more)
+
+
+def _is_masked(unit: Column) -> Column:
+    """Whether nothing in a unit can be drawn anew."""
+    return ~F.regexp_replace(unit, F.lit(KEPT), F.lit("")).rlike(r"[\p{L}\p{N}]")
 
 
 def _units(entity: Column) -> Column:
@@ -106,6 +119,9 @@ def surrogate(unit: Column, key: str, attempt: Column) -> Column:
     kept = F.regexp_extract(unit, KEPT, 0)
     rest = F.substr(unit, F.length(kept) + 1)
     octets = [F.pmod(F.xxhash64(seeded(unit), F.lit(i)), F.lit(256)).cast("string") for i in range(3)]
+    # Private addresses first, all others from the second attempt on.
+    network = F.when(attempt == 0, 10).otherwise(F.pmod(F.xxhash64(seeded(unit), F.lit(3)), F.lit(223)) + 1).cast("string")
+    more_digits = F.left(F.translate(seeded(unit), "abcdef", "012345"), attempt - 1)
 
     def in_script(word: Column, draw: Callable[[str], Column]) -> Column:
         return F.when(word.rlike(r"\p{IsCyrillic}"), draw("cyrillic")).otherwise(draw("latin"))
@@ -126,11 +142,13 @@ def surrogate(unit: Column, key: str, attempt: Column) -> Column:
             .when(kept.isin("Mr. ", "Mrs. "), F.concat(
                 kept, F.when(kept == "Mrs. ", given_name("female")).otherwise(given_name("male")),
                 F.lit(" "), F.substring_index(rest, " ", -1)))
-            .when(unit.rlike(r"^(?:\d{1,3}\.){3}\d{1,3}$"), F.concat_ws(".", F.lit("10"), *octets))
+            .when(unit.rlike(r"^(?:\d{1,3}\.){3}\d{1,3}$"), F.concat(
+                F.concat_ws(".", network, *octets), more_digits))
             .when(unit.contains("@") & (kept == ""), F.concat(
-                _disguised(F.substring_index(unit, "@", 1), seeded(unit)), F.lit("@"),
+                _disguised(F.substring_index(unit, "@", 1), seeded(unit), attempt), F.lit("@"),
                 _pick("example.com example.net example.org", seeded(unit), -1)))
-            .otherwise(F.concat(kept, _disguised(rest, seeded(unit)))))
+            .when(_is_masked(unit), F.concat(kept, F.repeat(F.lit("*"), F.length(rest))))
+            .otherwise(F.concat(kept, _disguised(rest, seeded(unit), attempt))))
 
 
 def _replacement(entity: Column, key: str, attempts: Column) -> Column:
@@ -146,8 +164,10 @@ def colliding_entities(entities: DataFrame, key: str) -> DataFrame:
     """``entity`` and ``attempt`` (1 or more) of those whose first surrogate is taken.
 
     ``entities`` holds each unit of the originals once. Of several with one surrogate, the
-    smallest keeps it; none may take a surrogate that is itself an original.
+    smallest keeps it; none may take a surrogate that is itself an original. Masked units have no part
+    in this. All others have more surrogates to draw from with every attempt, so the search ends.
     """
+    entities = entities.filter(~_is_masked(F.col("entity")))
     originals = entities.select(F.col("entity").alias("surrogate"))
     moved = None
     current = entities.withColumn("attempt", F.lit(0))
@@ -195,6 +215,15 @@ def _without_mentions(text: Column, names: Column) -> Column:
         lambda mention: F.get(F.filter(names, lambda n: n["old"] == mention), F.lit(0))["new"])))
 
 
+def _free_names(docs: DataFrame, *names: str) -> list[str]:
+    """``names`` with as many underscores before them as keep them apart from the columns of ``docs``."""
+    taken = {c.lower() for c in docs.columns}
+    prefix = "_"
+    while any(prefix + name in taken for name in names):
+        prefix += "_"
+    return [prefix + name for name in names]
+
+
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with surrogates in ``text``; ``n_chars``, where present, is recounted.
 
@@ -202,19 +231,23 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     all other columns, the order of columns and repeated rows.
     """
     checkpoint_root(docs.sparkSession)
+    key_name, moved_name = _free_names(docs, "moved_doc", "moved")
     found = F.regexp_extract_all("text", F.lit(ENTITIES), F.lit(0))
-    entities = (docs.select(F.explode(found).alias("entity")).distinct()
-                .select(F.explode(_units(F.col("entity"))).alias("entity")).distinct().checkpoint())
-    moved = colliding_entities(entities, key)
+    # The findings of every document, to be read again without searching the texts.
+    units = (docs.select("doc_id", F.explode(found).alias("entity"))
+             .select("doc_id", F.explode(_units(F.col("entity"))).alias("entity")).distinct().checkpoint())
+    moved = colliding_entities(units.select("entity").distinct().checkpoint(), key)
     attempts = F.create_map().cast("map<string,int>")
     rows = docs
     if not moved.isEmpty():
-        per_doc = (docs.select(F.col("doc_id").alias("_moved_doc"), F.explode(found).alias("entity")).distinct()
-                   .select("_moved_doc", F.explode(_units(F.col("entity"))).alias("entity"))
-                   .join(moved, "entity").groupBy("_moved_doc")
-                   .agg(F.map_from_entries(F.collect_set(F.struct("entity", "attempt"))).alias("_moved")))
-        rows = docs.join(per_doc, F.col("doc_id").eqNullSafe(F.col("_moved_doc")), "left")
-        attempts = F.coalesce("_moved", attempts)
+        affected = units.join(moved, "entity").checkpoint()
+        size = measured_size(affected)
+        per_doc = affected.groupBy(F.col("doc_id").alias(key_name)).agg(
+            F.map_from_entries(F.collect_set(F.struct("entity", "attempt"))).alias(moved_name))
+        if size[0] <= MAX_BROADCAST_ROWS and size[1] <= MAX_BROADCAST_BYTES:
+            per_doc = F.broadcast(per_doc)  # so that no text is shuffled for a few collisions
+        rows = docs.join(per_doc, F.col("doc_id").eqNullSafe(F.col(key_name)), "left")
+        attempts = F.coalesce(moved_name, attempts)
 
     def replaced(entities: Column) -> Column:
         new = F.transform(entities, lambda e: _replacement(e, key, attempts))
