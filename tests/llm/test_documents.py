@@ -13,6 +13,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from leadmill.llm import exact_copies, line_chunks, near_copies, repeated_passages, surrogates, toxicity
 
@@ -121,20 +122,49 @@ def test_repeated_lines(spark):
 
 
 def test_repeated_lines_go_up_to_the_ends_of_a_passage(spark):
-    rng = random.Random(3)
-    lines = ["", " ", *(f"line {n}" for n in range(40))]
-    rows = [(i, "\n".join(rng.choices(lines, k=rng.randint(1, 12)))) for i in range(150)]
-    rows += [(200, "new\n" + rows[0][1] + "\nlast"), (201, "a\nb"), (202, "c\na\nb\nd"), (203, "a\nb")]
-    got = {r["doc_id"]: r for r in line_chunks.remove_repeated_chunks(table(spark, rows)).collect()}
-    seen = set()
-    for i, text in rows:
-        own, gone = text.split("\n"), set()
-        for n, pair in enumerate(zip(own, own[1:])):
-            if pair in seen and "".join(pair).strip():
-                gone |= {n, n + 1}
-            seen.add(pair)
-        kept = "\n".join(line for n, line in enumerate(own) if n not in gone)
-        assert tuple(got[i]) == (i, kept, len(own), len(gone))
+    passage = [f"line {n}" for n in range(12)] + ["", "}"]
+    rows = [(1, "\n".join(["a", *passage, "b"])), (2, "\n".join(["c", "d", *passage, "", "e"])), (3, "\n".join(passage))]
+    got = {r["doc_id"]: r["text"] for r in line_chunks.remove_repeated_chunks(table(spark, rows)).collect()}
+    assert got == {1: rows[0][1], 2: "c\nd\n\ne", 3: ""}
+
+
+def test_single_lines_stay(spark):
+    rows = [(1, "Introduction\n\nalpha"), (2, "Introduction\n\nbeta"), (3, "x = 1\n}"), (4, "y = 2\n}"), (5, "}\n}\n---\n"), (6, "}\n}\n---\n")]
+    got = {r["doc_id"]: r["text"] for r in line_chunks.remove_repeated_chunks(table(spark, rows)).collect()}
+    assert got == dict(rows)
+
+
+def test_repeated_lines_against_brute_force(spark):
+    rng = random.Random(8)
+    lines = [f"line {n}" for n in range(400)] + ["", "}", "# é"]
+    passages = [rng.choices(lines, k=rng.randint(3, 25)) for _ in range(12)]
+    texts = {i: [x for _ in range(rng.randint(1, 3)) for x in rng.choices(lines, k=rng.randint(0, 4)) + rng.choice(passages)]
+             for i in range(60)}
+    docs = table(spark, [(i, "\n".join(t)) for i, t in texts.items()])
+    chunks = sorted((r["doc_id"], r["first"], r["last"]) for r in line_chunks.line_chunks(docs).collect())
+    cuts = {i: [c[1:] for c in chunks if c[0] == i] for i in texts}
+    for i, own in cuts.items():  # chunks cover their text and hold two lines or more that count
+        assert not own or [n for a, b in own for n in range(a, b + 1)] == list(range(len(texts[i])))
+        assert all(sum(bool(re.search(r"\w", x)) for x in texts[i][a:b + 1]) > 1 for a, b in own)
+    gone, seen = defaultdict(set), {}
+    for i, first, last in chunks:
+        body = tuple(texts[i][first:last + 1])
+        if body not in seen:
+            seen[body] = i, first, last
+            continue
+        kept_id, kept_first, kept_last = seen[body]
+        # Lines around go too while they are equal, two chunks far.
+        sides = [(cuts[i], cuts[i].index((first, last))), (cuts[kept_id], cuts[kept_id].index((kept_first, kept_last)))]
+        up = min(own[n][0] - own[max(n - 2, 0)][0] for own, n in sides)
+        down = min(own[min(n + 2, len(own) - 1)][1] - own[n][1] for own, n in sides)
+        while up and texts[i][first - 1] == texts[kept_id][kept_first - 1]:
+            first, kept_first, up = first - 1, kept_first - 1, up - 1
+        while down and texts[i][last + 1] == texts[kept_id][kept_last + 1]:
+            last, kept_last, down = last + 1, kept_last + 1, down - 1
+        gone[i].update(range(first, last + 1))
+    got = {r["doc_id"]: r["text"] for r in line_chunks.remove_repeated_chunks(docs).collect()}
+    assert got == {i: "\n".join(x for n, x in enumerate(t) if n not in gone[i]) for i, t in texts.items()}
+    assert sum(map(len, gone.values())) > 300
 
 
 def test_surrogates_keep_format_and_identity(spark):
@@ -176,6 +206,28 @@ def test_surrogates_stay_distinct(spark):
     assert out == 700
 
 
+def test_every_original_finds_a_surrogate(spark):
+    # Secrets and addresses are made up for the test. Each format has fewer values than originals, or none.
+    rows = [(i, f"a@x{i}.com") for i in range(100)]                                # 78 values: one letter, three domains
+    rows += [(200 + i, f"secret=-----{i}") for i in range(10)]                     # ten values, all of them originals
+    rows += [(300, "Password: ********"), (301, 'Password: "!?!?!?"'), (302, "Password: ünïcödé"), (303, "Пароль token: пароль")]
+    docs = spark.createDataFrame([(i, t, i) for i, t in rows], "doc_id long, text string, _moved long")
+    result = surrogates.replace_personal_data(docs, "k")
+    got = {r["doc_id"]: r["text"] for r in result.collect()}
+    assert result.columns == docs.columns and len({got[i] for i in range(100)}) == 100
+    assert len({got[200 + i] for i in range(10)} - {t for _, t in rows}) == 10
+    assert (got[300], got[301]) == ("Password: ********", 'Password: "******"')
+    assert re.fullmatch("Password: [a-z]{7}", got[302]) and re.fullmatch("Пароль token: [а-яё]{6}", got[303])
+    assert got[302] != rows[-2][1] and got[303] != rows[-1][1]
+
+
+def test_a_full_range_of_ip_addresses_is_left(spark):
+    taken = spark.createDataFrame([("1.2.3.4",)], "entity string")
+    first, second, fourth = (taken.select(surrogates.surrogate(F.col("entity"), "k", F.lit(n))).head()[0] for n in (0, 1, 3))
+    assert first.startswith("10.") and not second.startswith("10.")
+    assert re.fullmatch(r"\d+\.\d+\.\d+\.\d{3,5}", fourth)  # two digits more than an address has
+
+
 def test_a_family_name_keeps_one_surrogate(spark):
     # More given names than a draw has to offer; the people are made up for the test.
     given = [a + b for a in ("Jo", "Ka", "Li", "Mo", "Ta", "Ru") for b in ("ran", "bel", "dim", "fos", "gul", "wen", "zik")]
