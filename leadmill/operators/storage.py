@@ -1,10 +1,8 @@
 """Projection of qualified wide rows into the four stored tables.
 
 A stored lead is written once, as one wide row holding lead, verification,
-research and score together: a batch is then visible whole or not at all,
-which separate Parquet tables could not guarantee. The leads, scores,
-validations and enrichments tables are projections of those rows. Each new
-row gets a surrogate id above the largest existing one.
+research and score together. The leads, scores, validations and enrichments
+tables are projections of those rows, which bring their surrogate ``id`` along.
 """
 
 from __future__ import annotations
@@ -35,7 +33,7 @@ def typed(rows: DataFrame, table: str) -> DataFrame:
 def lead_rows(wide: DataFrame, as_of: dt.datetime) -> DataFrame:
     """leads rows: seven content columns filled, the others NULL."""
     return wide.select(
-        "lead_id", "full_name", "email", "company", "role", "sector", "source", "raw_data",
+        "id", "lead_id", "full_name", "email", "company", "role", "sector", "source", "raw_data",
         *[_null_text().alias(c) for c in ("first_name", "last_name", "phone", "linkedin_url",
                                        "seniority", "company_size", "location")],
         _stamp(as_of).alias("created_at"), _stamp(as_of).alias("updated_at"))
@@ -44,7 +42,7 @@ def lead_rows(wide: DataFrame, as_of: dt.datetime) -> DataFrame:
 def score_rows(wide: DataFrame, model_label: str, as_of: dt.datetime) -> DataFrame:
     """scores rows: the seven score fields (fallback values included) and the model label."""
     return wide.select(
-        "lead_id", "score", "tier", "fit_score", "intent_score", "timing_score", "rationale",
+        "id", "lead_id", "score", "tier", "fit_score", "intent_score", "timing_score", "rationale",
         "personalization_hook", F.lit(model_label).alias("model_used"),
         _stamp(as_of).alias("scored_at"))
 
@@ -52,7 +50,7 @@ def score_rows(wide: DataFrame, model_label: str, as_of: dt.datetime) -> DataFra
 def validation_rows(wide: DataFrame, as_of: dt.datetime) -> DataFrame:
     """validations rows: the verification that let the lead through."""
     return wide.select(
-        "lead_id", "email_status", "hunter_score", F.lit(None).cast("decimal(6,2)").alias("mbv_score"),
+        "id", "lead_id", "email_status", "hunter_score", F.lit(None).cast("decimal(6,2)").alias("mbv_score"),
         "is_catch_all", F.lit(False).alias("mx_found"), "deliverable",
         _stamp(as_of).alias("validated_at"))
 
@@ -60,7 +58,7 @@ def validation_rows(wide: DataFrame, as_of: dt.datetime) -> DataFrame:
 def enrichment_rows(wide: DataFrame, provider_label: str, as_of: dt.datetime) -> DataFrame:
     """enrichments rows: the full research text and the raw answer it came from."""
     return wide.select(
-        "lead_id", F.lit(provider_label).alias("provider"), "company_desc",
+        "id", "lead_id", F.lit(provider_label).alias("provider"), "company_desc",
         *[_null_text().alias(c) for c in ("recent_news", "tech_stack", "funding_info")],
         F.lit(None).cast("bigint").alias("employee_count"), _null_text().alias("revenue_range"),
         "raw_response", _stamp(as_of).alias("enriched_at"))

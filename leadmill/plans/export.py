@@ -30,18 +30,6 @@ from leadmill.sources.tables import Tables
 _WS = (r"[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
        r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]")
 
-# Leads with a score in tiers A or B and a deliverable validation: one row
-# per (lead, score, validation) triple.
-EXPORTABLE_LEADS_SQL = """
-SELECT l.id AS lead_row_id, s.id AS score_id, v.id AS validation_id, l.lead_id,
-       l.first_name, l.last_name, l.email, l.phone, l.company, l.sector,
-       s.score, s.tier, s.personalization_hook
-FROM leads l
-JOIN scores s ON l.lead_id = s.lead_id
-JOIN validations v ON l.lead_id = v.lead_id
-WHERE s.tier IN ('A', 'B') AND v.deliverable = TRUE
-"""
-
 FILTER_EXPORTABLE_SQL = """
 SELECT l.id AS lead_row_id, s.id AS score_id, v.id AS validation_id, s.tier
 FROM leads l
@@ -265,26 +253,44 @@ def intake_to_contacts(spark: SparkSession, tables_dir: str, out_dir: str | None
     return contacts.select(*C.contact_columns(contacts), "score")
 
 
+def _unverified(leads: DataFrame, verified: DataFrame) -> DataFrame:
+    """(lead_id, email) of leads without a verification. The row with the smallest id gives the address."""
+    return (leads.filter(F.col("lead_id").isNotNull()).groupBy("lead_id")
+            .agg(T.lower_email_domain(F.min_by("email", "id")).alias("email"))
+            .join(verified.select("lead_id"), "lead_id", "left_anti"))
+
+
 def backfill_validations(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                          run_id: str = "backfill-0") -> DataFrame:
     """Store the recorded answer for leads that have no email verification yet;
-    return the new validations. A second run adds nothing."""
+    return the new validations. A second run adds nothing.
+
+    ``unverified_leads`` lists the addresses that have no recorded answer.
+    """
     t = Tables(spark, tables_dir)
     store = Store(spark, out_dir or work_dir(spark, "backfill"))
     verified = t.validations.select("lead_id").unionByName(
         store.others("validations", run_id).select("lead_id"))
-    addresses = (t.leads.filter(F.col("lead_id").isNotNull()).groupBy("lead_id")
-                 .agg(T.lower_email_domain(F.min_by("email", "id")).alias("email"))
-                 .join(verified, "lead_id", "left_anti").filter(F.col("email").isNotNull()))
-    new = addresses.join(decode_verification(t.verifier_responses), "email").select(
+    new = _unverified(t.leads, verified).join(decode_verification(t.verifier_responses), "email").select(
         F.lit(0).alias("id"), "lead_id", F.col("status").alias("email_status"), "hunter_score",
         F.lit(None).cast("decimal(6,2)").alias("mbv_score"), "is_catch_all",
         F.lit(False).alias("mx_found"), "deliverable", F.col("fetched_at").alias("validated_at"))
-    taken = max(int(t.column_max("validations", "id") or 0), store.max_ids_before(run_id).get("validations", 0))
-    store.record_max_ids(run_id, {"validations": store.write_run_with_ids("validations", new, run_id, taken)})
+    store.write_run_with_ids("validations", new, run_id, int(t.column_max("validations", "id") or 0))
     return store.read_run("validations", run_id).drop("run_id")
 
 
+def unverified_leads(spark: SparkSession, tables_dir: str, runs_dir: str | None = None) -> DataFrame:
+    """Addresses that need a verifier call before their leads can be exported, with the number of leads.
+
+    These leads have no verification, and no answer is recorded for the address. ``runs_dir`` adds
+    what jobs have stored there.
+    """
+    t = Tables(spark, tables_dir, runs_dir)
+    return (_unverified(t.leads, t.validations).filter(F.contains("email", F.lit("@")))
+            .groupBy("email").agg(F.count(F.lit(1)).alias("leads"))
+            .join(t.verifier_responses.select("email"), "email", "left_anti"))
+
+
 def keep_export(store: Store, leads: DataFrame, scores: DataFrame, validations: DataFrame,
                 run_id: str) -> DataFrame:
     """Keep the contact list of these tables as ``run_id`` of ``contacts``; return it.

@@ -196,7 +196,7 @@ def enrol_leads(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     the new enrolments; a second run adds nothing.
 
     Existing enrolments are the stored table plus every earlier run; the run's
-    own partition is replaced on rerun.
+    own rows are replaced on rerun.
     """
     t = Tables(spark, tables_dir)
     store = Store(spark, out_dir or work_dir(spark, "enrolments"))
@@ -204,9 +204,6 @@ def enrol_leads(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     existing = t.campaign_leads.select(*K.PAIR).unionByName(
         store.others("campaign_leads", run_id, CAMPAIGN_LEADS).select(*K.PAIR))
     new = K.enrol_leads(leads, t.campaigns, existing).withColumn("id", F.lit(0))
-    taken = max(int(t.column_max("campaign_leads", "id") or 0),
-                store.max_ids_before(run_id).get("campaign_leads", 0))
-    store.record_max_ids(run_id, {
-        "campaign_leads": store.write_run_with_ids("campaign_leads", new, run_id, taken)})
+    store.write_run_with_ids("campaign_leads", new, run_id, int(t.column_max("campaign_leads", "id") or 0))
     return store.read_run("campaign_leads", run_id, CAMPAIGN_LEADS).select(
         "campaign_id", "lead_id", "touch_number", "status")

@@ -10,7 +10,8 @@ output folder, one partition per run of each table:
 * ``leads``, ``scores``, ``validations``, ``enrichments`` - projections of
   the wide rows with surrogate ids above every existing id.
 
-Rerunning a run overwrites its own partitions, so it never adds rows.
+All tables of a run appear at the same moment, once the last one is complete.
+Rerunning a run replaces its rows, so it never adds any.
 Research and scoring are only looked up for accepted (deliverable) leads.
 """
 
@@ -60,27 +61,22 @@ def qualify_batch(spark: SparkSession, submissions: DataFrame, responses: Tables
                       responses.scoring_responses, threshold=settings.threshold,
                       reject_catch_all=settings.reject_catch_all, model_label=settings.model_label,
                       persist=True, own_answers=own_answers)
-    run = settings.run_id
     try:
-        store.write_run("qualified", q.wide, run)
-        store.write_run("outcomes", q.outcomes, run)
-        store.write_run("dead_letters",
-                        q.invalid.select("submission_id", "received_at", "payload", "errors"), run)
-        wide = store.read_run("qualified", run, QUALIFIED)
-        projections = {
-            "leads": storage.lead_rows(wide, settings.as_of),
-            "scores": storage.score_rows(wide, settings.model_label, settings.as_of),
-            "validations": storage.validation_rows(wide, settings.as_of),
-            "enrichments": storage.enrichment_rows(wide, settings.provider_label, settings.as_of),
-        }
-        taken = base.column_maxima(list(projections), "id") if base is not None else {}
-        earlier = store.max_ids_before(run)
-        written = {}
-        for table, rows in projections.items():
-            start = max(taken.get(table, 0), earlier.get(table, 0))
-            written[table] = store.write_run_with_ids(
-                table, storage.typed(rows.withColumn("id", F.lit(0)), table), run, start)
-        store.record_max_ids(run, written)
+        with store.run(settings.run_id) as run:
+            run.write("qualified", q.wide)
+            run.write("outcomes", q.outcomes)
+            run.write("dead_letters", q.invalid.select("submission_id", "received_at", "payload", "errors"))
+            taken = base.column_maxima(list(STORED_TABLES), "id") if base is not None else {}
+            # One number per stored lead, used as id in each of the four tables.
+            wide = run.numbered(run.read("qualified", QUALIFIED), max(taken.values(), default=0))
+            projections = {
+                "leads": storage.lead_rows(wide, settings.as_of),
+                "scores": storage.score_rows(wide, settings.model_label, settings.as_of),
+                "validations": storage.validation_rows(wide, settings.as_of),
+                "enrichments": storage.enrichment_rows(wide, settings.provider_label, settings.as_of),
+            }
+            for table, rows in projections.items():
+                run.write(table, storage.typed(rows, table))
     finally:
         q.release()
     return store

@@ -1,102 +1,186 @@
-"""Append-only stored tables with idempotent runs.
+"""Append-only stored tables whose runs appear all at once.
 
-Each table lives in its own folder, partitioned by ``run_id``. A run overwrites
-only its own partition, so rerunning a run replaces its rows instead of adding
-them, also when the rerun has none, and other runs are untouched.
-Readers see a partition only once its write job has committed.
+A run writes its tables to folders of its own, which no reader looks at. When
+all are complete, one small file, the run's mark, names them, and from then on
+every reader sees the run in all its tables. A run that stops before leaves
+nothing visible, wherever it stops.
+
+A rerun gets a new mark, which replaces the earlier one of the same run. Several
+runs may write at the same time: each claims its surrogate ids in advance.
 """
 
 from __future__ import annotations
 
-from urllib.parse import quote
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, field
+from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from leadmill.session import checkpoint_root, work_dir
+from leadmill.sources.files import SharedFolder
 from leadmill.sources.schemas import TABLES
 
 RUN_COLUMN = "run_id"
+ROW_COLUMN = "_row"  # a stored row's place in the job that wrote it
+
+
+@dataclass
+class Mark:
+    """What one finished run made visible."""
+    run_id: str
+    number: int
+    attempt: str
+    first_id: int
+    ids: int
+    tables: list[str]
+
+    @property
+    def name(self) -> str:
+        """The mark is an empty file; everything is in its name, so a listing tells all runs."""
+        return (f"{RUN_COLUMN}={quote(self.run_id, safe=' ')}/"
+                f"{self.number:06d}.{self.attempt}.{self.first_id}.{self.ids}.{'+'.join(self.tables)}")
+
+    @classmethod
+    def read(cls, name: str) -> Mark:
+        run, _, rest = name.partition("/")
+        number, attempt, first_id, ids, tables = rest.split(".")
+        return cls(unquote(run.removeprefix(f"{RUN_COLUMN}=")), int(number), attempt, int(first_id), int(ids),
+                   tables.split("+"))
+
+
+@dataclass
+class Run:
+    """A run that is being written. Nobody else sees it before it is finished."""
+    store: Store
+    run_id: str
+    attempt: str = field(default_factory=lambda: uuid.uuid4().hex)
+    tables: list[str] = field(default_factory=list)
+    first_id: int = 0
+    ids: int = 0
+
+    def write(self, table: str, rows: DataFrame) -> None:
+        """Write the run's rows of ``table``, be they none."""
+        rows = rows.drop(RUN_COLUMN).withColumn(ROW_COLUMN, F.monotonically_increasing_id())
+        rows.write.mode("overwrite").parquet(self.store.folder(table, self.run_id, self.attempt))
+        self.tables.append(table)
+
+    def read(self, table: str, columns: StructType | None = None) -> DataFrame:
+        schema = self.store.schema(table, columns).add(ROW_COLUMN, LongType())
+        return self.store.read_folders(table, schema, [(self.run_id, self.attempt)])
+
+    def numbered(self, rows: DataFrame, above: int = 0, id_col: str = "id") -> DataFrame:
+        """Rows of :meth:`read` with ids without gaps, from a range that this run claims for itself.
+
+        A rerun with no more rows than before takes the ids of the run that it replaces.
+        """
+        checkpoint_root(self.store.spark)
+        task = F.shiftrightunsigned(ROW_COLUMN, 33)
+        before = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+        # One row for each task that wrote the table.
+        sizes = (rows.groupBy(task.alias("_task")).agg(F.count(F.lit(1)).alias("_n"))
+                 .withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).checkpoint())
+        if not self.ids:
+            self.ids = int(sizes.agg(F.sum("_n")).head()[0] or 0)
+            earlier = self.store.mark(self.run_id)
+            fits = earlier is not None and earlier.ids >= self.ids and earlier.first_id > above
+            self.first_id = earlier.first_id if fits else self.store.claim_ids(self.ids, above)
+        place = F.col(ROW_COLUMN).bitwiseAND(F.lit((1 << 33) - 1))
+        return (rows.join(F.broadcast(sizes), task == F.col("_task"))
+                .withColumn(id_col, F.col("_before") + place + F.lit(self.first_id)).drop("_task", "_n", "_before"))
+
+    def finish(self) -> None:
+        """Make all written tables visible at once."""
+        earlier = self.store.mark(self.run_id)
+        self.store.marks.publish(Mark(self.run_id, earlier.number + 1 if earlier else 1, self.attempt,
+                                      self.first_id, self.ids, self.tables).name)
 
 
 class Store:
-    """Stored tables under ``root``: ``root/<table>/run_id=<run>/part-*.parquet``."""
+    """Stored tables under ``root``: ``root/<table>/run_id=<run>/attempt=<attempt>/part-*.parquet``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.marks = SharedFolder(spark, f"{self.root}/_runs")
+        self.claims = SharedFolder(spark, f"{self.root}/_ids")
 
-    def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
+    def folder(self, table: str, run_id: str, attempt: str) -> str:
+        return f"{self.root}/{table}/{RUN_COLUMN}={quote(run_id, safe=' ')}/attempt={attempt}"
 
     def schema(self, table: str, columns: StructType | None = None) -> StructType:
         base = columns or TABLES[table]
         return StructType([*base.fields, StructField(RUN_COLUMN, StringType(), True)])
 
-    def exists(self, table: str) -> bool:
-        """Whether any run of ``table`` has been written (on any Hadoop file system)."""
-        return self._exists(self.path(table))
+    # --- reading ---------------------------------------------------------------
 
-    def _exists(self, location: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(location)
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(path))
+    def finished(self, table: str | None = None) -> dict[str, Mark]:
+        """The latest mark of every finished run, or of every run that wrote ``table``."""
+        found: dict[str, Mark] = {}
+        for mark in map(Mark.read, self.marks.names(recursive=True)):
+            if table is None or table in mark.tables:
+                found[mark.run_id] = max(mark, found.get(mark.run_id, mark), key=lambda m: (m.number, m.attempt))
+        return found
 
-    def read(self, table: str, columns: StructType | None = None) -> DataFrame:
-        """All committed runs of a table; an empty frame when nothing was written."""
-        schema = self.schema(table, columns)
-        if not self.exists(table):
+    def mark(self, run_id: str) -> Mark | None:
+        return self.finished().get(run_id)
+
+    def read_folders(self, table: str, schema: StructType, runs: list[tuple[str, str]]) -> DataFrame:
+        if not runs:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.path(table))
+        return (self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}")
+                .parquet(*[self.folder(table, run_id, attempt) for run_id, attempt in runs])
+                .select(*schema.names))
+
+    def read(self, table: str, columns: StructType | None = None) -> DataFrame:
+        """All finished runs of a table; an empty frame when there are none."""
+        runs = [(m.run_id, m.attempt) for m in self.finished(table).values()]
+        return self.read_folders(table, self.schema(table, columns), runs)
 
     def read_run(self, table: str, run_id: str, columns: StructType | None = None) -> DataFrame:
-        return self.read(table, columns).filter(F.col(RUN_COLUMN) == run_id)
+        runs = [(m.run_id, m.attempt) for m in self.finished(table).values() if m.run_id == run_id]
+        return self.read_folders(table, self.schema(table, columns), runs)
 
     def others(self, table: str, run_id: str, columns: StructType | None = None) -> DataFrame:
         """Rows of every run except ``run_id`` (what a rerun of it builds on)."""
-        return self.read(table, columns).filter(F.col(RUN_COLUMN) != run_id)
+        runs = [(m.run_id, m.attempt) for m in self.finished(table).values() if m.run_id != run_id]
+        return self.read_folders(table, self.schema(table, columns), runs)
+
+    # --- writing ---------------------------------------------------------------
+
+    @contextmanager
+    def run(self, run_id: str) -> Iterator[Run]:
+        """Write the tables of one run; they appear together when the block ends without an error."""
+        run = Run(self, run_id)
+        yield run
+        run.finish()
 
     def write_run(self, table: str, rows: DataFrame, run_id: str) -> None:
         """Replace the rows of ``run_id`` in ``table`` with ``rows``, be they none."""
-        rows.drop(RUN_COLUMN).write.mode("overwrite").parquet(
-            f"{self.path(table)}/{RUN_COLUMN}={quote(run_id, safe=' ')}")
-
-    # --- surrogate ids ---------------------------------------------------------
-    # Each run's largest id per table is kept in a side table (one row per
-    # run and table), so a new run finds the ids already taken from one row
-    # per earlier run instead of scanning every stored id: a stream with
-    # thousands of batches stays linear.
-
-    def _ids_path(self) -> str:
-        return f"{self.root}/_ids"
-
-    def max_ids_before(self, run_id: str) -> dict[str, int]:
-        """Largest id per table over every run except ``run_id`` (one small job)."""
-        if not self._exists(self._ids_path()):
-            return {}
-        ids = self.spark.read.schema("table_name string, max_id bigint, run_id string") \
-            .parquet(self._ids_path())
-        rows = (ids.filter(F.col(RUN_COLUMN) != run_id).groupBy("table_name")
-                .agg(F.max("max_id").alias("max_id")).collect())
-        return {r["table_name"]: int(r["max_id"] or 0) for r in rows}
-
-    def write_run_with_ids(self, table: str, rows: DataFrame, run_id: str, start_after: int,
-                           id_col: str = "id") -> int:
-        """Write ``rows`` as run ``run_id`` with distinct ids above ``start_after``;
-        return the largest id written (observed during the write, no second pass).
-
-        ``rows`` must carry ``id_col`` as a placeholder; its values are replaced.
+        with self.run(run_id) as run:
+            run.write(table, rows)
+
+    def write_run_with_ids(self, table: str, rows: DataFrame, run_id: str, above: int, id_col: str = "id") -> None:
+        """The same with new values in ``id_col``, all larger than ``above``."""
+        staged = f"{work_dir(self.spark, 'numbering')}/rows"
+        rows.withColumn(ROW_COLUMN, F.monotonically_increasing_id()).write.parquet(staged)
+        with self.run(run_id) as run:
+            numbered = run.numbered(self.spark.read.parquet(staged), above, id_col)
+            run.write(table, numbered.select(*rows.columns))
+
+    def claim_ids(self, count: int, above: int = 0) -> int:
+        """First of ``count`` ids that no other run gets, all larger than ``above``.
+
+        Claims are numbered files that say where a range ends. Only one run can create the next one;
+        a run that comes second tries again behind it.
         """
-        numbered = rows.withColumn(id_col, F.monotonically_increasing_id() + F.lit(start_after + 1))
-        seen = Observation(f"max_{table}_{run_id}")
-        self.write_run(table, numbered.observe(seen, F.max(id_col).alias("max_id")), run_id)
-        return int(seen.get.get("max_id") or start_after)
-
-    def record_max_ids(self, run_id: str, max_ids: dict[str, int]) -> None:
-        """Remember the largest id per table of ``run_id`` (replaces a rerun's record)."""
-        rows = [(t, int(v)) for t, v in max_ids.items()]
-        (self.spark.createDataFrame(rows, "table_name string, max_id bigint")
-         .withColumn(RUN_COLUMN, F.lit(run_id)).coalesce(1).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(RUN_COLUMN)
-         .parquet(self._ids_path()))
+        while True:
+            claims = self.claims.names()
+            end = int(self.claims.line(claims[-1])) if claims else 0
+            first = max(end, above) + 1
+            if self.claims.publish(f"{int(claims[-1]) + 1 if claims else 1:012d}", str(first + count - 1)):
+                return first

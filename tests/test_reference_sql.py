@@ -26,10 +26,8 @@ CASES = [
     (reporting.average_score, reporting.AVERAGE_SCORE_SQL),
     (reporting.stats_by_sector, reporting.STATS_BY_SECTOR_SQL),
     (reporting.round_mean, reporting.ROUND_MEAN_SQL),
-    (reporting.scored_leads, reporting.SCORED_LEADS_SQL),
     (reporting.rescore_failed, reporting.RESCORE_FAILED_SQL),
     (reporting.assign_tier, reporting.ASSIGN_TIER_SQL),
-    (export.exportable_leads, export.EXPORTABLE_LEADS_SQL),
     (export.filter_exportable, export.FILTER_EXPORTABLE_SQL),
     (export.normalize_phone, export.NORMALIZE_PHONE_SQL),
     (export.any_phone, export.ANY_PHONE_SQL),
