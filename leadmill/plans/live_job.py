@@ -3,6 +3,10 @@
 Each service is asked only for what the answers before it leave open: research
 and scoring for deliverable addresses only. The answers are saved in the form of
 the recorded-response tables, and the batch job then qualifies from them.
+
+Calls cost money, so every task saves its answers as soon as it ends. A job that
+was broken off, even without a chance to tidy up, goes on from there when it is
+started again with the same output folder.
 """
 
 from __future__ import annotations
@@ -13,10 +17,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadmill.operators.fetch import Client, fetch_responses
+from leadmill.operators.fetch import RESPONSE_SCHEMA, Client, fetch_responses
 from leadmill.operators.qualify import Qualification
 from leadmill.plans.qualify_job import RunSettings, qualify_batch
 from leadmill.session import work_dir
+from leadmill.sources.files import SharedFolder
 from leadmill.sources.schemas import TABLES
 from leadmill.sources.store import Store
 from leadmill.sources.tables import Tables
@@ -32,6 +37,25 @@ ANSWERS = {"verifier": ("verifier_responses", "email"), "research": ("enrichment
            "scoring": ("scoring_responses", "submission_id")}
 
 
+# Finished tasks move their files to the output folder themselves, instead of
+# leaving that to the end of the job.
+SAVE_PER_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+
+
+def save_answers(spark: SparkSession, requests: DataFrame, service: Service, timeout: float | None,
+                 path: str) -> DataFrame:
+    """Call ``service`` for the ``requests`` without a saved answer under ``path``; return all answers.
+
+    A failed call counts as answered. At most the calls of unfinished tasks are repeated after a
+    stop, so a service with more ``partitions`` loses fewer of them.
+    """
+    if SharedFolder(spark, path).names():
+        saved = spark.read.schema(RESPONSE_SCHEMA).parquet(path).select("request_key")
+        requests = requests.join(saved, "request_key", "left_anti")
+    service(requests, timeout).write.mode("append").options(**SAVE_PER_TASK).parquet(path)
+    return spark.read.schema(RESPONSE_SCHEMA).parquet(path)
+
+
 def remote_service(client_factory: Callable[[], Client], partitions: int | None = None,
                    min_interval: float = 0.0) -> Service:
     """A service reached through a client that each task builds for itself."""
@@ -47,7 +71,7 @@ def qualify_live(spark: SparkSession, submissions: DataFrame, services: Mapping[
     """Call 'verifier', 'research' and 'scoring', then qualify from their answers.
 
     Writes the three response tables and the tables of the batch job under
-    ``out_dir``. Returns one row per call: (service, request_key, body, failed). A
+    ``out_dir``; answers already saved there are used again. Returns one row per call: (service, request_key, body, failed). A
     failed call has no answer and never stops the others. Payloads are parsed
     again before each service, which costs little beside the calls.
     """
@@ -64,10 +88,7 @@ def qualify_live(spark: SparkSession, submissions: DataFrame, services: Mapping[
     def ask(service: str, requests: DataFrame) -> None:
         table, key = ANSWERS[service]
         rows = requests.select(F.col(key).cast("string").alias("request_key"), "request")
-        # Written before use: evaluating the plan again would repeat the calls.
-        path = f"{out_dir}/calls/{service}"
-        services[service](rows, timeouts.get(service)).write.mode("overwrite").parquet(path)
-        done = spark.read.parquet(path)
+        done = save_answers(spark, rows, services[service], timeouts.get(service), f"{out_dir}/calls/{service}")
         done.filter("error IS NULL").select(
             F.monotonically_increasing_id().alias("response_id"),
             F.col("request_key").cast(TABLES[table][key].dataType).alias(key), "fetched_at", "body",

@@ -19,15 +19,11 @@ class SharedFolder:
     def _path(self, name: str | None = None):
         return self.jvm.org.apache.hadoop.fs.Path(self.path if name is None else f"{self.path}/{name}")
 
-    def names(self, recursive: bool = False) -> list[str]:
-        """Names of the finished files, with their folders below this one if ``recursive``."""
+    def names(self) -> list[str]:
+        """Names of the finished files, sorted."""
         if not self.fs.exists(self._path()):
             return []
-        root = self.fs.makeQualified(self._path()).toUri().getPath()
-        found, names = self.fs.listFiles(self._path(), recursive), []
-        while found.hasNext():
-            names.append(found.next().getPath().toUri().getPath()[len(root):].lstrip("/"))
-        return sorted(n for n in names if not n.rsplit("/", 1)[-1].startswith("."))
+        return sorted(n for n in (f.getPath().getName() for f in self.fs.listStatus(self._path())) if n[0] not in "._")
 
     def line(self, name: str) -> str:
         reader = self.jvm.java.io.BufferedReader(self.jvm.java.io.InputStreamReader(self.fs.open(self._path(name)), "UTF-8"))
@@ -42,8 +38,7 @@ class SharedFolder:
         The content is written under a hidden name first. Renaming refuses to replace a file on
         distributed file systems; a local one replaces it silently, so there a hard link is set instead.
         """
-        folder, _, last = name.rpartition("/")
-        hidden = self._path(f"{folder}/.{uuid.uuid4().hex}" if folder else f".{uuid.uuid4().hex}")
+        hidden = self._path(f".{uuid.uuid4().hex}")
         out = self.fs.create(hidden, False)
         out.write(bytearray(line.encode()))
         out.close()

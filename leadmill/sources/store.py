@@ -42,13 +42,12 @@ class Mark:
     @property
     def name(self) -> str:
         """The mark is an empty file; everything is in its name, so a listing tells all runs."""
-        return (f"{RUN_COLUMN}={quote(self.run_id, safe=' ')}/"
-                f"{self.number:06d}.{self.attempt}.{self.first_id}.{self.ids}.{'+'.join(self.tables)}")
+        return (f"{RUN_COLUMN}={quote(self.run_id, safe=' ')}.{self.number}.{self.attempt}."
+                f"{self.first_id}.{self.ids}.{'+'.join(self.tables)}")
 
     @classmethod
     def read(cls, name: str) -> Mark:
-        run, _, rest = name.partition("/")
-        number, attempt, first_id, ids, tables = rest.split(".")
+        run, number, attempt, first_id, ids, tables = name.rsplit(".", 5)
         return cls(unquote(run.removeprefix(f"{RUN_COLUMN}=")), int(number), attempt, int(first_id), int(ids),
                    tables.split("+"))
 
@@ -121,7 +120,7 @@ class Store:
     def finished(self, table: str | None = None) -> dict[str, Mark]:
         """The latest mark of every finished run, or of every run that wrote ``table``."""
         found: dict[str, Mark] = {}
-        for mark in map(Mark.read, self.marks.names(recursive=True)):
+        for mark in map(Mark.read, self.marks.names()):
             if table is None or table in mark.tables:
                 found[mark.run_id] = max(mark, found.get(mark.run_id, mark), key=lambda m: (m.number, m.attempt))
         return found
