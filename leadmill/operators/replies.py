@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadmill.operators.campaigns import contacted_members, with_known_score
+from leadmill.session import work_dir
 
 LEAD_TEXTS = ("sector", "seniority", "company_size", "source")
 SCORE_TEXTS = ("tier", "model_used")
@@ -53,10 +54,15 @@ def learn_replies(campaign_leads: DataFrame, events: DataFrame, leads: DataFrame
     rows = with_features(members, leads, scores).withColumn("label", F.col("replied").cast("double"))
     prior = leads.sparkSession.createDataFrame([(0.0,), (1.0,)], "label double")
     inputs = ["scored", *SCORE_NUMBERS, *SCORE_TEXTS, *LEAD_TEXTS]
-    return Pipeline(stages=[
+    fitted = Pipeline(stages=[
         FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=HASH_SLOTS),
         LogisticRegression(regParam=PENALTY, maxIter=50),
     ]).fit(rows.select("label", *inputs).unionByName(prior, allowMissingColumns=True))
+    # A fitted model refers to its session, which cannot be sent to executors once it has observed a
+    # metric. The stored model does not.
+    path = f"{work_dir(leads.sparkSession, 'reply-model')}/model"
+    fitted.save(path)
+    return PipelineModel.load(path)
 
 
 def reply_chances(model: PipelineModel, campaign_leads: DataFrame, events: DataFrame, leads: DataFrame,
