@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from leadmill.operators.contacts import contact_columns, export_order
+from leadmill.sources.files import SharedFolder
 
 CSV_WRITE_OPTIONS = {
     "sep": ";", "header": "true", "quote": '"', "escape": '"', "emptyValue": "",
@@ -32,18 +33,22 @@ CSV_READ_OPTIONS = {
 def write_contacts_csv(ranked: DataFrame, path: str, single_file: bool = True) -> int:
     """Write ranked contacts in export order; return the number written.
 
-    ``single_file`` writes one file (one writer task, as a CRM import needs);
-    otherwise the range-sorted partitions become ordered part files
-    (part-00000, part-00001, ...) written in parallel. The count comes from an
-    observed metric of the write itself, not a second pass.
+    Range-sorted partitions become ordered part files (part-00000,
+    part-00001, ...), written in parallel. ``single_file``, as a CRM import
+    needs, then joins them to one file without sorting or parsing them again;
+    until it returns, the folder holds parts without a header line. The count
+    comes from an observed metric of the write itself, not a second pass.
     """
-    ordered = (ranked.repartition(1).sortWithinPartitions(*export_order()) if single_file
-               else ranked.orderBy(*export_order()))
-    out = ordered.select(*contact_columns(ranked))
+    out = ranked.orderBy(*export_order()).select(*contact_columns(ranked))
     observed = Observation("contacts_written")
-    out = out.observe(observed, F.count(F.lit(1)).alias("contacts"))
-    out.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    options = {**CSV_WRITE_OPTIONS, "header": str(not single_file).lower()}
+    (out.observe(observed, F.count(F.lit(1)).alias("contacts"))
+     .write.mode("overwrite").options(**options).csv(path))
     written = int(observed.get["contacts"])
+    if single_file:
+        folder = SharedFolder(ranked.sparkSession, path)
+        parts = sorted(folder.names(), key=lambda name: int(name.split("-")[1]))
+        folder.join(parts, "contacts.csv", CSV_WRITE_OPTIONS["sep"].join(out.columns))
     logging.getLogger(__name__).info("%d contacts written to %s", written, path)
     return written
 

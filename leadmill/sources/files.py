@@ -7,6 +7,8 @@ import uuid
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+LINKING = ("hdfs", "viewfs")  # file systems that join files without copying them
+
 
 class SharedFolder:
     """Files directly under one folder, each of one line and written once."""
@@ -57,3 +59,34 @@ class SharedFolder:
         if self.fs.exists(hidden):
             self.fs.delete(hidden, False)
         return done
+
+    def remove(self, name: str) -> None:
+        """Delete a file that the caller's own job has written."""
+        self.fs.delete(self._path(name), False)
+
+    def join(self, names: list[str], target: str, line: str) -> None:
+        """Join files of this folder, which the caller's own job has written, to one: ``line``, then their bytes.
+
+        A distributed file system links the blocks without reading them. Where it has no such
+        operation, as local folders and object stores, the bytes are copied through a small buffer.
+        """
+        parts = [p for p in map(self._path, names) if self.fs.getFileStatus(p).getLen() > 0]
+        out = self.fs.create(self._path(target), True)
+        try:
+            out.write(bytearray(f"{line}\n".encode()))
+            if self.fs.getUri().getScheme() not in LINKING:
+                for part in parts:
+                    data = self.fs.open(part)
+                    try:
+                        self.jvm.org.apache.hadoop.io.IOUtils.copyBytes(data, out, 1 << 20, False)
+                    finally:
+                        data.close()
+        finally:
+            out.close()
+        if self.fs.getUri().getScheme() in LINKING and parts:
+            array = self.jvm.java.lang.reflect.Array.newInstance(parts[0].getClass(), len(parts))
+            for i, part in enumerate(parts):
+                array[i] = part
+            self.fs.concat(self._path(target), array)
+        for name in names:
+            self.remove(name)

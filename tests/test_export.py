@@ -91,7 +91,7 @@ def test_contact_file_bytes_and_read_back(spark, tables):
     ranked = C.ranked_contacts(*tables)
     path = work_dir(spark, "test-contacts") + "/out"
     assert write_contacts_csv(ranked, path) == 2
-    files = glob.glob(os.path.join(path.replace("file:", "", 1), "part-*.csv"))
+    files = glob.glob(os.path.join(path.replace("file:", "", 1), "*.csv"))
     assert len(files) == 1
     with open(files[0], "rb") as fh:
         data = fh.read()
@@ -101,3 +101,26 @@ def test_contact_file_bytes_and_read_back(spark, tables):
     back = read_contacts_csv(spark, path, C.contact_columns(ranked)).collect()
     assert [(r["line_no"], r["EMAIL"], r["PRENOM"], r["NOM"]) for r in sorted(back, key=lambda r: r["line_no"])] \
         == [(1, "carl@example.com", "", 'O"N;X'), (2, "ann@example.com", "Annie", "OTHER")]
+
+
+def test_one_file_of_many_parts_has_the_bytes_of_the_sorted_list(spark):
+    # Made-up contacts for the test; equal scores are ordered by lead_id.
+    rows = [(f"p{i}@example.com", f"É;{i}", "N", i % 7 or None, f"L{i:05d}") for i in range(3000)]
+    ranked = spark.createDataFrame(rows, "EMAIL string, PRENOM string, NOM string, score int, lead_id string")
+    path = work_dir(spark, "test-joined") + "/out"
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # keeps small partitions apart
+    try:
+        assert write_contacts_csv(ranked, path, single_file=False) == 3000
+        assert len(glob.glob(f"{path.replace('file:', '', 1)}/part-*.csv")) > 1
+        assert write_contacts_csv(ranked, path) == 3000
+        assert write_contacts_csv(ranked, path) == 3000
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    (name,) = glob.glob(f"{path.replace('file:', '', 1)}/*.csv")
+    expected = sorted(rows, key=lambda r: (r[3] is not None, -(r[3] or 0), r[4]))
+    with open(name, encoding="utf-8", newline="") as file:
+        assert file.read() == "EMAIL;PRENOM;NOM\n" + "".join(f'{r[0]};"{r[1]}";{r[2]}\n' for r in expected)
+    assert write_contacts_csv(ranked.limit(0), path) == 0
+    with open(name, encoding="utf-8") as file:
+        assert file.read() == "EMAIL;PRENOM;NOM\n"
