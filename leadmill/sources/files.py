@@ -27,6 +27,11 @@ class SharedFolder:
             return []
         return sorted(n for n in (f.getPath().getName() for f in self.fs.listStatus(self._path())) if n[0] not in "._")
 
+    def data_files(self) -> dict[str, str]:
+        """Full path of each data file by its name."""
+        return {f.getPath().getName(): f.getPath().toString() for f in self.fs.listStatus(self._path())
+                if f.getPath().getName()[0] not in "._"}
+
     def line(self, name: str) -> str:
         reader = self.jvm.java.io.BufferedReader(self.jvm.java.io.InputStreamReader(self.fs.open(self._path(name)), "UTF-8"))
         try:

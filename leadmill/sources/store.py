@@ -7,20 +7,27 @@ nothing visible, wherever it stops.
 
 A rerun gets a new mark, which replaces the earlier one of the same run. Several
 runs may write at the same time: each claims its surrogate ids in advance.
+
+Erasing rows rewrites only the files that hold them. One more small file, the
+erasure's record, then swaps these files for their shorter copies in all tables
+at once; all other files stay as they are.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import reduce
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from leadmill.operators.lookups import broadcast_if_small
 from leadmill.session import checkpoint_root, work_dir
 from leadmill.sources.files import SharedFolder
 from leadmill.sources.schemas import TABLES
@@ -29,7 +36,7 @@ RUN_COLUMN = "run_id"
 ROW_COLUMN = "_row"  # a stored row's place in the job that wrote it
 
 
-@dataclass
+@dataclass(eq=False)
 class Mark:
     """What one finished run made visible."""
     run_id: str
@@ -52,6 +59,26 @@ class Mark:
                    tables.split("+"))
 
 
+@dataclass
+class Erasure:
+    """Files that an erasure took out of sight, and the attempts that hold the rest of their rows."""
+    replaced: set[str] = field(default_factory=set)
+    copies: dict[str, list[str]] = field(default_factory=dict)  # by the folder of the attempt they belong to
+
+    def line(self) -> str:
+        return json.dumps({"replaced": sorted(self.replaced), "copies": self.copies})
+
+    @classmethod
+    def read(cls, line: str) -> Erasure:
+        record = json.loads(line)
+        return cls(set(record["replaced"]), record["copies"])
+
+    def __add__(self, later: Erasure) -> Erasure:
+        folders = [*self.copies, *later.copies]
+        return Erasure(self.replaced | later.replaced,
+                       {f: self.copies.get(f, []) + later.copies.get(f, []) for f in folders})
+
+
 @dataclass
 class Run:
     """A run that is being written. Nobody else sees it before it is finished."""
@@ -107,6 +134,7 @@ class Store:
         self.root = root.rstrip("/")
         self.marks = SharedFolder(spark, f"{self.root}/_runs")
         self.claims = SharedFolder(spark, f"{self.root}/_ids")
+        self.erasures = SharedFolder(spark, f"{self.root}/_erased")
 
     def folder(self, table: str, run_id: str, attempt: str) -> str:
         return f"{self.root}/{table}/{RUN_COLUMN}={quote(run_id, safe=' ')}/attempt={attempt}"
@@ -129,11 +157,31 @@ class Store:
         return self.finished().get(run_id)
 
     def read_folders(self, table: str, schema: StructType, runs: list[tuple[str, str]]) -> DataFrame:
-        if not runs:
+        erased = self.erased()
+        paths = [path for run_id, attempt in runs for path in self.visible(table, run_id, attempt, erased)]
+        if not paths:
             return self.spark.createDataFrame([], schema)
         return (self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}")
-                .parquet(*[self.folder(table, run_id, attempt) for run_id, attempt in runs])
-                .select(*schema.names))
+                .parquet(*paths).select(*schema.names))
+
+    def erased(self, records: list[str] | None = None) -> Erasure:
+        """All erasures so far, or those in ``records``, as one."""
+        names = self.erasures.names() if records is None else records
+        return reduce(Erasure.__add__, (Erasure.read(self.erasures.line(name)) for name in names), Erasure())
+
+    def visible(self, table: str, run_id: str, attempt: str, erased: Erasure) -> list[str]:
+        """What to read of an attempt: its folder, or single files once rows have been erased from it."""
+        folder = self.folder(table, run_id, attempt)
+        if folder not in erased.copies:
+            return [folder]
+        return list(self.files(table, run_id, attempt, erased).values())
+
+    def files(self, table: str, run_id: str, attempt: str, erased: Erasure) -> dict[str, str]:
+        """Path of each visible file of an attempt by its name, which Spark never uses twice."""
+        folder = self.folder(table, run_id, attempt)
+        folders = [folder, *(self.folder(table, run_id, copy) for copy in erased.copies.get(folder, []))]
+        return {name: path for f in folders for name, path in SharedFolder(self.spark, f).data_files().items()
+                if name not in erased.replaced}
 
     def read(self, table: str, columns: StructType | None = None) -> DataFrame:
         """All finished runs of a table; an empty frame when there are none."""
@@ -171,6 +219,59 @@ class Store:
             numbered = run.numbered(self.spark.read.parquet(staged), above, id_col)
             run.write(table, numbered.select(*rows.columns))
 
+    def erase(self, keys: dict[str, DataFrame]) -> DataFrame:
+        """Erase rows from finished runs, in all given tables at the same moment.
+
+        ``keys`` gives for each table a one-column frame: the values to erase of the column of that
+        name. NULL erases nothing. Returns (table_name, rows_removed, files_rewritten, files_kept).
+        No reader sees the replaced files any more; :meth:`replaced_files` lists them for deletion.
+        If another erasure finishes first, this one starts again on what that has left.
+        """
+        held: list[DataFrame] = []
+        wanted = {table: broadcast_if_small(values.dropna().distinct(), keep=held) for table, values in keys.items()}
+        try:
+            while True:
+                records = self.erasures.names()
+                now = Erasure()
+                report = [(table, *self._erase_from(table, values, self.erased(records), now))
+                          for table, values in wanted.items()]
+                number = int(records[-1]) + 1 if records else 1
+                if not now.replaced or self.erasures.publish(f"{number:012d}", now.line()):
+                    return self.spark.createDataFrame(
+                        report, "table_name string, rows_removed long, files_rewritten long, files_kept long")
+        finally:
+            for values in held:
+                values.unpersist()
+
+    def _erase_from(self, table: str, values: DataFrame, before: Erasure, now: Erasure) -> tuple[int, int, int]:
+        """Copy the files that hold ``values`` without these rows, and note the swap in ``now``."""
+        (key,) = values.columns
+        runs = {mark: self.files(table, mark.run_id, mark.attempt, before) for mark in self.finished(table).values()}
+        paths = [path for files in runs.values() for path in files.values()]
+        if not paths:
+            return 0, 0, 0
+        # One pass over the key column finds the files.
+        found = (self.spark.read.parquet(*paths).select(key, F.col("_metadata.file_name").alias("_file"))
+                 .join(values, key, "left_semi").groupBy("_file").agg(F.count(F.lit(1)).alias("_n")).collect())
+        hits = {r["_file"]: r["_n"] for r in found}
+        for mark, files in runs.items():
+            touched = [name for name in files if name in hits]
+            if touched:
+                copy = uuid.uuid4().hex
+                rows = self.spark.read.parquet(*(files[name] for name in touched))
+                (rows.join(values, key, "left_anti").select(*rows.columns)
+                 .write.parquet(self.folder(table, mark.run_id, copy)))
+                now.replaced.update(touched)
+                now.copies.setdefault(self.folder(table, mark.run_id, mark.attempt), []).append(copy)
+        return sum(hits.values()), len(hits), len(paths) - len(hits)
+
+    def replaced_files(self) -> list[str]:
+        """Files that still hold erased rows. Delete them once no reader that began earlier is at work."""
+        erased = self.erased()
+        found = (SharedFolder(self.spark, f"{folder.rpartition('=')[0]}={attempt}").data_files()
+                 for folder, copies in erased.copies.items() for attempt in (folder.rpartition("=")[2], *copies))
+        return sorted(path for files in found for name, path in files.items() if name in erased.replaced)
+
     def claim_ids(self, count: int, above: int = 0) -> int:
         """First of ``count`` ids that no other run gets, all larger than ``above``.
 

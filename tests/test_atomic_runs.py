@@ -113,3 +113,48 @@ def test_every_unverified_lead_is_stored_or_listed(spark, odd_dir):
             expected.setdefault(f"{name}@{domain.lower()}", []).append(lead_id)
     got = {r["email"]: r["leads"] for r in export.unverified_leads(spark, odd_dir).collect()}
     assert got == {email: len(leads) for email, leads in expected.items() if email not in answered}
+
+
+def test_erasing_one_key_leaves_all_other_files_as_they_are(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    rows = spark.range(0, 400, numPartitions=8).select(
+        F.when(F.col("id") % 10 != 3, F.col("id")).alias("key"), F.col("id").alias("value"))
+    for run_id in ("01", "a/b c"):  # a run's name is text, also if it looks like a number or a path
+        with store.run(run_id) as run:
+            run.write("things", rows)
+            run.write("others", rows.filter("value < 50"))
+
+    def seen(table: str) -> list[tuple]:
+        return sorted((r["run_id"], r["value"]) for r in store.read(table, rows.schema).collect())
+
+    def contents() -> dict[str, bytes]:
+        return {str(p): p.read_bytes() for p in tmp_path.rglob("*.parquet")}
+
+    def erase(*keys) -> dict[str, tuple]:
+        values = spark.createDataFrame([(k,) for k in keys], "key long")
+        return {r["table_name"]: tuple(r)[1:] for r in store.erase({"things": values, "others": values}).collect()}
+
+    files, expected = contents(), {t: seen(t) for t in ("things", "others")}
+    for keys, report in [((60,), {"things": (2, 2, 14), "others": (0, 0, 4)}),
+                         ((60, None, 9999), {"things": (0, 0, 16), "others": (0, 0, 4)}),
+                         ((0, 61, 62), {"things": (6, 4, 12), "others": (2, 2, 2)})]:
+        others = len([f for f in files if "/others/" in f])
+        got = erase(*keys)
+        assert {t: n[:2] for t, n in got.items()} == {t: n[:2] for t, n in report.items()}
+        assert got["things"][2] == report["things"][2] and got["others"][1] + got["others"][2] == others
+        expected = {t: [r for r in left if r[1] not in keys] for t, left in expected.items()}
+        assert {t: seen(t) for t in expected} == expected
+    after = contents()
+    assert all(after[name] == data for name, data in files.items())
+    assert len(store.replaced_files()) == 2 + 4 + 2
+    store.write_run("things", rows.limit(5), "01")  # a rerun has all of its rows again
+    assert len(store.read_run("things", "01", rows.schema).collect()) == 5
+
+
+def test_erasures_at_the_same_time_both_take_effect(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    rows = spark.range(0, 100, numPartitions=2).select("id")
+    store.write_run("things", rows, "a")
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(lambda i: store.erase({"things": spark.createDataFrame([(i,)], "id long")}), range(4)))
+    assert sorted(r["id"] for r in store.read("things", rows.schema).collect()) == list(range(4, 100))
