@@ -2,7 +2,9 @@
 
 The documents of each source form a queue, and every sequence takes tokens
 from all queues in proportion to their sizes. What a queue is owed or has had
-too much after one sequence is carried to the next (deficit round-robin). The
+too much after one sequence is carried to the next (deficit round-robin).
+Sources too small for two tokens in each sequence share one queue in random
+order, which spreads the documents of each evenly over all sequences. The
 amount a queue has been granted after n sequences has a closed form, so a
 partition can cut its documents for any stretch of sequences by itself, and
 the deficits carry over from partition to partition.
@@ -31,9 +33,7 @@ from leadmill.session import work_dir
 TOKENIZER = "byte_bpe_50k.tiktoken"
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
-# Sources with at least this share of the text have a queue of their own; all
-# others share queue 0. That makes 65 queues at most.
-OWN_QUEUE_SHARE = 1 / 64
+MAX_BROADCAST_ROWS = 1_000_000  # of four numbers each
 
 
 @lru_cache(maxsize=1)
@@ -114,12 +114,19 @@ def small_batches(batches: Iterator[pd.DataFrame], rows: int = 500) -> Iterator[
             yield batch.iloc[at:at + rows]
 
 
-def _queues(docs: DataFrame) -> dict[str, int]:
-    """Queue numbers of the sources that have one of their own."""
+def _queues(docs: DataFrame, length: int) -> tuple[dict[str | None, int], bool]:
+    """Queue numbers of the sources that fill about two tokens or more of each sequence (at most
+    ``length / 2`` sources), and whether there are smaller ones, which share queue 0."""
     sizes = docs.groupBy("source").agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1).alias("size"))
-    total = sizes.agg(F.sum("size")).head()[0] or 0
-    large = sizes.filter(F.col("source").isNotNull() & (F.col("size") >= total * OWN_QUEUE_SHARE))
-    return {r["source"]: i + 1 for i, r in enumerate(large.orderBy("source").collect())}
+    total, sources = sizes.agg(F.sum("size"), F.count(F.lit(1))).head()
+    large = sizes.filter(F.col("size") * length >= (total or 0) * 2).orderBy("source").collect()
+    return {r["source"]: i + 1 for i, r in enumerate(large)}, len(large) < sources
+
+
+def _mix_small_sources(docs: DataFrame, own_queue: list[str | None]) -> DataFrame:
+    """``docs`` with the documents of all sources but ``own_queue`` last, in random order."""
+    has_own = F.coalesce(F.col("source").isin([s for s in own_queue if s is not None]), F.lit(None in own_queue))
+    return docs.filter(has_own).unionByName(docs.filter(~has_own).orderBy(F.xxhash64("doc_id", "source")))
 
 
 def pack_documents(docs: DataFrame, rank_file: str, length: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -129,14 +136,16 @@ def pack_documents(docs: DataFrame, rank_file: str, length: int = SEQUENCE_TOKEN
     before it), ``length``, ``ids`` (int array), ``doc_tokens``,
     ``sequence_id`` and ``offset`` in the sequence. Each document ends with
     the id 1, so null and empty texts have one token. Documents without a
-    source share a queue with small sources. Repeated rows are packed each;
+    source count as one more source. Repeated rows are packed each;
     an empty table gives no pieces. Token ids are written once to shared storage.
     """
     spark = docs.sparkSession
     if "source" not in docs.columns:
         docs = docs.withColumn("source", F.lit(None).cast("string"))
     docs = docs.select("doc_id", "text", "source")
-    queue_of = _queues(docs)
+    queue_of, small_sources = _queues(docs, length)
+    if small_sources:
+        docs = _mix_small_sources(docs, list(queue_of))
 
     def tokenize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer, partition = load_tokenizer(rank_file), TaskContext.get().partitionId()
@@ -160,7 +169,10 @@ def pack_documents(docs: DataFrame, rank_file: str, length: int = SEQUENCE_TOKEN
     sizes = tokens.groupBy("part", "queue").agg(F.sum("tokens").alias("size"))
     earlier = Window.partitionBy("queue").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     bases = sizes.select("part", "queue", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("base"))
-    totals = {r["queue"]: r["size"] for r in sizes.groupBy("queue").agg(F.sum("size").alias("size")).collect()}
+    per_queue = sizes.groupBy("queue").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("parts")).collect()
+    totals = {r["queue"]: r["size"] for r in per_queue}
+    if sum(r["parts"] for r in per_queue) <= MAX_BROADCAST_ROWS:
+        bases = F.broadcast(bases)
     mixture = Mixture([totals.get(q, 0) for q in range(len(queue_of) + 1)], length)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -172,8 +184,7 @@ def pack_documents(docs: DataFrame, rank_file: str, length: int = SEQUENCE_TOKEN
                          for at, size, sequence, offset in mixture.cuts(queue, start, n)]
             yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
-    # One row per partition and queue, at most 65 for each input partition.
-    return (tokens.join(F.broadcast(bases), ["part", "queue"])
+    return (tokens.join(bases, ["part", "queue"])
             .select("doc_id", "queue", (F.col("base") + F.col("begin")).alias("start"), "tokens", "ids")
             .mapInPandas(cut, "doc_id bigint, start bigint, length bigint, ids array<int>, doc_tokens bigint, "
                               "sequence_id bigint, offset bigint"))

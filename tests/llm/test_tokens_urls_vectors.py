@@ -65,6 +65,43 @@ def test_every_sequence_has_the_mixture():
     assert all(abs(share[s, q] - want) <= 1 for s in range(99) for q, want in enumerate((60, 30, 10)))
 
 
+def _tokens_by_source(spark, sizes, length):
+    """Tokens of each source in each full sequence, for made-up documents of ten words stored source by source."""
+    sources = [source for source, count in sizes.items() for _ in range(count)]
+    table = spark.createDataFrame([(i, "a b c d e f g h i j", s) for i, s in enumerate(sources)],
+                                  "doc_id long, text string, source string")
+    found, filled = defaultdict(int), defaultdict(int)
+    for p in packing.pack_documents(table, tokenizer_file(packing.TOKENIZER), length).collect():
+        found[sources[p["doc_id"]], p["sequence_id"]] += p["length"]
+        filled[p["sequence_id"]] += p["length"]
+    assert sum(filled.values()) == 11 * len(sources)
+    return found, [s for s, n in filled.items() if n == length]
+
+
+@pytest.mark.parametrize("sizes", [
+    {f"s{i}": 40 for i in range(100)},
+    {"large": 4000, None: 50, **{f"s{i}": 20 for i in range(200)}},
+], ids=["equal", "one-large"])
+def test_each_of_many_sources_has_its_share_of_every_sequence(spark, sizes):
+    found, full = _tokens_by_source(spark, sizes, 2048)
+    assert len(full) > 10
+    for source, count in sizes.items():
+        target = 2048 * count / sum(sizes.values())
+        assert all(abs(found[source, s] - target) < 2 for s in full)
+
+
+def test_documents_of_tiny_sources_are_spread_over_all_sequences(spark):
+    found, full = _tokens_by_source(spark, {"large": 3000, **{f"s{i}": 40 for i in range(60)}}, 64)
+    middle = sorted(full)[len(full) // 2]
+    for i in range(60):
+        early = sum(found[f"s{i}", s] for s in full if s < middle)
+        assert 40 * 11 * 0.15 < early < 40 * 11 * 0.85
+
+
+def test_packing_an_empty_table_gives_no_pieces(spark):
+    assert packing.pack_documents(docs(spark).limit(0), tokenizer_file(packing.TOKENIZER)).count() == 0
+
+
 @pytest.mark.parametrize("url, expected", [
     ("https://www.Example.ORG/es/1", ("www.example.org", "/es/1", "example.org/es/", "block")),
     ("http://example.org/en/17?x=/es/", ("example.org", "/en/17", "example.org/en/1", "block")),
