@@ -2,25 +2,21 @@
 
 The statistics count leads joined to scores: a lead_id contributes
 ``lead_rows * max(1, score_rows)`` joined rows, ``lead_rows * tier_a`` tier A
-rows, and so on. That is not additive over raw rows, so the stream keeps one
-state row per lead_id (lead rows, score rows, tier A and B counts, score sum
-and count; a score may arrive before or after its lead) and, for every
-lead_id a micro-batch touches, emits the change of its contribution (new
-minus old). Each micro-batch then adds the sum of its changes to the running
-totals of the previous batch and writes them under its own batch id, so a
-replayed batch overwrites its own totals. Work per batch grows with the
-lead_ids it touches, not with all lead_ids seen.
+rows, and so on. That is not additive over raw rows, so a streaming aggregate
+keeps the parts of every lead_id (lead rows, score rows, tier A and B counts,
+score sum and count; a score may arrive before or after its lead). Each
+micro-batch gives, for the lead_ids it touches, their parts so far and the parts
+that it added itself; the difference is what was there before. The change of all
+contributions is added to the running totals of the previous batch and written
+under the batch's own id, so a replayed batch overwrites its own totals. Work per
+batch grows with the lead_ids it touches, not with all lead_ids seen.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from leadmill.functions.numbers import rounded_mean
 from leadmill.sources.schemas import LEADS, SCORES
@@ -28,9 +24,7 @@ from leadmill.sources.schemas import LEADS, SCORES
 STATS_COLUMNS = ["total", "tier_a", "tier_b", "avg_score"]
 PARTS = ["_leads", "_rows", "_a", "_b", "_sum", "_scored"]
 DELTAS = ["d_total", "d_tier_a", "d_tier_b", "d_sum", "d_scored"]
-STATE_SCHEMA = ", ".join(f"{p} long" for p in PARTS)
 TOTALS_SCHEMA = ", ".join(f"{d} long" for d in DELTAS)
-DELTA_SCHEMA = f"lead_id string, {TOTALS_SCHEMA}"
 
 
 def tagged_rows(leads: DataFrame, scores: DataFrame) -> DataFrame:
@@ -48,30 +42,28 @@ def tagged_rows(leads: DataFrame, scores: DataFrame) -> DataFrame:
     return lead_rows.unionByName(score_rows)
 
 
-def _contribution(parts: tuple[int, ...]) -> tuple[int, ...]:
-    leads, rows, a, b, total, scored = parts
-    return (leads * max(1, rows), leads * a, leads * b, leads * total, leads * scored)
+def touched_leads(leads: DataFrame, scores: DataFrame) -> DataFrame:
+    """Per micro-batch, the parts so far of each lead_id it touched, and the rows that it added.
+
+    The parts of the added rows are in columns of their own, named ``new`` and the part.
+    """
+    rows = tagged_rows(leads, scores)
+    zero = F.lit(0).cast("bigint")
+    so_far = rows.groupBy("lead_id").agg(*[F.sum(p).alias(p) for p in PARTS])
+    return so_far.select("lead_id", *PARTS, *[zero.alias(f"new{p}") for p in PARTS]).unionByName(
+        rows.select("lead_id", *[zero.alias(p) for p in PARTS], *[F.col(p).alias(f"new{p}") for p in PARTS]))
 
 
-def contribution_changes(key: tuple, batches: Iterator[pd.DataFrame],
-                         state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold a lead_id's new rows into its state; emit its contribution change."""
-    old = tuple(int(v) for v in state.get) if state.exists else (0,) * len(PARTS)
-    added = [0] * len(PARTS)
-    for pdf in batches:
-        for i, p in enumerate(PARTS):
-            added[i] += int(pdf[p].sum())
-    new = tuple(o + a for o, a in zip(old, added))
-    state.update(new)
-    change = [n - o for n, o in zip(_contribution(new), _contribution(old))]
-    yield pd.DataFrame([[key[0], *change]], columns=["lead_id", *DELTAS])
+def _contribution(leads: Column, rows: Column, a: Column, b: Column, total: Column, scored: Column) -> list[Column]:
+    return [leads * F.greatest(rows, F.lit(1)), leads * a, leads * b, leads * total, leads * scored]
 
 
-def contribution_stream(leads: DataFrame, scores: DataFrame) -> DataFrame:
-    """Per micro-batch, one contribution change per lead_id it touched."""
-    return (tagged_rows(leads, scores).groupBy("lead_id")
-            .applyInPandasWithState(contribution_changes, DELTA_SCHEMA, STATE_SCHEMA,
-                                    "append", GroupStateTimeout.NoTimeout))
+def contribution_changes(touched: DataFrame) -> DataFrame:
+    """One row per lead_id of a micro-batch of ``touched_leads``: how its contribution changes."""
+    parts = touched.groupBy("lead_id").agg(*[F.sum(c).alias(c) for p in PARTS for c in (p, f"new{p}")])
+    after = _contribution(*[F.col(p) for p in PARTS])
+    before = _contribution(*[F.col(p) - F.col(f"new{p}") for p in PARTS])
+    return parts.select("lead_id", *[(a - b).alias(d) for d, a, b in zip(DELTAS, after, before)])
 
 
 def _totals_path(out_dir: str) -> str:
@@ -104,14 +96,14 @@ def start_stats_stream(spark: SparkSession, leads_dir: str, scores_dir: str, out
     scores = (spark.readStream.schema(SCORES).option("maxFilesPerTrigger", max_files_per_trigger)
               .parquet(scores_dir))
 
-    def run(changes: DataFrame, batch_id: int) -> None:
-        running = changes.select(*DELTAS)
+    def run(touched: DataFrame, batch_id: int) -> None:
+        running = contribution_changes(touched).select(*DELTAS)
         if batch_id > 0:  # batches are numbered without gaps
             running = running.unionByName(spark.read.schema(TOTALS_SCHEMA).parquet(_batch_path(out_dir, batch_id - 1)))
         totals = running.agg(*[F.coalesce(F.sum(d), F.lit(0)).cast("bigint").alias(d) for d in DELTAS])
         totals.write.mode("overwrite").parquet(_batch_path(out_dir, batch_id))
 
-    writer = (contribution_stream(leads, scores).writeStream.outputMode("append")
+    writer = (touched_leads(leads, scores).writeStream.outputMode("update")
               .foreachBatch(run).option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

@@ -17,7 +17,7 @@ from leadmill.plans.qualification import qualification
 from leadmill.plans.qualify_job import RunSettings, qualify_batch, qualify_new_submissions, run_batch
 from leadmill.plans.reporting import lead_stats
 from leadmill.session import work_dir
-from leadmill.sources.schemas import OUTCOMES
+from leadmill.sources.schemas import LEADS, OUTCOMES, SCORES
 from leadmill.sources.store import Store
 from leadmill.sources.tables import Tables
 from leadmill.operators import contacts as C
@@ -130,3 +130,18 @@ def test_campaign_event_stream_equals_batch(spark, odd_dir):
     streamed = campaign_stream.read_members(spark, f"{root}/out", t.campaign_leads)
     batch = apply_campaign_events(t.campaign_leads, t.campaign_events)
     assert sorted(tuple(r) for r in streamed.collect()) == sorted(tuple(r) for r in batch.collect())
+
+
+def test_stats_stream_follows_late_leads_and_scores_without_python(spark, tmp_path):
+    """Made-up rows: a score before its lead, a second score, and a second row of the same lead."""
+    files = {"leads": [["b"], ["a"], ["a"]], "scores": [[("a", 80, "A")], [("a", 50, "B")], [("b", 20, "C"), ("x", 90, "A")]]}
+    for table, schema in (("leads", LEADS), ("scores", SCORES)):
+        for k, rows in enumerate(files[table]):
+            values = [dict(zip(("lead_id", "score", "tier"), r if isinstance(r, tuple) else (r,))) for r in rows]
+            df = spark.createDataFrame(values, "lead_id string" + (", score long, tier string" if table == "scores" else ""))
+            df = df.select(*[(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema])
+            df.coalesce(1).write.mode("append").parquet(f"{tmp_path}/{table}")
+    query = stats_stream.start_stats_stream(spark, f"{tmp_path}/leads", f"{tmp_path}/scores", f"{tmp_path}/out", f"{tmp_path}/ckpt")
+    query.awaitTermination()
+    assert [tuple(r) for r in stats_stream.read_stats(spark, f"{tmp_path}/out").collect()] == [(5, 2, 2, 56.0)]
+    assert "Pandas" not in query._jsq.explainInternal(False)
