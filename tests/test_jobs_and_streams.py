@@ -16,7 +16,7 @@ from leadmill.plans.export import export_contacts as export_from_folder
 from leadmill.plans.qualification import qualification
 from leadmill.plans.qualify_job import RunSettings, qualify_batch, qualify_new_submissions, run_batch
 from leadmill.plans.reporting import lead_stats
-from leadmill.session import work_dir
+from leadmill.session import session_settings, work_dir
 from leadmill.sources.schemas import LEADS, OUTCOMES, SCORES
 from leadmill.sources.store import Store
 from leadmill.sources.tables import Tables
@@ -145,3 +145,13 @@ def test_stats_stream_follows_late_leads_and_scores_without_python(spark, tmp_pa
     query.awaitTermination()
     assert [tuple(r) for r in stats_stream.read_stats(spark, f"{tmp_path}/out").collect()] == [(5, 2, 2, 56.0)]
     assert "Pandas" not in query._jsq.explainInternal(False)
+
+
+def test_stream_batches_have_no_more_tasks_than_the_cores_need(spark, small_dir, tmp_path):
+    t = Tables(spark, small_dir)
+    t.submissions.coalesce(1).write.parquet(f"{tmp_path}/landing")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": 60}):
+        qualify_stream.start_qualify_stream(spark, f"{tmp_path}/landing", t, f"{tmp_path}/out", f"{tmp_path}/ckpt").awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "60"
+    assert len(glob.glob(f"{tmp_path}/ckpt/state/0/[0-9]*")) == 4 * spark.sparkContext.defaultParallelism
+    assert _rows(qualify_stream.stream_outcomes(spark, f"{tmp_path}/out")) == _rows(qualification(spark, small_dir).outcomes)
