@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+from itertools import groupby
 
 from pyspark.sql import functions as F
 
 from leadmill.operators import campaigns as K
 from leadmill.operators.people import resolve_people
 from leadmill.plans import export, outreach, qualification, qualify_job, reporting
-from leadmill.session import work_dir
+from leadmill.session import session_settings, work_dir
+from leadmill.sources.schemas import TABLES
+from leadmill.sources.store import Store
 from leadmill.sources.tables import Tables
 
 
@@ -120,3 +124,25 @@ def test_stream_sized_batches_decode_only_their_own_answers(spark, small_dir):
         qualify_job.qualify_batch(spark, t.submissions, t, store, qualify_job.RunSettings(), own_answers=own)
         results.append({tuple(r) for r in store.read("outcomes").collect()})
     assert results[0] == results[1]
+
+
+def test_leads_of_a_company_are_stored_side_by_side(spark, tmp_path):
+    """Made-up leads, two for each company. Research too large to broadcast must not be shuffled again after its join."""
+    rows = spark.range(400).select(F.col("id").alias("n"), F.concat(F.lit("Made-up "), F.col("id") % 200).alias("company"),
+                                   F.format_string("p%s@made-up.example", "id").alias("email"))
+    made = {
+        "submissions": rows.select(F.col("n").alias("submission_id"), F.to_json(F.struct(
+            F.lit("P").alias("full_name"), "email", "company", F.lit("R").alias("role"))).alias("payload")),
+        "verifier_responses": rows.select(F.col("n").alias("response_id"), "email", F.lit('{"data":{"score":90}}').alias("body")),
+        "enrichment_responses": rows.filter("n < 200").select(F.col("n").alias("response_id"), "company", F.lit("{}").alias("body")),
+        "scoring_responses": rows.select(F.col("n").alias("response_id"), F.col("n").alias("submission_id"), F.lit("{}").alias("body")),
+    }
+    for name, df in made.items():
+        df.select(*[(F.col(f.name) if f.name in df.columns else F.lit("2025-01-01" if "_at" in f.name else None)).cast(f.dataType).alias(f.name)
+                    for f in TABLES[name]]).write.parquet(f"{tmp_path}/{name}.parquet")
+    store = Store(spark, f"{tmp_path}/out")
+    with session_settings(spark, {"leadmill.broadcast.maxBytes": 0, "spark.sql.adaptive.autoBroadcastJoinThreshold": -1}):
+        qualify_job.qualify_batch(spark, Tables(spark, str(tmp_path)).submissions, Tables(spark, str(tmp_path)), store, qualify_job.RunSettings())
+    files = glob.glob(f"{tmp_path}/out/qualified/*/*/*.parquet")
+    companies = [company for f in files for company, _ in groupby(r["company"] for r in spark.read.parquet(f).collect())]
+    assert len(companies) == len(set(companies)) == 200
