@@ -48,7 +48,7 @@ def write_contacts_csv(ranked: DataFrame, path: str, single_file: bool = True) -
     if single_file:
         folder = SharedFolder(ranked.sparkSession, path)
         parts = sorted(folder.names(), key=lambda name: int(name.split("-")[1]))
-        folder.join(parts, "contacts.csv", CSV_WRITE_OPTIONS["sep"].join(out.columns))
+        folder.join(parts, "part-00000.csv", CSV_WRITE_OPTIONS["sep"].join(out.columns))
     logging.getLogger(__name__).info("%d contacts written to %s", written, path)
     return written
 
