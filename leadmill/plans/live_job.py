@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from leadmill.operators.fetch import RESPONSE_SCHEMA, Client, fetch_responses
 from leadmill.operators.qualify import Qualification
-from leadmill.plans.qualify_job import RunSettings, qualify_batch
-from leadmill.session import work_dir
+from leadmill.plans.qualify_job import KEPT_STAGES, RunSettings, qualify_batch
+from leadmill.session import session_settings, work_dir
 from leadmill.sources.files import SharedFolder
 from leadmill.sources.schemas import TABLES
 from leadmill.sources.store import Store
@@ -73,17 +73,18 @@ def qualify_live(spark: SparkSession, submissions: DataFrame, services: Mapping[
     Writes the three response tables and the tables of the batch job under
     ``out_dir``; answers already saved there are used again. Returns one row per call: (service, request_key, body, failed). A
     failed call has no answer and never stops the others. Payloads are parsed
-    again before each service, which costs little beside the calls.
+    once, for all services and the batch job.
     """
     out_dir = out_dir or work_dir(spark, "qualify-live")
     settings = settings or RunSettings()
     answers = Tables(spark, out_dir)
     known = {table: spark.createDataFrame([], TABLES[table]) for table, _ in ANSWERS.values()}
     calls = []
+    intake = Qualification(submissions, **known, persist=True)
 
     def stages() -> Qualification:
         return Qualification(submissions, **known, threshold=settings.threshold,
-                             reject_catch_all=settings.reject_catch_all)
+                             reject_catch_all=settings.reject_catch_all, checked=intake.checked)
 
     def ask(service: str, requests: DataFrame) -> None:
         table, key = ANSWERS[service]
@@ -97,8 +98,12 @@ def qualify_live(spark: SparkSession, submissions: DataFrame, services: Mapping[
         calls.append(done.select(F.lit(service).alias("service"), "request_key", "body",
                                  F.col("error").isNotNull().alias("failed")))
 
-    ask("verifier", stages().valid.select("email").distinct().withColumn("request", F.col("email")))
-    ask("research", stages().enrichment_requests())
-    ask("scoring", stages().scoring_requests().filter("request IS NOT NULL"))
-    qualify_batch(spark, submissions, answers, Store(spark, out_dir), settings, base)
+    try:
+        with session_settings(spark, KEPT_STAGES):
+            ask("verifier", stages().valid.select("email").distinct().withColumn("request", F.col("email")))
+            ask("research", stages().enrichment_requests())
+            ask("scoring", stages().scoring_requests().filter("request IS NOT NULL"))
+            qualify_batch(spark, submissions, answers, Store(spark, out_dir), settings, base, checked=intake.checked)
+    finally:
+        intake.release()
     return reduce(DataFrame.unionByName, calls)
